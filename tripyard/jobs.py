@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.plans import analytics, feed_reports, quality_reports
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
-from tripyard.plans.feeds import FEEDS_BY_TABLE, FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE
-from tripyard.sources.tables import Sources
+from tripyard.plans.feeds import FACT_FEEDS, FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE
+from tripyard.sources.tables import TRIP_FEEDS, ZONE_TABLES, Sources
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -114,5 +115,191 @@ def total_tip_passenger(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart_plans.total_tip_passenger(_fact(spark, source_dir))
 
 
+
+# ---- fact analyses -----------------------------------------------------------------
+
+def hourly_pickups_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact trips per pickup hour and pickup borough."""
+    return analytics.hourly_pickups_by_borough(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+def zone_pair_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Origin-destination matrix of the fact by location id pair."""
+    return analytics.zone_pair_trip_counts(_fact(spark, source_dir))
+
+
+def top_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty busiest pickup-to-dropoff location pairs."""
+    return analytics.top_zone_pairs(_fact(spark, source_dir))
+
+
+def weekday_trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per weekday over the calendar and the mean per calendar day."""
+    return analytics.weekday_trip_profile(_fact(spark, source_dir), star.build_date_dim(spark))
+
+
+def daily_fare_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips, fare and tips per pickup borough."""
+    return analytics.daily_fare_by_borough(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+def fare_per_mile_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare per mile per pickup borough over trips with a positive distance."""
+    return analytics.fare_per_mile_by_borough(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+def avg_trip_duration_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest trip duration per pickup borough."""
+    return analytics.avg_trip_duration_by_borough(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+def airport_trip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips starting or ending at an airport."""
+    return analytics.airport_trip_totals(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+def approx_fare_quantiles_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile fare per pickup borough."""
+    return analytics.approx_fare_quantiles_by_borough(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+# ---- feed reports -------------------------------------------------------------------
+
+def license_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw high-volume records per licence and pickup date."""
+    return feed_reports.license_daily_trips(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def driver_pay_share_by_license(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of passenger fare paid to drivers, per high-volume licence."""
+    return feed_reports.driver_pay_share_by_license(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def pickup_wait_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wait from request to pickup per pickup location, high-volume trips."""
+    return feed_reports.pickup_wait_by_zone(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def shared_ride_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shared-ride match rate per high-volume licence."""
+    return feed_reports.shared_ride_match_rate(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def wav_request_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wheelchair-accessible request service rate per high-volume licence."""
+    return feed_reports.wav_request_match_rate(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def base_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw high-volume records per dispatching base and pickup date."""
+    return feed_reports.base_daily_trips(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def base_trip_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten for-hire bases with the most raw records."""
+    return feed_reports.base_trip_ranking(_sources(spark, source_dir)["fhv_trips"])
+
+
+def affiliated_base_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per for-hire base: trips naming no or another affiliated base."""
+    return feed_reports.affiliated_base_mismatch(_sources(spark, source_dir)["fhv_trips"])
+
+
+def vendor_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw metered records and takings per feed, vendor and pickup date."""
+    src = _sources(spark, source_dir)
+    return feed_reports.vendor_daily_trips(src["green_trips"], src["yellow_trips"])
+
+
+def ratecode_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned metered trips and mean fare per rate code."""
+    src = _sources(spark, source_dir)
+    return feed_reports.ratecode_trip_counts(src["green_trips"], src["yellow_trips"])
+
+
+def tips_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned metered trips, tips and tip share per payment type."""
+    src = _sources(spark, source_dir)
+    return feed_reports.tips_by_payment_type(src["green_trips"], src["yellow_trips"])
+
+
+def congestion_surcharge_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Congestion surcharge per pickup date over the cleaned green, yellow and high-volume feeds."""
+    src = _sources(spark, source_dir)
+    return feed_reports.congestion_surcharge_by_day(
+        {spec.table: (spec, src[spec.table]) for spec in (GREEN, YELLOW, FHVHV)})
+
+
+# ---- data quality --------------------------------------------------------------------
+
+def feed_clean_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed: raw rows, rows with a full trip key and clean trip keys."""
+    feeds = star.fact_feeds(_sources(spark, source_dir))
+    return quality_reports.feed_clean_counts(feeds, star.fact_merge(feeds))
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw trip row the fact load drops, with feed and reason."""
+    return quality_reports.quarantine_rejected_rows(star.fact_feeds(_sources(spark, source_dir)))
+
+
+def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed: exact repeats and trip keys carrying differing rows."""
+    return quality_reports.duplicate_trip_report(star.fact_feeds(_sources(spark, source_dir)))
+
+
+def cross_feed_key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip keys shared by each pair of cleaned feeds."""
+    feeds = star.fact_feeds(_sources(spark, source_dir))
+    return quality_reports.cross_feed_key_overlap(FACT_FEEDS, star.fact_merge(feeds))
+
+
+def key_uniqueness_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key uniqueness of every raw input and of the loaded fact."""
+    src = _sources(spark, source_dir)
+    feeds = star.fact_feeds(src)
+    return quality_reports.key_uniqueness_report(feeds, {z: src[z] for z in ZONE_TABLES},
+                                                 star.build_trips_fact(feeds))
+
+
+def orphan_location_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location ids used by the feeds or the fact that the location dimension lacks."""
+    src = _sources(spark, source_dir)
+    feeds = star.fact_feeds(src)
+    return quality_reports.orphan_location_ids(feeds, star.build_trips_fact(feeds),
+                                               _location_dim(spark, source_dir))
+
+
+def out_of_calendar_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact trips per pickup date outside the calendar."""
+    return quality_reports.out_of_calendar_trips(_fact(spark, source_dir), star.build_date_dim(spark))
+
+
+def implausible_trip_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table: rows whose dropoff precedes or equals the pickup."""
+    src = _sources(spark, source_dir)
+    tables = [(spec, src[spec.table]) for spec in (*FACT_FEEDS, YELLOW_REISSUE)]
+    return quality_reports.implausible_trip_times(tables)
+
+
+def zone_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone names shared by several location ids once compared as the marts compare them."""
+    return quality_reports.zone_name_collisions(_sources(spark, source_dir)["taxi_zone"])
+
+
+def profile_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw input and column: type, rows, NULLs and distinct values."""
+    src = _sources(spark, source_dir)
+    return quality_reports.profile_raw_feeds({t: src[t] for t in (*TRIP_FEEDS, "taxi_zone")})
+
+
+def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw columns against the declared staging schemas."""
+    src = _sources(spark, source_dir)
+    return quality_reports.schema_conformance(spark, {t: src[t].schema for t in (*TRIP_FEEDS, "taxi_zone")})
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "annotations", "DataFrame", "SparkSession", "Sources", "FEEDS_BY_TABLE")]
+    "annotations", "DataFrame", "SparkSession", "Sources", "analytics", "feed_reports", "quality_reports",
+    "mart_plans", "star", "FACT_FEEDS", "FHV", "FHVHV", "GREEN", "YELLOW", "YELLOW_REISSUE", "TRIP_FEEDS",
+    "ZONE_TABLES")]

@@ -31,7 +31,7 @@ class Order:
     nulls_first: bool = False
 
 
-def _order_fields(df: DataFrame, order: Sequence[Order]) -> list[Column]:
+def order_fields(df: DataFrame, order: Sequence[Order]) -> list[Column]:
     """Struct fields whose ascending order equals ``order``.
 
     Each term becomes a NULL flag followed by the value; descending numeric
@@ -88,6 +88,10 @@ class MergeResult:
     sources: tuple[str, ...]
     flags: dict[str, str] = field(default_factory=dict)
 
+    def pick(self, source: str) -> Column:
+        """The row a source chose for the key (a struct), when the merge kept picks."""
+        return F.col(_pick_col(self.sources.index(source)))
+
     def rows(self) -> DataFrame:
         """Merged rows: the key columns and the merged columns."""
         return self.frame.select(*self.keys, *self.columns)
@@ -98,18 +102,20 @@ def _pick_col(i: int) -> str:
 
 
 def ordered_merge(sources: Sequence[MergeSource], keys: Sequence[str],
-                  columns: dict[str, str]) -> MergeResult:
+                  columns: dict[str, str], keep_picks: bool = False) -> MergeResult:
     """Merge ``sources`` in order on ``keys``; later sources win the columns they write.
 
     ``columns`` maps each output column to its Spark type. The result has one
     row per key that at least one source accepted, plus a boolean flag per
-    source telling whether it held the key (used by the merge audit).
+    source telling whether it held the key (used by the merge audit). With
+    ``keep_picks`` each source's chosen row stays available as a struct column
+    (see ``MergeResult.pick``), e.g. to compare old and new values.
     """
     keys = tuple(keys)
     parts = []
     for i, src in enumerate(sources):
         payload = src.payload or tuple(c for c in columns if c in src.writes)
-        struct = F.struct(*_order_fields(src.rows, src.order),
+        struct = F.struct(*order_fields(src.rows, src.order),
                           *[F.col(c).alias(c) for c in payload])
         parts.append(src.rows.select(*keys, struct.alias(_pick_col(i))))
     union = parts[0]
@@ -140,8 +146,9 @@ def ordered_merge(sources: Sequence[MergeSource], keys: Sequence[str],
     any_ok = ok[0]
     for c in ok[1:]:
         any_ok = any_ok | c
+    picks = [F.col(_pick_col(i)) for i in range(len(sources))] if keep_picks else []
     frame = reduced.where(any_ok).select(
-        *keys, *outputs, *[ok[i].alias(flags[s.name]) for i, s in enumerate(sources)])
+        *keys, *outputs, *[ok[i].alias(flags[s.name]) for i, s in enumerate(sources)], *picks)
     return MergeResult(frame=frame, keys=keys, columns=tuple(columns), sources=tuple(s.name for s in sources),
                        flags=flags)
 
