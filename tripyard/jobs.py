@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans import analytics, feed_reports, quality_reports
+from pyspark.sql import functions as F
+
+from tripyard.plans import analytics, feed_reports, pipeline, quality_reports
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
+from tripyard.schemas import MARTS
+from tripyard.session import shared_folder
+from tripyard.sources.warehouse import Warehouse
 from tripyard.plans.feeds import FACT_FEEDS, FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE
 from tripyard.sources.tables import TRIP_FEEDS, ZONE_TABLES, Sources
 
@@ -299,7 +304,120 @@ def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_reports.schema_conformance(spark, {t: src[t].schema for t in (*TRIP_FEEDS, "taxi_zone")})
 
 
+# ---- pipeline: staging, publishing, checks ----------------------------------------------
+
+def _new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, shared_folder(spark, purpose))
+
+
+def ingest_trip_feed(spark: SparkSession, source_dir: str, feed: str = "yellow_trips") -> DataFrame:
+    """Stage one raw feed (default yellow_trips) into an empty warehouse and reconcile its rows."""
+    wh = _new_warehouse(spark, "ingest-feed")
+    return pipeline.ingest_trip_feed(spark, wh, _sources(spark, source_dir)[feed], feed)
+
+
+def ingest_zone_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the zone lookup (replacing any staged copy) and reconcile its rows."""
+    wh = _new_warehouse(spark, "ingest-zones")
+    return pipeline.ingest_zone_lookup(spark, wh, _sources(spark, source_dir)["taxi_zone"])
+
+
+def ingest_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the four feeds and the zone lookup; one reconciliation row per source."""
+    src = _sources(spark, source_dir)
+    wh = _new_warehouse(spark, "ingest-all")
+    return pipeline.ingest_all_sources(spark, wh, {t: src[t] for t in TRIP_FEEDS}, src["taxi_zone"])
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, check and publish date_dim, location_dim and trips_fact; rows per published table."""
+    src = _sources(spark, source_dir)
+    wh = _new_warehouse(spark, "warehouse")
+    pipeline.load_warehouse(spark, wh, src, src["taxi_zone"])
+    return pipeline.published_counts(wh, ["date_dim", "location_dim", "trips_fact"])
+
+
+def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, rebuild and publish the five marts together; every mart row."""
+    src = _sources(spark, source_dir)
+    wh = _new_warehouse(spark, "marts")
+    pipeline.load_warehouse(spark, wh, src, src["taxi_zone"])
+    pipeline.refresh_marts(spark, wh)
+    return pipeline.published_marts_long(wh)
+
+
+def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw files to marts: stage, load and check, publish the marts; rows per published table."""
+    src = _sources(spark, source_dir)
+    wh = _new_warehouse(spark, "end-to-end")
+    report = pipeline.ingest_all_sources(spark, wh, {t: src[t] for t in TRIP_FEEDS}, src["taxi_zone"])
+    failed = [r.source for r in report.where(~F.coalesce("matches", F.lit(False))).collect()]
+    if failed:
+        raise pipeline.ReconciliationError(f"staging failed for {failed}")
+    pipeline.load_warehouse(spark, wh, pipeline.staged_feeds(wh), wh.read("taxi_zone"))
+    pipeline.refresh_marts(spark, wh)
+    staged = list(pipeline.STAGING_TABLES.values())
+    return pipeline.published_counts(wh, [*staged, "date_dim", "location_dim", "trips_fact", *MARTS])
+
+
+def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected against actual rows for the five staged sources, date_dim and location_dim."""
+    src = _sources(spark, source_dir)
+    wh = _new_warehouse(spark, "reconcile")
+    report = pipeline.ingest_all_sources(spark, wh, {t: src[t] for t in TRIP_FEEDS}, src["taxi_zone"])
+    staged = report.select(F.col("source").alias("check_name"), F.col("source_rows").alias("expected_rows"),
+                           F.col("staged_rows").alias("actual_rows"))
+    loc = star.merge_location_dim(None, wh.read("taxi_zone"))
+    audit = star.merge_audit(loc, skip=()).where(F.col("feed") == "source")
+    pipeline.load_warehouse(spark, wh, pipeline.staged_feeds(wh), wh.read("taxi_zone"))
+    expected_days = (star.CALENDAR_END - star.CALENDAR_START).days + 1
+    dims = (wh.read("date_dim").agg(F.lit("date_dim").alias("check_name"),
+                                    F.lit(expected_days).cast("bigint").alias("expected_rows"),
+                                    F.count(F.lit(1)).alias("actual_rows"))
+            .unionByName(audit.select(F.lit("location_dim").alias("check_name"),
+                                      (F.col("inserted_rows") + F.col("updated_rows")).alias("expected_rows"),
+                                      wh.read("location_dim").agg(F.count(F.lit(1))).scalar()
+                                      .alias("actual_rows"))))
+    return (staged.unionByName(dims)
+            .withColumn("matches", F.coalesce(F.col("expected_rows") == F.col("actual_rows"), F.lit(False))))
+
+
+def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    fact = _fact(spark, source_dir)
+    locations = _location_dim(spark, source_dir)
+    dates = star.build_date_dim(spark)
+    return {"date_dim": dates, "location_dim": locations, "trips_fact": fact,
+            **mart_plans.build_marts(fact, locations, dates)}
+
+
+def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in each required column of the warehouse and mart tables."""
+    return quality_reports.null_violations(_built_tables(spark, source_dir))
+
+
+def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest value and rows over the limit of every length-limited column."""
+    return quality_reports.length_violations(_built_tables(spark, source_dir))
+
+
+def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published fact after a fact load that stopped after its write was started again."""
+    src = _sources(spark, source_dir)
+    wh = _new_warehouse(spark, "resume")
+    first = pipeline.FactLoad(spark, wh)
+    first.run(src, until="write")
+    pipeline.FactLoad(spark, wh, run_id=first.run_id).run(src)
+    return wh.read("trips_fact")
+
+
+def fact_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip keys the reissued medallion file inserts or changes, with old and new totals."""
+    src = _sources(spark, source_dir)
+    before = star.build_trips_fact(star.fact_feeds(src))
+    return pipeline.fact_snapshot_diff(before, YELLOW_REISSUE, src[YELLOW_REISSUE.table])
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "annotations", "DataFrame", "SparkSession", "Sources", "analytics", "feed_reports", "quality_reports",
-    "mart_plans", "star", "FACT_FEEDS", "FHV", "FHVHV", "GREEN", "YELLOW", "YELLOW_REISSUE", "TRIP_FEEDS",
+    "mart_plans", "star", "pipeline", "F", "MARTS", "Warehouse", "shared_folder", "FACT_FEEDS", "FHV", "FHVHV", "GREEN", "YELLOW", "YELLOW_REISSUE", "TRIP_FEEDS",
     "ZONE_TABLES")]

@@ -105,50 +105,54 @@ def map_feed(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     """Raw feed rows in the fact's terms: key, measures, ranking helpers and extras.
 
     Adds ``_keyed`` (no NULL key column) and ``_amount_ok`` (row passes the
-    amount filter), so that counting and quarantining share one mapping.
+    amount filter), so that counting and quarantining share one mapping. All
+    of it is one projection over the scan.
     """
-    keys = key_columns(spec)
+    cols: dict[str, Column] = {
+        "pickup_datetime": F.col(spec.pickup),
+        "pickup_location_id": truncate_to_int(spec.pickup_loc),
+        "dropoff_datetime": F.col(spec.dropoff),
+        "dropoff_location_id": truncate_to_int(spec.dropoff_loc),
+    }
     if spec.kind == METERED:
-        cols = [
-            F.col("passenger_count").alias("_pax_raw"),
-            truncate_to_int("passenger_count").alias("passenger_count"),
-            F.col("trip_distance").alias("trip_distance"),
-            F.col("fare_amount").alias("fare_amount"),
-            F.col("tip_amount").alias("tip_amount"),
-            F.col("total_amount").alias("total_amount"),
-            F.col("VendorID").cast("bigint").alias("VendorID"),
-            F.col("RatecodeID").cast("double").alias("RatecodeID"),
-            F.col("payment_type").cast("double").alias("payment_type"),
-            F.col("congestion_surcharge").cast("double").alias("congestion_surcharge"),
-        ]
+        cols.update({
+            "_pax_raw": F.col("passenger_count"),
+            "passenger_count": truncate_to_int("passenger_count"),
+            "trip_distance": F.col("trip_distance"),
+            "fare_amount": F.col("fare_amount"),
+            "tip_amount": F.col("tip_amount"),
+            "total_amount": F.col("total_amount"),
+            "VendorID": F.col("VendorID").cast("bigint"),
+            "RatecodeID": F.col("RatecodeID").cast("double"),
+            "payment_type": F.col("payment_type").cast("double"),
+            "congestion_surcharge": F.col("congestion_surcharge").cast("double"),
+        })
     elif spec.kind == FOR_HIRE:
-        cols = [
-            F.lit(0).alias("passenger_count"),
-            F.lit(None).cast("double").alias("trip_distance"),
-            F.lit(0.0).alias("fare_amount"),
-            F.lit(0.0).alias("tip_amount"),
-            F.lit(0.0).alias("total_amount"),
-            F.col("dispatching_base_num").alias("dispatching_base_num"),
-        ]
+        cols.update({
+            "passenger_count": F.lit(0),
+            "trip_distance": F.lit(None).cast("double"),
+            "fare_amount": F.lit(0.0),
+            "tip_amount": F.lit(0.0),
+            "total_amount": F.lit(0.0),
+            "dispatching_base_num": F.col("dispatching_base_num"),
+        })
     else:
         fare = nan_as_null(fare_from_parts(F.col("base_passenger_fare"), F.col("tolls"), F.col("bcf"),
                                            F.col("sales_tax"), F.col("congestion_surcharge"),
                                            F.col("airport_fee")))
-        tips = F.col("tips")
-        cols = [
-            F.lit(0).alias("passenger_count"),
-            F.col("trip_miles").alias("trip_distance"),
-            fare.alias("fare_amount"),
-            tips.alias("tip_amount"),
-            nan_as_null(fare + tips).alias("total_amount"),
-            F.col("congestion_surcharge").alias("congestion_surcharge"),
-            F.col("dispatching_base_num").alias("dispatching_base_num"),
-            base_key("dispatching_base_num").alias("_base_key"),
-        ]
-    mapped = raw.select(*keys, *cols)
-    return (mapped
-            .withColumn("_keyed", all_not_null(*TRIP_KEY))
-            .withColumn("_amount_ok", amount_ok(F.col("total_amount"), F.col("fare_amount"))))
+        cols.update({
+            "passenger_count": F.lit(0),
+            "trip_distance": F.col("trip_miles"),
+            "fare_amount": fare,
+            "tip_amount": F.col("tips"),
+            "total_amount": nan_as_null(fare + F.col("tips")),
+            "congestion_surcharge": F.col("congestion_surcharge"),
+            "dispatching_base_num": F.col("dispatching_base_num"),
+            "_base_key": base_key("dispatching_base_num"),
+        })
+    keyed = all_not_null(*[cols[k] for k in TRIP_KEY])
+    ok = amount_ok(cols["total_amount"], cols["fare_amount"])
+    return raw.select(*[c.alias(n) for n, c in cols.items()], keyed.alias("_keyed"), ok.alias("_amount_ok"))
 
 
 def ranking(spec: FeedSpec) -> tuple[Order, ...]:

@@ -72,7 +72,7 @@ def merge_location_dim(target: DataFrame | None, zones: DataFrame,
 
 
 def fact_merge(feeds: Sequence[tuple[FeedSpec, DataFrame]], target: DataFrame | None = None,
-               extras: Mapping[str, str] | None = None) -> MergeResult:
+               extras: Mapping[str, str] | None = None, keep_picks: bool = False) -> MergeResult:
     """Merge cleaned feeds, in the given order, into ``target`` (or an empty fact).
 
     Per trip key each measure takes the value of the last feed holding the
@@ -88,7 +88,7 @@ def fact_merge(feeds: Sequence[tuple[FeedSpec, DataFrame]], target: DataFrame |
     columns = dict(MEASURES)
     if extras:
         columns.update(extras)
-    return ordered_merge(sources, TRIP_KEY, columns)
+    return ordered_merge(sources, TRIP_KEY, columns, keep_picks=keep_picks)
 
 
 def fact_rows(result: MergeResult) -> DataFrame:

@@ -6,11 +6,10 @@ the most literal form — one window per feed, one merge over a union — which
 is exactly the shape the Spark plans avoid for scale.
 """
 
-# Repeatable trip id: md5 of the trip key with times written to the microsecond.
+# Repeatable trip id: md5 of the trip key with times as wall-clock microseconds since 1970.
 TRIP_ID_SQL = (
-    "md5(concat_ws('|', strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S.%f'), "
-    "CAST(pickup_location_id AS VARCHAR), strftime(dropoff_datetime, '%Y-%m-%d %H:%M:%S.%f'), "
-    "CAST(dropoff_location_id AS VARCHAR)))"
+    "md5(concat_ws('|', CAST(epoch_us(pickup_datetime) AS VARCHAR), CAST(pickup_location_id AS VARCHAR), "
+    "CAST(epoch_us(dropoff_datetime) AS VARCHAR), CAST(dropoff_location_id AS VARCHAR)))"
 )
 
 # In the filters a value is not NaN when it is finite or infinite: isnan misses some NaN encodings.
