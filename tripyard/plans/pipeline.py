@@ -10,6 +10,7 @@ twice.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.quality import QualityError, length_report, null_counts, orphan_ids, repeated_keys
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
-from tripyard.plans.feeds import FACT_FEEDS, YELLOW_REISSUE, FeedSpec
+from tripyard.plans.feeds import FACT_FEEDS, YELLOW_REISSUE, FeedSpec, candidate_rows, map_feed
 from tripyard.schemas import (FOREIGN_KEYS, MARTS, MAX_LENGTHS, PRIMARY_KEYS, TRIP_KEY, UNIQUE_KEYS,
                               required_columns, staging_schema)
 from tripyard.sources.tables import read_zone_csv
@@ -167,9 +168,10 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str,
     versions = {
         "date_dim": warehouse.write_version("date_dim", dates),
         "location_dim": warehouse.write_version("location_dim", loc_merge.rows()),
-        "trips_fact": warehouse.write_version("trips_fact", star.fact_rows(fact_merge)),
+        "trips_fact": warehouse.write_version("trips_fact", star.with_fact_partition(star.fact_rows(fact_merge)),
+                                              partition_by=star.FACT_PARTITION),
     }
-    written = {name: spark.read.parquet(path) for name, path in versions.items()}
+    written = {name: warehouse.read_entry(entry) for name, entry in versions.items()}
     require_clean(written, locations=written["location_dim"])
 
     expected_days = (end - start).days + 1
@@ -199,12 +201,12 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, str]:
     checks.
     """
     tables = warehouse.tables()
-    fact = spark.read.parquet(tables["trips_fact"])
-    locations = spark.read.parquet(tables["location_dim"])
-    dates = spark.read.parquet(tables["date_dim"])
+    fact = warehouse.read_entry(tables["trips_fact"])
+    locations = warehouse.read_entry(tables["location_dim"])
+    dates = warehouse.read_entry(tables["date_dim"])
     built = mart_plans.build_marts(fact, locations, dates)
     versions = {name: warehouse.write_version(name, df) for name, df in built.items()}
-    require_clean({name: spark.read.parquet(path) for name, path in versions.items()})
+    require_clean({name: warehouse.read_entry(entry) for name, entry in versions.items()})
     warehouse.publish(versions)
     return versions
 
@@ -216,18 +218,39 @@ def published_marts_long(warehouse: Warehouse) -> DataFrame:
 
 # ---- reloads ---------------------------------------------------------------------
 
+def merge_into_fact(spark: SparkSession, warehouse: Warehouse, feeds: Sequence[tuple[FeedSpec, DataFrame]],
+                    check_locations: bool = True):
+    """Merge feeds into the published fact, rewriting only the pickup dates they touch.
+
+    The touched dates are read from the cleaned rows themselves (a distinct
+    date list, one row per day), not from file names, so late or early trips
+    land in their own dates. Only those date partitions of the old fact take
+    part in the merge; every other partition is carried over untouched.
+    Returns the merge result and the new (unpublished) fact entry.
+    """
+    current = warehouse.tables().get("trips_fact")
+    dates: set[str] = set()
+    if current is not None:
+        for spec, raw in feeds:
+            rows = candidate_rows(spec, map_feed(spec, raw))
+            dates |= {r[0] for r in rows.select(F.to_date("pickup_datetime").cast("string")).distinct().collect()}
+    old = warehouse.read_entry(current, partitions=dates) if current is not None else None
+    merged = star.fact_merge(feeds, target=old)
+    entry = warehouse.write_version("trips_fact", star.with_fact_partition(star.fact_rows(merged)),
+                                    partition_by=star.FACT_PARTITION)
+    full = warehouse.replace_partitions("trips_fact", entry)
+    locations = warehouse.read("location_dim") if check_locations and warehouse.exists("location_dim") else None
+    require_clean({"trips_fact": warehouse.read_entry(full)}, locations=locations)
+    return merged, full
+
+
 def reload_feed(spark: SparkSession, warehouse: Warehouse, spec: FeedSpec, raw: DataFrame) -> DataFrame:
-    """Merge a later delivery of a feed into the published fact; publish the new version.
+    """Merge a later delivery of a feed into the published fact and publish the new version.
 
     Returns the merge audit (clean rows, inserted and updated keys).
     """
-    old = warehouse.read("trips_fact")
-    merged = star.fact_merge([(spec, raw)], target=old)
-    version = warehouse.write_version("trips_fact", star.fact_rows(merged))
-    written = spark.read.parquet(version)
-    require_clean({"trips_fact": written}, locations=warehouse.read("location_dim")
-                  if warehouse.exists("location_dim") else None)
-    warehouse.publish({"trips_fact": version})
+    merged, entry = merge_into_fact(spark, warehouse, [(spec, raw)])
+    warehouse.publish({"trips_fact": entry})
     return star.fact_merge_audit(merged)
 
 
@@ -273,35 +296,39 @@ class FactLoad:
         path = jvm.org.apache.hadoop.fs.Path(self.marker)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def finished_version(self) -> str | None:
+    def finished_version(self):
+        """The fact entry this run wrote, or None when its write has not finished."""
         path, fs = self._fs()
         if not fs.exists(path):
             return None
         stream = fs.open(path)
         try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
+        return json.loads(text)
 
-    def _record(self, version: str) -> None:
+    def _record(self, entry) -> None:
         path, fs = self._fs()
-        out = fs.create(path, True)
+        tmp = path.suffix(f".{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
         try:
-            out.write(bytearray(version.encode("utf-8")))
+            out.write(bytearray(json.dumps(entry).encode("utf-8")))
         finally:
             out.close()
+        if not fs.rename(tmp, path):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"run {self.run_id} recorded its write twice")
 
-    def write(self, raw: Mapping[str, DataFrame], feeds: Sequence[FeedSpec] = FACT_FEEDS) -> str:
+    def write(self, raw: Mapping[str, DataFrame], feeds: Sequence[FeedSpec] = FACT_FEEDS):
         """Merge the feeds into the published fact and write (not publish) the result."""
         done = self.finished_version()
         if done:
             return done
-        old = self.warehouse.read("trips_fact") if self.warehouse.exists("trips_fact") else None
-        merged = star.fact_merge([(spec, raw[spec.table]) for spec in feeds], target=old)
-        version = self.warehouse.write_version("trips_fact", star.fact_rows(merged))
-        require_clean({"trips_fact": self.spark.read.parquet(version)})
-        self._record(version)
-        return version
+        _merged, entry = merge_into_fact(self.spark, self.warehouse,
+                                         [(spec, raw[spec.table]) for spec in feeds], check_locations=False)
+        self._record(entry)
+        return entry
 
     def publish(self) -> None:
         version = self.finished_version()

@@ -23,6 +23,14 @@ FACT_COLUMNS = ["trip_id", "pickup_datetime", "dropoff_datetime", "passenger_cou
 
 LOCATION_COLUMNS = {"borough": "string", "zone": "string", "service_zone": "string"}
 
+# The stored fact is laid out by wall-clock pickup date, so a reload rewrites only the dates it touches.
+FACT_PARTITION = "pickup_date"
+
+
+def with_fact_partition(fact: DataFrame) -> DataFrame:
+    """The fact with its storage partition column (pickup date) added."""
+    return fact.withColumn(FACT_PARTITION, F.to_date("pickup_datetime").cast("string"))
+
 
 def build_date_dim(spark: SparkSession, start: dt.date = CALENDAR_START,
                    end: dt.date = CALENDAR_END) -> DataFrame:

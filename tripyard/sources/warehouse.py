@@ -10,6 +10,11 @@ not at all, and several tables can be published together. A job that stops
 half way leaves only unpublished version folders behind, which readers never
 look at.
 
+A table may be partitioned (the trips fact is, by pickup date). Its manifest
+entry then lists one folder per partition value, and an incremental load
+rewrites only the partitions it touches: the new entry points the touched
+values at fresh folders and keeps every other folder of the old version.
+
 File-system calls go through Hadoop's ``FileSystem`` so the same code works
 on a local folder, HDFS or an object store.
 """
@@ -19,6 +24,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +69,8 @@ class Warehouse:
             return {"sequence": 0, "tables": {}}
         return json.loads(self._read_text(f"{self.root}/{MANIFEST_DIR}/{names[-1]}"))
 
-    def tables(self) -> dict[str, str]:
-        """Published tables and the version folder each one reads from."""
+    def tables(self) -> dict:
+        """Published tables and the version entry each one reads from."""
         return dict(self.manifest()["tables"])
 
     def exists(self, name: str) -> bool:
@@ -76,22 +82,57 @@ class Warehouse:
         tables = self.manifest()["tables"]
         if name not in tables:
             raise KeyError(f"table {name!r} has not been published in {self.root}")
-        return self.spark.read.parquet(tables[name])
+        return self.read_entry(tables[name])
+
+    def read_entry(self, entry, partitions=None) -> DataFrame:
+        """Rows of a version entry, optionally only some partition values of a partitioned one."""
+        if isinstance(entry, str):
+            return self.spark.read.parquet(entry)
+        from pyspark.sql.types import StructType
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        parts = entry["partitions"]
+        paths = [parts[v] for v in sorted(parts) if partitions is None or v in partitions]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def new_version_path(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{VERSION_DIR}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
-    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, unpublished version of ``name`` and return its folder."""
-        path = self.new_version_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
+    def write_version(self, name: str, df: DataFrame, partition_by: str | None = None):
+        """Write ``df`` as a new, unpublished version of ``name`` and return its manifest entry.
 
-    def publish(self, versions: dict[str, str], expected_sequence: int | None = None) -> int:
+        Without ``partition_by`` the entry is the version folder. With it, the
+        partition column (derived by the caller, e.g. the pickup date) is used
+        only for the folder layout and left out of the stored rows.
+        """
+        path = self.new_version_path(name)
+        if partition_by is None:
+            df.write.mode("errorifexists").parquet(path)
+            return path
+        rows = df.drop(partition_by)
+        # Rebalancing groups rows of one partition value into few tasks (few files per
+        # folder) while adaptive execution still splits a value that is much larger than the rest.
+        (df.hint("rebalance", partition_by).write.mode("errorifexists")
+         .partitionBy(partition_by).parquet(path))
+        prefix = f"{partition_by}="
+        parts = {}
+        folder = self._Path(path)
+        for status in self._fs.listStatus(folder):
+            leaf = status.getPath().getName()
+            if status.isDirectory() and leaf.startswith(prefix):
+                parts[unquote(leaf[len(prefix):])] = f"{path}/{leaf}"
+        return {"partition_by": partition_by, "schema": rows.schema.json(), "partitions": parts}
+
+    def replace_partitions(self, name: str, entry: dict) -> dict:
+        """The published entry of ``name`` with the partitions of ``entry`` swapped in."""
+        current = self.manifest()["tables"].get(name)
+        parts = dict(current["partitions"]) if isinstance(current, dict) else {}
+        parts.update(entry["partitions"])
+        return {**entry, "partitions": parts}
+
+    def publish(self, versions: dict, expected_sequence: int | None = None) -> int:
         """Make the given versions current, all together; return the new sequence number.
 
         The manifest is written to a hidden file and renamed to its final,
@@ -121,7 +162,7 @@ class Warehouse:
             raise PublishConflict(f"manifest {seq} was published by another job")
         return seq
 
-    def write_and_publish(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+    def write_and_publish(self, tables: dict[str, DataFrame]) -> dict:
         """Write each frame as a new version, then publish them all at once."""
         versions = {name: self.write_version(name, df) for name, df in tables.items()}
         self.publish(versions)
