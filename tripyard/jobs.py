@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tripyard.plans import analytics, feed_reports, pipeline, quality_reports
+from tripyard.plans import analytics, feed_reports, models, network, pipeline, quality_reports
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
 from tripyard.schemas import MARTS
@@ -417,7 +417,64 @@ def fact_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.fact_snapshot_diff(before, YELLOW_REISSUE, src[YELLOW_REISSUE.table])
 
 
+# ---- the trip graph ------------------------------------------------------------------------
+
+def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted PageRank of locations over the fact's pickup-to-dropoff graph."""
+    return network.zone_flow_rank(_fact(spark, source_dir))
+
+
+def hops_from_airport(spark: SparkSession, source_dir: str, source: int = network.DEFAULT_SOURCE_LOCATION) -> DataFrame:
+    """Fewest trip hops from the airport location to every location it reaches."""
+    return network.hops_from_location(_fact(spark, source_dir), source)
+
+
+# ---- estimates ----------------------------------------------------------------------------
+
+def approx_distinct_trip_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct trip keys per raw feed."""
+    return feed_reports.approx_distinct_trip_keys(star.fact_feeds(_sources(spark, source_dir)))
+
+
+def approx_top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup locations with at least 2% of high-volume rows."""
+    return feed_reports.approx_top_pickup_zones(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+def approx_daily_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct high-volume location pairs per pickup date."""
+    return feed_reports.approx_daily_zone_pairs(_sources(spark, source_dir)["fhvhv_trips"])
+
+
+# ---- models -------------------------------------------------------------------------------
+
+def tip_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips of card-paid medallion trips predicted for the held-out week."""
+    cleaned = feed_reports.cleaned_feed(YELLOW, _sources(spark, source_dir)[YELLOW.table])
+    return models.tip_amount_model(cleaned.where(F.col("payment_type") == 1))
+
+
+def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip durations predicted for the held-out week from route, distance and time."""
+    return models.trip_duration_model(_fact(spark, source_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup locations grouped by their hour-of-day demand profile."""
+    return models.zone_demand_clusters(_fact(spark, source_dir))
+
+
+def daily_zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-day trips forecast per pickup location from the days before."""
+    return models.daily_zone_demand_forecast(_fact(spark, source_dir))
+
+
+def fare_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact trips whose fare is unusual for their distance and hour."""
+    return models.fare_anomaly_flags(_fact(spark, source_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "annotations", "DataFrame", "SparkSession", "Sources", "analytics", "feed_reports", "quality_reports",
-    "mart_plans", "star", "pipeline", "F", "MARTS", "Warehouse", "shared_folder", "FACT_FEEDS", "FHV", "FHVHV", "GREEN", "YELLOW", "YELLOW_REISSUE", "TRIP_FEEDS",
+    "mart_plans", "star", "pipeline", "network", "models", "F", "MARTS", "Warehouse", "shared_folder", "FACT_FEEDS", "FHV", "FHVHV", "GREEN", "YELLOW", "YELLOW_REISSUE", "TRIP_FEEDS",
     "ZONE_TABLES")]

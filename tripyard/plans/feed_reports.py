@@ -7,15 +7,15 @@ the shuffle, so skew in the feeds never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import flag_is_yes, minutes_between, nan_as_null, normalised_base
+from tripyard.functions.columns import all_not_null, flag_is_yes, minutes_between, nan_as_null, normalised_base
 from tripyard.operators.merge import ordered_merge
 from tripyard.operators.ranking import top_k
-from tripyard.plans.feeds import EXTRAS, GREEN, MEASURES, YELLOW, FeedSpec, merge_source
+from tripyard.plans.feeds import EXTRAS, GREEN, MEASURES, YELLOW, FeedSpec, key_columns, merge_source
 from tripyard.schemas import TRIP_KEY
 
 
@@ -160,3 +160,48 @@ def congestion_surcharge_by_day(feeds: Mapping[str, tuple[FeedSpec, DataFrame]])
     return (rows.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "feed")
             .agg(_count().alias("trips"), F.sum("congestion_surcharge").alias("total_surcharge"),
                  F.count_if(F.col("congestion_surcharge") > 0).alias("charged_trips")))
+
+
+# ---- estimates ------------------------------------------------------------------------
+
+def approx_distinct_trip_keys(feeds: Sequence[tuple[FeedSpec, DataFrame]], rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct trip keys per raw feed (rows with a full key, fhv ids truncated).
+
+    HyperLogLog++ with a relative standard deviation of ``rsd`` (1% keeps the
+    estimate within 5% of the exact count with wide margin); each task keeps
+    one fixed-size sketch, so the cost does not grow with the number of keys.
+    """
+    parts = []
+    for spec, raw in feeds:
+        keys = raw.select(*key_columns(spec)).where(all_not_null(*TRIP_KEY))
+        parts.append(keys.agg(F.lit(spec.table).alias("feed"),
+                              F.approx_count_distinct(F.struct(*TRIP_KEY), rsd).cast("double")
+                              .alias("distinct_keys_estimate")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def approx_top_pickup_zones(fhvhv: DataFrame, share: float = 0.02) -> DataFrame:
+    """Pickup locations holding at least ``share`` of high-volume rows, with their counts.
+
+    Location ids come from a small, fixed set of zones, so an exact grouped
+    count (combined inside each task before the shuffle) costs no more than a
+    frequency sketch and carries no error; the total is a scalar subquery.
+    """
+    rows = fhvhv.where(F.col("PULocationID").isNotNull())
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(F.col("PULocationID").cast("int").alias("pickup_location_id")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return (counts.where(F.col("_n") >= F.lit(share) * total)
+            .select("pickup_location_id", F.col("_n").cast("double").alias("trips_estimate")))
+
+
+def approx_daily_zone_pairs(fhvhv: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct pickup-dropoff location pairs per pickup date (HyperLogLog++)."""
+    rows = fhvhv.where(F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull()
+                       & F.col("DOLocationID").isNotNull())
+    return (rows.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
+            .agg(F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).cast("double")
+                 .alias("distinct_pairs_estimate")))

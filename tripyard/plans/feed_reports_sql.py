@@ -117,3 +117,10 @@ CONGESTION_SURCHARGE_BY_DAY_SQL = (
     "UNION ALL SELECT 'fhvhv_trips', pickup_datetime, congestion_surcharge FROM (" + FHVHV_CLEAN_SQL + ") h"
     ") c GROUP BY ALL"
 )
+
+# Pickup locations with at least 2% of high-volume rows (non-null pickup id), with exact counts.
+APPROX_TOP_PICKUP_ZONES_SQL = """
+SELECT CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(count(*) AS DOUBLE) AS trips_estimate
+FROM fhvhv_trips WHERE PULocationID IS NOT NULL GROUP BY PULocationID
+HAVING count(*) >= 0.02 * (SELECT count(*) FROM fhvhv_trips WHERE PULocationID IS NOT NULL)
+"""
