@@ -74,24 +74,27 @@ def hour_start(ts: Column | str) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def wall_clock_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, with no time zone involved."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("MICROSECOND", epoch, ts)
+def wall_clock_micros_sql(ts: str) -> str:
+    """SQL: microseconds from 1970-01-01 00:00 to a wall-clock timestamp, with no time zone involved."""
+    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})"
 
 
-def trip_id(pickup: Column | str, pickup_loc: Column | str,
-            dropoff: Column | str, dropoff_loc: Column | str) -> Column:
-    """Repeatable surrogate id of a trip: an md5 hash of its trip key.
+def trip_id_sql(pickup: str = "pickup_datetime", pickup_loc: str = "pickup_location_id",
+                dropoff: str = "dropoff_datetime", dropoff_loc: str = "dropoff_location_id") -> str:
+    """SQL of the repeatable surrogate id of a trip: an md5 hash of its trip key.
 
     Being a pure function of the key, the id survives reloads and updates and
     needs no lookup of the previous fact version. Times enter as wall-clock
     microseconds, so the session time zone cannot change an id.
     """
-    p, pl, d, dl = [F.col(c) if isinstance(c, str) else c for c in (pickup, pickup_loc, dropoff, dropoff_loc)]
-    return F.md5(F.concat_ws("|", wall_clock_micros(p).cast("string"), pl.cast("string"),
-                             wall_clock_micros(d).cast("string"), dl.cast("string")))
+    return (f"md5(concat_ws('|', CAST({wall_clock_micros_sql(pickup)} AS STRING), CAST({pickup_loc} AS STRING), "
+            f"CAST({wall_clock_micros_sql(dropoff)} AS STRING), CAST({dropoff_loc} AS STRING)))")
+
+
+def trip_id(pickup: str = "pickup_datetime", pickup_loc: str = "pickup_location_id",
+            dropoff: str = "dropoff_datetime", dropoff_loc: str = "dropoff_location_id") -> Column:
+    """The repeatable trip id (see ``trip_id_sql``) of columns named by the arguments."""
+    return F.expr(trip_id_sql(pickup, pickup_loc, dropoff, dropoff_loc))
 
 
 def fare_from_parts(base_fare: Column, tolls: Column, bcf: Column, sales_tax: Column,

@@ -10,72 +10,81 @@ order is a ``min`` over a struct whose leading fields encode that order, and
 the last accepted source wins each column it writes. The aggregation runs
 partially on the map side, so a key held by a third of all rows is collapsed
 to one row per task before anything is shuffled.
+
+The merge is written as one Spark SQL statement over the source DataFrames,
+so the whole plan is parsed and analysed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 
 @dataclass(frozen=True)
 class Order:
-    """One sort term of a source's ranking: the first row in this order wins."""
+    """One sort term of a source's ranking: the first row in this order wins.
+
+    ``column`` is a column name (or SQL expression) of the source rows and
+    ``dtype`` its Spark SQL type; descending terms must be numeric.
+    """
 
     column: str
     descending: bool = False
     nulls_first: bool = False
+    dtype: str = "double"
 
 
-def order_fields(df: DataFrame, order: Sequence[Order]) -> list[Column]:
-    """Struct fields whose ascending order equals ``order``.
+def order_fields(order: Sequence[Order]) -> list[tuple[str, str, str]]:
+    """``(name, SQL expression, type)`` of struct fields whose ascending order equals ``order``.
 
-    Each term becomes a NULL flag followed by the value; descending numeric
-    values are negated, with NaN (which Spark sorts above every number) flagged
-    first so that it still comes first when descending.
+    Each term becomes a NULL flag followed by the value; descending values are
+    negated, with NaN (which Spark sorts above every number) flagged first so
+    that it still comes first when descending.
     """
-    types = {f.name.lower(): f.dataType for f in df.schema.fields}
-    fields: list[Column] = []
+    fields = []
     for i, term in enumerate(order):
-        c = F.col(term.column)
-        dtype = types[term.column.lower()]
-        null_flag = c.isNotNull() if term.nulls_first else c.isNull()
-        fields.append(null_flag.alias(f"_o{i}n"))
+        e = f"({term.column})"
+        fields.append((f"_o{i}n", f"{e} IS NOT NULL" if term.nulls_first else f"{e} IS NULL", "boolean"))
         if term.descending:
-            if not isinstance(dtype, NumericType):
-                raise TypeError(f"descending order needs a numeric column, got {term.column}: {dtype}")
-            if isinstance(dtype, (DoubleType, FloatType)):
-                fields.append((~F.coalesce(F.isnan(c), F.lit(False))).alias(f"_o{i}nan"))
-                fields.append(F.when(~F.isnan(c), -c).alias(f"_o{i}v"))
-            else:
-                fields.append((-c).alias(f"_o{i}v"))
+            fields.append((f"_o{i}nan", f"NOT coalesce(isnan({e}), false)", "boolean"))
+            fields.append((f"_o{i}v", f"CASE WHEN NOT isnan({e}) THEN -{e} END", term.dtype))
         else:
-            fields.append(c.alias(f"_o{i}v"))
+            fields.append((f"_o{i}v", e, term.dtype))
     return fields
 
 
+def struct_sql(fields: Sequence[tuple[str, str, str]]) -> tuple[str, str]:
+    """A ``named_struct`` expression of the fields and the DDL of its type."""
+    expr = "named_struct(" + ", ".join(f"'{n}', {e}" for n, e, _ in fields) + ")"
+    ddl = "STRUCT<" + ", ".join(f"`{n}`: {t}" for n, _, t in fields) + ">"
+    return expr, ddl
+
+
 @dataclass(frozen=True)
 class MergeSource:
     """One input of an ordered merge.
 
-    ``rows`` holds the key columns and the payload columns. ``order`` ranks the
-    rows of one key; the first one is the source's row for that key. ``accept``
-    tests that row (a struct column with the payload fields); a key whose row
-    fails is left out of this source entirely. ``writes`` lists the payload
-    columns the source writes; the others keep the value of an earlier source,
-    or stay NULL on insert.
+    ``rows`` is the source DataFrame; ``select`` (SQL select items) maps it to
+    the key and payload columns, and ``where`` keeps the rows that take part.
+    ``order`` ranks the rows of one key; the first one is the source's row
+    for that key. ``accept`` is a SQL predicate on that row, written with
+    ``{row}`` for the row struct; a key whose row fails it is left out of this
+    source entirely. ``writes`` lists the payload columns the source writes;
+    the others keep the value of an earlier source, or stay NULL on insert.
     """
 
     name: str
     rows: DataFrame
     writes: tuple[str, ...]
     order: tuple[Order, ...] = ()
-    accept: Callable[[Column], Column] | None = None
+    accept: str | None = None
     payload: tuple[str, ...] | None = None
+    select: tuple[str, ...] | None = None
+    where: str | None = None
 
 
 @dataclass
@@ -112,43 +121,48 @@ def ordered_merge(sources: Sequence[MergeSource], keys: Sequence[str],
     (see ``MergeResult.pick``), e.g. to compare old and new values.
     """
     keys = tuple(keys)
-    parts = []
-    for i, src in enumerate(sources):
+    key_list = ", ".join(f"`{k}`" for k in keys)
+    structs = []
+    for src in sources:
         payload = src.payload or tuple(c for c in columns if c in src.writes)
-        struct = F.struct(*order_fields(src.rows, src.order),
-                          *[F.col(c).alias(c) for c in payload])
-        parts.append(src.rows.select(*keys, struct.alias(_pick_col(i))))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p, allowMissingColumns=True)
+        fields = [*order_fields(src.order), *[(c, f"`{c}`", columns[c]) for c in payload]]
+        structs.append(struct_sql(fields))
 
-    reduced = union.groupBy(*keys).agg(*[F.min(_pick_col(i)).alias(_pick_col(i))
-                                         for i in range(len(sources))])
+    params = {}
+    branches = []
+    for i, src in enumerate(sources):
+        params[f"src{i}"] = src.rows
+        inner = f"(SELECT {', '.join(src.select)} FROM {{src{i}}})" if src.select else f"{{src{i}}}"
+        picks = [structs[i][0] if j == i else f"CAST(NULL AS {structs[j][1]})" for j in range(len(sources))]
+        branch = (f"SELECT {key_list}, " + ", ".join(f"{p} AS {_pick_col(j)}" for j, p in enumerate(picks))
+                  + f" FROM {inner} m")
+        if src.where:
+            branch += f" WHERE {src.where}"
+        branches.append(branch)
 
     flags: dict[str, str] = {}
-    ok: list[Column] = []
+    ok: list[str] = []
     for i, src in enumerate(sources):
-        pick = F.col(_pick_col(i))
-        cond = pick.isNotNull()
+        cond = f"{_pick_col(i)} IS NOT NULL"
         if src.accept is not None:
-            cond = cond & F.coalesce(src.accept(pick), F.lit(False))
-        ok.append(cond)
+            cond += f" AND coalesce({src.accept.format(row=_pick_col(i))}, false)"
+        ok.append(f"({cond})")
         flags[src.name] = f"_in_{i}"
 
     outputs = []
     for name, dtype in columns.items():
-        value: Column = F.lit(None).cast(dtype)
-        for i, src in enumerate(sources):
-            if name in src.writes:
-                value = F.when(ok[i], F.col(_pick_col(i))[name].cast(dtype)).otherwise(value)
-        outputs.append(value.alias(name))
-
-    any_ok = ok[0]
-    for c in ok[1:]:
-        any_ok = any_ok | c
-    picks = [F.col(_pick_col(i)) for i in range(len(sources))] if keep_picks else []
-    frame = reduced.where(any_ok).select(
-        *keys, *outputs, *[ok[i].alias(flags[s.name]) for i, s in enumerate(sources)], *picks)
+        cases = [f"WHEN {ok[i]} THEN CAST({_pick_col(i)}.`{name}` AS {dtype})"
+                 for i in reversed(range(len(sources))) if name in sources[i].writes]
+        expr = f"CASE {' '.join(cases)} ELSE CAST(NULL AS {dtype}) END" if cases else f"CAST(NULL AS {dtype})"
+        outputs.append(f"{expr} AS `{name}`")
+    flag_items = [f"{ok[i]} AS {flags[s.name]}" for i, s in enumerate(sources)]
+    pick_items = [_pick_col(i) for i in range(len(sources))] if keep_picks else []
+    mins = ", ".join(f"min({_pick_col(i)}) AS {_pick_col(i)}" for i in range(len(sources)))
+    statement = (f"SELECT {key_list}, {', '.join(outputs + flag_items + pick_items)} FROM ("
+                 f"SELECT {key_list}, {mins} FROM ({' UNION ALL '.join(branches)}) u GROUP BY {key_list}"
+                 f") r WHERE {' OR '.join(ok)}")
+    spark = sources[0].rows.sparkSession
+    frame = spark.sql(statement, **params)
     return MergeResult(frame=frame, keys=keys, columns=tuple(columns), sources=tuple(s.name for s in sources),
                        flags=flags)
 
@@ -163,21 +177,18 @@ def merge_audit(result: MergeResult, first_order: int = 1, skip: Sequence[str] =
     names = list(result.sources)
     aggs = []
     for i, name in enumerate(names):
-        mine = F.col(result.flags[name])
-        earlier = F.lit(False)
-        for prev in names[:i]:
-            earlier = earlier | F.col(result.flags[prev])
-        aggs += [F.count_if(mine).alias(f"c{i}"), F.count_if(mine & ~earlier).alias(f"i{i}"),
-                 F.count_if(mine & earlier).alias(f"u{i}")]
-    totals = result.frame.agg(*aggs)
+        mine = result.flags[name]
+        earlier = " OR ".join(result.flags[p] for p in names[:i]) or "false"
+        aggs += [f"count_if({mine}) AS c{i}", f"count_if({mine} AND NOT ({earlier})) AS i{i}",
+                 f"count_if({mine} AND ({earlier})) AS u{i}"]
+    totals = result.frame.selectExpr(*aggs)
     reported = [(i, n) for i, n in enumerate(names) if n not in skip]
-    rows = F.array(*[
-        F.struct(F.lit(n).alias("feed"), F.lit(first_order + k).cast("int").alias("merge_order"),
-                 F.col(f"c{i}").cast("bigint").alias("clean_rows"),
-                 F.col(f"i{i}").cast("bigint").alias("inserted_rows"),
-                 F.col(f"u{i}").cast("bigint").alias("updated_rows"))
-        for k, (i, n) in enumerate(reported)])
-    return totals.select(F.inline(rows))
+    rows = ", ".join(
+        f"named_struct('feed', '{n}', 'merge_order', CAST({first_order + k} AS INT), "
+        f"'clean_rows', CAST(c{i} AS BIGINT), 'inserted_rows', CAST(i{i} AS BIGINT), "
+        f"'updated_rows', CAST(u{i} AS BIGINT))"
+        for k, (i, n) in enumerate(reported))
+    return totals.selectExpr(f"inline(array({rows}))")
 
 
 def upsert_dimension(target: DataFrame | None, source: DataFrame, key: str,

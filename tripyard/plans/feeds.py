@@ -32,8 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import (all_not_null, base_key, fare_from_parts, nan_as_null,
-                                        truncate_to_int)
+from tripyard.functions.columns import nan_as_null
 from tripyard.operators.merge import MergeSource, Order
 from tripyard.schemas import TRIP_KEY
 
@@ -88,71 +87,88 @@ EXTRAS: dict[str, dict[str, str]] = {
 
 def key_columns(spec: FeedSpec) -> list[Column]:
     """The feed's trip key under the fact's names, ids as int."""
+    return [F.expr(e) for e in key_select(spec)]
+
+
+def key_select(spec: FeedSpec) -> list[str]:
+    """SQL select items of the feed's trip key under the fact's names, ids truncated to int."""
     return [
-        F.col(spec.pickup).alias("pickup_datetime"),
-        truncate_to_int(spec.pickup_loc).alias("pickup_location_id"),
-        F.col(spec.dropoff).alias("dropoff_datetime"),
-        truncate_to_int(spec.dropoff_loc).alias("dropoff_location_id"),
+        f"`{spec.pickup}` AS pickup_datetime",
+        f"try_cast(`{spec.pickup_loc}` AS INT) AS pickup_location_id",
+        f"`{spec.dropoff}` AS dropoff_datetime",
+        f"try_cast(`{spec.dropoff_loc}` AS INT) AS dropoff_location_id",
     ]
 
 
+def _not_nan(x: str) -> str:
+    return f"nanvl({x}, CAST(NULL AS DOUBLE))"
+
+
+def amount_ok_sql(total: str, fare: str) -> str:
+    """The amount filter as SQL: positive total, non-negative fare; NULL and NaN fail."""
+    return f"coalesce({_not_nan(total)} > 0 AND {_not_nan(fare)} >= 0, false)"
+
+
 def amount_ok(total: Column, fare: Column) -> Column:
     """The amount filter: positive total, non-negative fare; NULL and NaN fail."""
     return F.coalesce((nan_as_null(total) > 0) & (nan_as_null(fare) >= 0), F.lit(False))
 
 
-def map_feed(spec: FeedSpec, raw: DataFrame) -> DataFrame:
-    """Raw feed rows in the fact's terms: key, measures, ranking helpers and extras.
+def mapped_select(spec: FeedSpec) -> list[str]:
+    """SQL select items turning raw feed rows into the fact's terms.
 
-    Adds ``_keyed`` (no NULL key column) and ``_amount_ok`` (row passes the
-    amount filter), so that counting and quarantining share one mapping. All
-    of it is one projection over the scan.
+    Key, measures, ranking helpers and extras, plus ``_keyed`` (no NULL key
+    column) and ``_amount_ok`` (row passes the amount filter), so counting,
+    merging and quarantining share one mapping.
     """
-    cols: dict[str, Column] = {
-        "pickup_datetime": F.col(spec.pickup),
-        "pickup_location_id": truncate_to_int(spec.pickup_loc),
-        "dropoff_datetime": F.col(spec.dropoff),
-        "dropoff_location_id": truncate_to_int(spec.dropoff_loc),
+    cols: dict[str, str] = {
+        "pickup_datetime": f"`{spec.pickup}`",
+        "pickup_location_id": f"try_cast(`{spec.pickup_loc}` AS INT)",
+        "dropoff_datetime": f"`{spec.dropoff}`",
+        "dropoff_location_id": f"try_cast(`{spec.dropoff_loc}` AS INT)",
     }
     if spec.kind == METERED:
         cols.update({
-            "_pax_raw": F.col("passenger_count"),
-            "passenger_count": truncate_to_int("passenger_count"),
-            "trip_distance": F.col("trip_distance"),
-            "fare_amount": F.col("fare_amount"),
-            "tip_amount": F.col("tip_amount"),
-            "total_amount": F.col("total_amount"),
-            "VendorID": F.col("VendorID").cast("bigint"),
-            "RatecodeID": F.col("RatecodeID").cast("double"),
-            "payment_type": F.col("payment_type").cast("double"),
-            "congestion_surcharge": F.col("congestion_surcharge").cast("double"),
+            "_pax_raw": "passenger_count",
+            "passenger_count": "try_cast(passenger_count AS INT)",
+            "trip_distance": "trip_distance",
+            "fare_amount": "fare_amount",
+            "tip_amount": "tip_amount",
+            "total_amount": "total_amount",
+            "VendorID": "CAST(VendorID AS BIGINT)",
+            "RatecodeID": "CAST(RatecodeID AS DOUBLE)",
+            "payment_type": "CAST(payment_type AS DOUBLE)",
+            "congestion_surcharge": "CAST(congestion_surcharge AS DOUBLE)",
         })
     elif spec.kind == FOR_HIRE:
         cols.update({
-            "passenger_count": F.lit(0),
-            "trip_distance": F.lit(None).cast("double"),
-            "fare_amount": F.lit(0.0),
-            "tip_amount": F.lit(0.0),
-            "total_amount": F.lit(0.0),
-            "dispatching_base_num": F.col("dispatching_base_num"),
+            "passenger_count": "0",
+            "trip_distance": "CAST(NULL AS DOUBLE)",
+            "fare_amount": "0D",
+            "tip_amount": "0D",
+            "total_amount": "0D",
+            "dispatching_base_num": "dispatching_base_num",
         })
     else:
-        fare = nan_as_null(fare_from_parts(F.col("base_passenger_fare"), F.col("tolls"), F.col("bcf"),
-                                           F.col("sales_tax"), F.col("congestion_surcharge"),
-                                           F.col("airport_fee")))
+        fare = _not_nan("base_passenger_fare + tolls + bcf + sales_tax + congestion_surcharge + airport_fee")
         cols.update({
-            "passenger_count": F.lit(0),
-            "trip_distance": F.col("trip_miles"),
+            "passenger_count": "0",
+            "trip_distance": "trip_miles",
             "fare_amount": fare,
-            "tip_amount": F.col("tips"),
-            "total_amount": nan_as_null(fare + F.col("tips")),
-            "congestion_surcharge": F.col("congestion_surcharge"),
-            "dispatching_base_num": F.col("dispatching_base_num"),
-            "_base_key": base_key("dispatching_base_num"),
+            "tip_amount": "tips",
+            "total_amount": _not_nan(f"{fare} + tips"),
+            "congestion_surcharge": "congestion_surcharge",
+            "dispatching_base_num": "dispatching_base_num",
+            "_base_key": "lower(rtrim(dispatching_base_num))",
         })
-    keyed = all_not_null(*[cols[k] for k in TRIP_KEY])
-    ok = amount_ok(cols["total_amount"], cols["fare_amount"])
-    return raw.select(*[c.alias(n) for n, c in cols.items()], keyed.alias("_keyed"), ok.alias("_amount_ok"))
+    keyed = " AND ".join(f"{cols[k]} IS NOT NULL" for k in TRIP_KEY)
+    ok = amount_ok_sql(cols["total_amount"], cols["fare_amount"])
+    return [f"{e} AS `{n}`" for n, e in cols.items()] + [f"({keyed}) AS _keyed", f"{ok} AS _amount_ok"]
+
+
+def map_feed(spec: FeedSpec, raw: DataFrame) -> DataFrame:
+    """Raw feed rows in the fact's terms (see ``mapped_select``), as one projection over the scan."""
+    return raw.selectExpr(*mapped_select(spec))
 
 
 def ranking(spec: FeedSpec) -> tuple[Order, ...]:
@@ -162,35 +178,38 @@ def ranking(spec: FeedSpec) -> tuple[Order, ...]:
                 Order("tip_amount", descending=True), Order("trip_distance", descending=True),
                 Order("_pax_raw", descending=True))
     if spec.kind == HIGH_VOLUME:
-        return (Order("_base_key", nulls_first=True), Order("total_amount", descending=True),
+        return (Order("_base_key", nulls_first=True, dtype="string"), Order("total_amount", descending=True),
                 Order("fare_amount", descending=True), Order("tip_amount", descending=True),
                 Order("trip_distance", descending=True))
     return ()
 
 
+def candidate_filter(spec: FeedSpec) -> str:
+    """SQL filter on mapped rows: the rows that take part in the per-trip ranking."""
+    return "_keyed AND _amount_ok" if spec.kind == METERED else "_keyed"
+
+
 def candidate_rows(spec: FeedSpec, mapped: DataFrame) -> DataFrame:
     """Rows that take part in the per-trip ranking."""
-    rows = mapped.where(F.col("_keyed"))
-    if spec.kind == METERED:
-        rows = rows.where(F.col("_amount_ok"))
-    return rows
+    return mapped.where(candidate_filter(spec))
 
 
-def accept_rule(spec: FeedSpec):
-    """Test applied to a trip's first-ranked row, or None."""
+def accept_rule(spec: FeedSpec) -> str | None:
+    """SQL test applied to a trip's first-ranked row (written with ``{row}``), or None."""
     if spec.kind == HIGH_VOLUME:
-        return lambda row: amount_ok(row["total_amount"], row["fare_amount"])
+        return amount_ok_sql("{row}.total_amount", "{row}.fare_amount")
     return None
 
 
 def merge_source(spec: FeedSpec, raw: DataFrame, name: str | None = None,
                  extras: bool = False) -> MergeSource:
-    """The feed as an input of the ordered merge."""
-    mapped = map_feed(spec, raw)
+    """The feed as an input of the ordered merge: mapping, filter, ranking and acceptance."""
     payload = tuple(MEASURES) + (tuple(EXTRAS[spec.kind]) if extras else ())
     return MergeSource(
         name=name or spec.table,
-        rows=candidate_rows(spec, mapped),
+        rows=raw,
+        select=tuple(mapped_select(spec)),
+        where=candidate_filter(spec),
         writes=spec.writes + (tuple(EXTRAS[spec.kind]) if extras else ()),
         order=ranking(spec),
         accept=accept_rule(spec),

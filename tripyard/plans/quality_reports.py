@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tripyard.functions.columns import all_not_null, name_key, truncate_to_int
 from tripyard.operators.joins import broadcast_if_small, repeat_rows
-from tripyard.operators.merge import MergeResult, order_fields
+from tripyard.operators.merge import MergeResult, order_fields, struct_sql
 from tripyard.operators.quality import key_profile, length_report, null_counts, orphan_ids
 from tripyard.plans.feeds import FOR_HIRE, HIGH_VOLUME, METERED, FeedSpec, accept_rule, candidate_rows, \
     map_feed, ranking
@@ -89,14 +89,14 @@ def quarantined_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
 
     rows = candidate_rows(spec, mapped)
     payload = ["fare_amount", "total_amount", "tip_amount", "trip_distance"] if has_money else []
-    fields = [*order_fields(rows, ranking(spec)), *[F.col(c).alias(c) for c in payload]]
-    variant = F.struct(*fields) if fields else F.lit(0)
+    fields = [*order_fields(ranking(spec)), *[(c, f"`{c}`", "double") for c in payload]]
+    variant = F.expr(struct_sql(fields)[0]) if fields else F.lit(0)
     groups = rows.groupBy(*TRIP_KEY, variant.alias("_v")).agg(_count().alias("_n"))
     best = groups.groupBy(*TRIP_KEY).agg(F.min("_v").alias("_best"))
     judged = groups.join(best, list(TRIP_KEY))
     is_best = F.col("_v").eqNullSafe(F.col("_best"))
     accept = accept_rule(spec)
-    rejected_best = is_best & ~F.coalesce(accept(F.col("_v")), F.lit(False)) if accept else F.lit(False)
+    rejected_best = is_best & ~F.expr(f"coalesce({accept.format(row='_v')}, false)") if accept else F.lit(False)
     counted = judged.select(
         *TRIP_KEY, F.col("_v"),
         F.inline(F.array(

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import trip_id, weekday_name
+from tripyard.functions.columns import trip_id_sql, weekday_name
 from tripyard.operators.merge import MergeResult, MergeSource, merge_audit, ordered_merge
 from tripyard.operators.quality import DuplicateKeyError, repeated_keys
 from tripyard.plans.feeds import FACT_FEEDS, MEASURES, FeedSpec, merge_source
@@ -101,7 +101,7 @@ def fact_merge(feeds: Sequence[tuple[FeedSpec, DataFrame]], target: DataFrame |
 
 def fact_rows(result: MergeResult) -> DataFrame:
     """Merged trips in the fact's column order, each with its repeatable trip id."""
-    return result.frame.select(trip_id(*TRIP_KEY).alias("trip_id"), *FACT_COLUMNS[1:])
+    return result.frame.selectExpr(f"{trip_id_sql()} AS trip_id", *FACT_COLUMNS[1:])
 
 
 def build_trips_fact(feeds: Sequence[tuple[FeedSpec, DataFrame]],
