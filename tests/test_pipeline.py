@@ -188,3 +188,27 @@ def test_long_borough_is_reported(spark):
     zones = _zones(spark, extra=[{"LocationID": 9, "Borough": "B" * 51, "Zone": "Z", "service_zone": "Core"}])
     problems = pipeline.violations({"location_dim": star.merge_location_dim(None, zones).rows()})
     assert any("borough" in p and "50" in p for p in problems)
+
+
+def test_ingest_into_existing_empty_staging_table_writes_nothing(spark, warehouse):
+    from tripyard.schemas import staging_schema
+    warehouse.create_if_absent("yellow", spark.createDataFrame([], staging_schema("yellow")))
+    feed = _yellow(spark, [("2023-01-02 10:00", 4, 56, 30.0)])
+    report = pipeline.ingest_trip_feed(spark, warehouse, feed, "yellow_trips").first()
+    assert (report.source_rows, report.staged_rows, report.matches) == (1, 0, False)
+
+
+def test_create_tables_makes_typed_empty_tables_once(spark, warehouse):
+    from tripyard.schemas import TABLE_DDL, table_schema
+    created = pipeline.create_tables(spark, warehouse)
+    assert sorted(created) == sorted(TABLE_DDL)
+    assert pipeline.create_tables(spark, warehouse) == []
+    fact = warehouse.read("trips_fact")
+    assert fact.count() == 0
+    assert [f.name for f in fact.schema.fields] == [f.name for f in table_schema("trips_fact").fields]
+
+
+def test_preview_rows_is_ordered_and_bounded(spark):
+    from tripyard.sources.tables import preview_rows
+    df = spark.range(100).selectExpr("id * 7 % 100 AS x")
+    assert [r.x for r in preview_rows(df, 5, ["x"]).collect()] == [0, 1, 2, 3, 4]

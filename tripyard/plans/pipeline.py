@@ -108,6 +108,21 @@ def staged_feeds(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {source: warehouse.read(table) for source, table in STAGING_TABLES.items() if source != "taxi_zone"}
 
 
+def create_tables(spark: SparkSession, warehouse: Warehouse, names: Sequence[str] | None = None) -> list[str]:
+    """Create the declared warehouse and mart tables, empty and typed, where they do not exist yet.
+
+    Staging tables are left to the ingest: like a write in ``ignore`` mode,
+    ingest skips a staging table that already exists, even an empty one, so
+    creating them up front would stage nothing. Returns the tables created.
+    """
+    from tripyard.schemas import TABLE_DDL, table_schema
+    created = []
+    for name in names or list(TABLE_DDL):
+        if warehouse.create_if_absent(name, spark.createDataFrame([], table_schema(name))):
+            created.append(name)
+    return created
+
+
 # ---- checks ---------------------------------------------------------------------
 
 def violations(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> list[str]:
@@ -346,7 +361,7 @@ class FactLoad:
         self.publish()
 
 
-__all__ = ["ingest_trip_feed", "ingest_zone_lookup", "ingest_all_sources", "staged_feeds", "violations",
+__all__ = ["create_tables", "ingest_trip_feed", "ingest_zone_lookup", "ingest_all_sources", "staged_feeds", "violations",
            "require_clean", "load_warehouse", "published_counts", "refresh_marts", "published_marts_long",
            "reload_feed", "fact_snapshot_diff", "FactLoad", "STAGING_TABLES", "ReconciliationError",
            "YELLOW_REISSUE"]

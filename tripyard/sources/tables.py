@@ -76,3 +76,12 @@ def write_zone_csv(df: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False)
      .mode("errorifexists")
      .csv(path))
+
+
+def preview_rows(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of an input for a person to read, in ``order`` when given.
+
+    With an order the rows are repeatable (``TakeOrderedAndProject`` keeps n
+    rows per task); without one they are whichever rows come first.
+    """
+    return (df.orderBy(*order) if order else df).limit(n)
