@@ -125,28 +125,56 @@ def create_tables(spark: SparkSession, warehouse: Warehouse, names: Sequence[str
 
 # ---- checks ---------------------------------------------------------------------
 
-def violations(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> list[str]:
-    """Every broken constraint of the given warehouse or mart tables, as readable messages.
+def violation_counts(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> DataFrame:
+    """Every constraint check of the given warehouse or mart tables as one DataFrame.
 
-    Checks unique keys, NULLs in required columns, strings over their length
-    limit, and fact location ids missing from ``locations``.
+    Rows: table_name, check_name (``unique``, ``not_null``, ``max_length``,
+    ``known_location``), column_name, bad_rows and a few example values.
+    All checks are unioned into one plan, so they run as a single job.
     """
-    problems: list[str] = []
+    parts = []
     for name, df in tables.items():
         for key in (PRIMARY_KEYS.get(name, ()),) + UNIQUE_KEYS.get(name, ()):
-            if key and repeated_keys(df, list(key)).limit(1).count():
-                problems.append(f"{name}: key ({', '.join(key)}) is not unique")
-        for row in null_counts(df, name, required_columns(name)).where("null_rows > 0").collect():
-            problems.append(f"{name}.{row.column_name}: {row.null_rows} NULL values in a required column")
+            if key:
+                parts.append(repeated_keys(df, list(key)).agg(
+                    F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"),
+                    F.lit(", ".join(key)).alias("column_name"), F.count(F.lit(1)).alias("bad_rows"),
+                    F.lit(None).cast("string").alias("examples")))
+        required = required_columns(name)
+        if required:
+            parts.append(null_counts(df, name, required).select(
+                "table_name", F.lit("not_null").alias("check_name"), "column_name",
+                F.col("null_rows").alias("bad_rows"), F.lit(None).cast("string").alias("examples")))
         if name in MAX_LENGTHS:
-            for row in length_report(df, name, MAX_LENGTHS[name]).where("over_rows > 0").collect():
-                problems.append(f"{name}.{row.column_name}: {row.over_rows} values over {row.max_length} characters")
+            parts.append(length_report(df, name, MAX_LENGTHS[name]).select(
+                "table_name", F.lit("max_length").alias("check_name"), "column_name",
+                F.col("over_rows").alias("bad_rows"), F.col("max_length").cast("string").alias("examples")))
         if locations is not None:
             for column, _parent, parent_key in FOREIGN_KEYS.get(name, ()):
-                missing = orphan_ids(df, column, locations, parent_key).orderBy("_id").limit(10).collect()
-                if missing:
-                    problems.append(f"{name}.{column}: unknown location ids {[r['_id'] for r in missing]}")
-    return problems
+                parts.append(orphan_ids(df, column, locations, parent_key).agg(
+                    F.lit(name).alias("table_name"), F.lit("known_location").alias("check_name"),
+                    F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("bad_rows"),
+                    F.array_join(F.slice(F.sort_array(F.collect_list(F.col("_id").cast("string"))), 1, 10), ", ")
+                    .alias("examples")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("bad_rows", F.col("bad_rows").cast("bigint"))
+
+
+def violations(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> list[str]:
+    """Every broken constraint of the given tables, as readable messages (one Spark job)."""
+    problems = []
+    for r in violation_counts(tables, locations).where(F.col("bad_rows") > 0).collect():
+        if r.check_name == "unique":
+            problems.append(f"{r.table_name}: key ({r.column_name}) is not unique")
+        elif r.check_name == "not_null":
+            problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} NULL values in a required column")
+        elif r.check_name == "max_length":
+            problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} values over {r.examples} characters")
+        else:
+            problems.append(f"{r.table_name}.{r.column_name}: unknown location ids [{r.examples}]")
+    return sorted(problems)
 
 
 def require_clean(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> None:
