@@ -32,11 +32,6 @@ def name_key(c: Column | str) -> Column:
     return F.lower(F.rtrim(c))
 
 
-def base_key(c: Column | str) -> Column:
-    """Comparison key for dispatching bases when ranking duplicates: case and trailing blanks ignored."""
-    return name_key(c)
-
-
 def normalised_base(c: Column | str) -> Column:
     """A base licence number as reported: surrounding blanks removed, upper case."""
     c = F.col(c) if isinstance(c, str) else c
@@ -91,18 +86,6 @@ def trip_id_sql(pickup: str = "pickup_datetime", pickup_loc: str = "pickup_locat
             f"CAST({wall_clock_micros_sql(dropoff)} AS STRING), CAST({dropoff_loc} AS STRING)))")
 
 
-def trip_id(pickup: str = "pickup_datetime", pickup_loc: str = "pickup_location_id",
-            dropoff: str = "dropoff_datetime", dropoff_loc: str = "dropoff_location_id") -> Column:
-    """The repeatable trip id (see ``trip_id_sql``) of columns named by the arguments."""
-    return F.expr(trip_id_sql(pickup, pickup_loc, dropoff, dropoff_loc))
-
-
-def fare_from_parts(base_fare: Column, tolls: Column, bcf: Column, sales_tax: Column,
-                    congestion: Column, airport_fee: Column) -> Column:
-    """High-volume fare: the sum of its six parts, NULL as soon as one part is NULL."""
-    return base_fare + tolls + bcf + sales_tax + congestion + airport_fee
-
-
 def all_not_null(*cols: Column | str) -> Column:
     """True when every given column is non-null."""
     out = None

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.quality import QualityError, length_report, null_counts, orphan_ids, repeated_keys
@@ -52,10 +52,16 @@ def ingest_trip_feed(spark: SparkSession, warehouse: Warehouse, feed: DataFrame,
     The feed keeps its own schema and every row, repeats and NULLs included.
     Like a write in ``ignore`` mode, an existing staging table (even an
     empty one) is left alone, so ``staged_rows`` then reports what it holds.
+    When the feed is written, its rows are counted by an observation during
+    that same write, so the feed is read once.
     """
     staging_table = staging_table or STAGING_TABLES.get(source, source)
-    source_rows = feed.count()
-    warehouse.create_if_absent(staging_table, feed)
+    if warehouse.exists(staging_table):
+        source_rows = feed.count()
+    else:
+        seen = Observation(f"ingest-{staging_table}")
+        warehouse.create_if_absent(staging_table, feed.observe(seen, F.count(F.lit(1)).alias("rows")))
+        source_rows = seen.get["rows"]
     staged_rows = warehouse.read(staging_table).count()
     return spark.createDataFrame([(source, source_rows, staged_rows, list(feed.columns),
                                    source_rows == staged_rows)], REPORT_SCHEMA)

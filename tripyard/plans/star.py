@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import trip_id_sql, weekday_name
-from tripyard.operators.merge import MergeResult, MergeSource, merge_audit, ordered_merge
+from tripyard.operators.merge import MergeResult, MergeSource, merge_audit, ordered_merge, upsert_dimension
 from tripyard.operators.quality import DuplicateKeyError, repeated_keys
 from tripyard.plans.feeds import FACT_FEEDS, MEASURES, FeedSpec, merge_source
 from tripyard.schemas import TRIP_KEY
@@ -71,12 +71,8 @@ def merge_location_dim(target: DataFrame | None, zones: DataFrame,
         if dupes.limit(1).count():
             ids = [r["location_id"] for r in dupes.orderBy("location_id").limit(20).collect()]
             raise DuplicateKeyError(f"zone lookup repeats location ids {ids}; merge refused")
-    srcs = []
-    if target is not None:
-        srcs.append(MergeSource("target", target.select("location_id", *LOCATION_COLUMNS),
-                                writes=tuple(LOCATION_COLUMNS)))
-    srcs.append(MergeSource("source", source, writes=tuple(LOCATION_COLUMNS)))
-    return ordered_merge(srcs, ["location_id"], LOCATION_COLUMNS)
+    old = target.select("location_id", *LOCATION_COLUMNS) if target is not None else None
+    return upsert_dimension(old, source, "location_id", LOCATION_COLUMNS)
 
 
 def fact_merge(feeds: Sequence[tuple[FeedSpec, DataFrame]], target: DataFrame | None = None,
