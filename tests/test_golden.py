@@ -146,3 +146,44 @@ def test_merge_audit_law(golden):
     assert sum(r.inserted_rows for r in audit.values()) == golden["fact"].count()
     assert audit["yellow_trips"] == Row(feed="yellow_trips", merge_order=2, clean_rows=3, inserted_rows=2,
                                         updated_rows=1)
+
+
+def test_daily_totals_sum_to_trips_inside_calendar(golden):
+    totals = marts.daily_trip_totals(golden["fact"], golden["dates"]).groupBy().sum("total_trips").first()[0]
+    inside = golden["fact"].where("to_date(pickup_datetime) BETWEEN DATE'2023-01-01' AND DATE'2023-02-01'").count()
+    assert totals == inside
+
+
+def test_reload_with_empty_feeds_changes_nothing(golden, spark):
+    empty = [(spec, raw.limit(0)) for spec, raw in golden["feeds"]]
+    again = star.build_trips_fact(empty, target=golden["fact"].drop("trip_id"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, golden["fact"].collect()))
+
+
+def test_equal_fares_keep_first_five_names(spark):
+    zones = raw_frame(spark, "taxi_zone", [
+        {"LocationID": i, "Borough": "North", "Zone": name, "service_zone": "Core"}
+        for i, name in enumerate(["Fig", "Apple", "Elm", "Cedar", "Birch", "Dune"], start=1)])
+    rows = []
+    for i in range(1, 7):
+        t = ts("2023-01-02 10:00") + dt.timedelta(minutes=i)
+        rows.append({"lpep_pickup_datetime": t, "lpep_dropoff_datetime": t + TEN, "PULocationID": i,
+                     "DOLocationID": 1, "fare_amount": 10.0, "total_amount": 10.0, "tip_amount": 0.0})
+    fact = star.build_trips_fact([(GREEN, raw_frame(spark, "green", rows))])
+    top = marts.top_zone_fare(fact, star.merge_location_dim(None, zones).rows()).collect()
+    assert sorted(r.zone for r in top) == ["Apple", "Birch", "Cedar", "Dune", "Elm"]
+
+
+def test_names_differing_by_case_pool(spark):
+    zones = raw_frame(spark, "taxi_zone", [
+        {"LocationID": 56, "Borough": "South", "Zone": "Market", "service_zone": "Outer"},
+        {"LocationID": 57, "Borough": "South", "Zone": "market ", "service_zone": "Outer"},
+        {"LocationID": 58, "Borough": "South", "Zone": "Márket", "service_zone": "Outer"}])
+    rows = []
+    for i, loc in enumerate([56, 57, 58]):
+        t = ts("2023-01-02 10:00") + dt.timedelta(minutes=i)
+        rows.append({"lpep_pickup_datetime": t, "lpep_dropoff_datetime": t + TEN, "PULocationID": loc,
+                     "DOLocationID": 56, "fare_amount": 10.0, "total_amount": 10.0, "tip_amount": 0.0})
+    fact = star.build_trips_fact([(GREEN, raw_frame(spark, "green", rows))])
+    top = {r.zone: r.total_fare for r in marts.top_zone_fare(fact, star.merge_location_dim(None, zones).rows()).collect()}
+    assert top == {"Market": 20.0, "Márket": 10.0}
