@@ -207,3 +207,25 @@ SELECT min(Zone) AS zone, list_sort(list(DISTINCT CAST(LocationID AS INTEGER)))
 FROM taxi_zone WHERE Zone IS NOT NULL GROUP BY lower(rtrim(Zone, ' '))
 HAVING count(DISTINCT LocationID) > 1
 """
+
+
+def _profile_columns(table: str, staging: str) -> list[str]:
+    from tripyard.schemas import STAGING_DDL
+    parts = []
+    for ordinal, item in enumerate(STAGING_DDL[staging].split(","), start=1):
+        name, dtype = item.strip().split(" ")[:2]
+        if dtype == "double":
+            value = f"CASE WHEN isfinite({name}) OR isinf({name}) THEN {name} END"
+        else:
+            value = name
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, CAST({ordinal} AS INTEGER) AS ordinal, "
+                     f"'{dtype}' AS data_type, count(*) AS row_count, count(*) - count({value}) AS null_count, "
+                     f"count(DISTINCT {value}) AS distinct_count FROM {table}")
+    return parts
+
+
+# Per raw input and column: declared type, rows, NULLs (NaN counts as NULL) and exact distinct values.
+PROFILE_RAW_FEEDS_SQL = " UNION ALL ".join(
+    part for table, staging in (("green_trips", "green"), ("yellow_trips", "yellow"), ("fhv_trips", "fhv"),
+                                ("fhvhv_trips", "fhvhv"), ("taxi_zone", "taxi_zone"))
+    for part in _profile_columns(table, staging))
