@@ -212,3 +212,12 @@ def test_preview_rows_is_ordered_and_bounded(spark):
     from tripyard.sources.tables import preview_rows
     df = spark.range(100).selectExpr("id * 7 % 100 AS x")
     assert [r.x for r in preview_rows(df, 5, ["x"]).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_quarantine_is_published_beside_the_fact(spark, warehouse):
+    feeds = {**_empty_feeds(spark), "yellow_trips": _yellow(spark, [
+        ("2023-01-02 10:00", 4, 56, 30.0), ("2023-01-02 10:00", 4, 56, 20.0), ("2023-01-03 10:00", None, 56, 5.0)])}
+    pipeline.load_warehouse(spark, warehouse, feeds, _zones(spark), with_quarantine=True)
+    reasons = sorted(r.reason for r in warehouse.read("trips_quarantine").collect())
+    assert reasons == ["duplicate", "null_key"]
+    assert warehouse.read("trips_fact").count() + len(reasons) == 3

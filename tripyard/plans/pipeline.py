@@ -199,13 +199,15 @@ class LoadResult:
 
 def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str, DataFrame],
                    zones: DataFrame, start: dt.date = star.CALENDAR_START, end: dt.date = star.CALENDAR_END,
-                   feeds: Sequence[FeedSpec] = FACT_FEEDS) -> LoadResult:
+                   feeds: Sequence[FeedSpec] = FACT_FEEDS, with_quarantine: bool = False) -> LoadResult:
     """Load the calendar, merge the zones into location_dim and the feeds into trips_fact,
     check all three and publish them together.
 
     Merges start from the published versions when there are any (merges never
-    delete), else from empty tables. The location_dim merge is reconciled:
-    the dimension must hold at least the rows the merge inserted or updated.
+    delete), else from empty tables. The calendar is reconciled against the
+    number of days it should hold. With ``with_quarantine`` every raw row the
+    fact load dropped is published beside the fact as ``trips_quarantine``,
+    with its feed and reason.
     """
     tables = warehouse.tables()
     dates = star.build_date_dim(spark, start, end)
@@ -222,6 +224,10 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str,
     }
     written = {name: warehouse.read_entry(entry) for name, entry in versions.items()}
     require_clean(written, locations=written["location_dim"])
+    if with_quarantine:
+        from tripyard.plans.quality_reports import quarantine_rejected_rows
+        versions["trips_quarantine"] = warehouse.write_version(
+            "trips_quarantine", quarantine_rejected_rows([(spec, raw[spec.table]) for spec in feeds]))
 
     expected_days = (end - start).days + 1
     if written["date_dim"].count() != expected_days:
