@@ -158,15 +158,16 @@ def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7) -> DataFr
                     F.when(F.col("day") < F.col("_after"), F.col("n").cast("bigint")).alias("actual_trips")))
 
 
-def fare_anomaly_flags(fact: DataFrame, fence: float = 3.0, accuracy: int = 1000) -> DataFrame:
+def fare_anomaly_flags(fact: DataFrame, fence: float = 3.0, accuracy: int = 1000, min_group: int = 20) -> DataFrame:
     """Trips whose fare is unusual for their distance band and hour of day.
 
     Trips with a distance and a fare are grouped by distance band (whole miles,
     the last band open-ended from 30) and pickup hour; each group's quartiles
     come from ``percentile_approx`` (a bounded sketch per group). A trip is
     flagged when its fare lies more than ``fence`` interquartile ranges
-    outside its group's quartiles. Returns the flagged trips with the
-    group's median fare and the bounds.
+    outside its group's quartiles; groups with fewer than ``min_group`` trips
+    have no stable quartiles and flag nothing. Returns the flagged trips with
+    the group's median fare and the bounds.
     """
     band = F.least(F.floor("trip_distance"), F.lit(30)).cast("int")
     trips = (fact.where(F.col("trip_distance").isNotNull() & (F.col("trip_distance") > 0)
@@ -182,6 +183,6 @@ def fare_anomaly_flags(fact: DataFrame, fence: float = 3.0, accuracy: int = 1000
     judged = trips.join(broadcast_if_small(stats), ["distance_band", "pickup_hour"])
     flag = (F.when(F.col("fare_amount") > F.col("high_fence"), "high")
             .when(F.col("fare_amount") < F.col("low_fence"), "low"))
-    return (judged.withColumn("flag", flag).where(F.col("flag").isNotNull() & (F.col("group_trips") >= 20))
+    return (judged.withColumn("flag", flag).where(F.col("flag").isNotNull() & (F.col("group_trips") >= min_group))
             .select(*TRIP_KEY, "trip_distance", "fare_amount", "distance_band", "pickup_hour", "median_fare",
                     "low_fence", "high_fence", "flag"))
