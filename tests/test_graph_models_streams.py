@@ -145,3 +145,37 @@ def test_stream_restart_does_not_repeat_work(spark, sf001, tmp_path):
     assert again.agg(F.sum("trips")).first()[0] == (
         spark.read.parquet(f"{sf001}/fhvhv_trips.parquet")
         .where("pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL").count())
+
+
+def test_forecast_matches_brute_force(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from tripyard.plans import models
+    # Made-up trips: location 1 busy every day, location 2 only on a few days, one stray old pickup.
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(10)]
+    rows = [(dt.datetime.combine(d, dt.time(8)), 1) for d in days for _ in range(1 + d.day % 3)]
+    rows += [(dt.datetime(2023, 1, 3, 9), 2), (dt.datetime(2023, 1, 7, 9), 2), (dt.datetime(2019, 5, 1, 9), 2)]
+    fact = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, pickup_location_id int")
+    end = dt.date(2023, 1, 10)
+    got = {(r.pickup_location_id, r.forecast_date): (r.forecast_trips, r.actual_trips)
+           for r in models.daily_zone_demand_forecast(fact, history_days=3, end=end).collect()}
+    frame = pd.DataFrame(rows, columns=["ts", "loc"])
+    frame = frame[(frame.ts.dt.date >= dt.date(2023, 1, 1)) & (frame.ts.dt.date <= end)]
+    expected = {}
+    for loc in sorted(frame["loc"].unique()):
+        counts = frame[frame["loc"] == loc].groupby(frame.ts.dt.date).size()
+        series = [(d, float(counts.get(d, 0))) for d in days + [end + dt.timedelta(days=1)]]
+        for i in range(1, len(series)):
+            d = series[i][0]
+            recent = [v for _, v in series[max(0, i - 3):i]]
+            before = [v for _, v in series[:i]]
+            same = [v for e, v in series[:i] if e.weekday() == d.weekday()]
+            mean_all = sum(before) / len(before)
+            ratio = (sum(same) / len(same) / mean_all) if same and mean_all > 0 else 1.0
+            actual = int(series[i][1]) if d <= end else None
+            expected[(loc, d)] = (sum(recent) / len(recent) * ratio, actual)
+    assert set(got) == set(expected)
+    for key, (forecast, actual) in expected.items():
+        assert abs(got[key][0] - forecast) < 1e-9 and got[key][1] == actual

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.columns import minutes_between
 from tripyard.operators.joins import broadcast_if_small
+from tripyard.plans.star import CALENDAR_END, CALENDAR_START
 from tripyard.schemas import TRIP_KEY
 
 # Trips picked up from this day on form the held-out week; earlier trips train the models.
@@ -124,21 +125,26 @@ def zone_demand_clusters(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFram
                                           F.col("peak_hour").cast("int"))
 
 
-def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7) -> DataFrame:
+def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7, start: dt.date = CALENDAR_START,
+                               end: dt.date = CALENDAR_END) -> DataFrame:
     """Forecast each pickup location's trips for the next day from the days before.
 
-    Per location, every day from its first to its last pickup date is filled
-    in (days without trips count 0). The forecast for day d+1 is the mean of
-    the ``history_days`` days up to d, adjusted by the location's ratio for
-    that weekday (its mean on that weekday over its mean on all days, both
-    from days up to d). Returns pickup_location_id, forecast_date,
-    forecast_trips and actual_trips (NULL for the day after the last one).
+    The period is the calendar from ``start`` to ``end`` (trips outside it are
+    left out, so a stray old pickup cannot stretch a location's history over
+    years). Per location every calendar day is filled in, days without trips
+    counting 0, plus the day after the calendar. The forecast for day d+1 is
+    the mean of the ``history_days`` days up to d, adjusted by the location's
+    ratio for that weekday (its mean on that weekday over its mean on all
+    days, both from days up to d). Returns pickup_location_id, forecast_date,
+    forecast_trips and actual_trips (NULL for the day after the calendar).
     """
-    daily = (fact.groupBy("pickup_location_id", F.to_date("pickup_datetime").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    spans = daily.groupBy("pickup_location_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    grid = spans.select("pickup_location_id",
-                        F.explode(F.sequence("first", F.date_add("last", 1))).alias("day"))
+    day = F.to_date("pickup_datetime")
+    daily = (fact.where((day >= F.lit(start)) & (day <= F.lit(end)))
+             .groupBy("pickup_location_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    last = end + dt.timedelta(days=1)
+    grid = (daily.select("pickup_location_id").distinct()
+            .select("pickup_location_id",
+                    F.explode(F.sequence(F.lit(start), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day")))
     filled = (grid.join(daily, ["pickup_location_id", "day"], "left")
               .withColumn("n", F.coalesce("n", F.lit(0)).cast("double"))
               .withColumn("_wd", F.dayofweek("day")))
@@ -151,11 +157,10 @@ def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7) -> DataFr
               .withColumn("_all", F.avg("n").over(so_far))
               .withColumn("_wd_mean", F.avg("n").over(same_wd))
               .withColumn("_ratio", F.when(F.col("_all") > 0, F.col("_wd_mean") / F.col("_all")).otherwise(1.0)))
-    last_day = spans.select("pickup_location_id", F.date_add("last", 1).alias("_after"))
-    return (scored.join(last_day, "pickup_location_id").where(F.col("_recent").isNotNull())
+    return (scored.where(F.col("_recent").isNotNull())
             .select(F.col("pickup_location_id").cast("int"), F.col("day").alias("forecast_date"),
                     (F.col("_recent") * F.coalesce("_ratio", F.lit(1.0))).alias("forecast_trips"),
-                    F.when(F.col("day") < F.col("_after"), F.col("n").cast("bigint")).alias("actual_trips")))
+                    F.when(F.col("day") <= F.lit(end), F.col("n").cast("bigint")).alias("actual_trips")))
 
 
 def fare_anomaly_flags(fact: DataFrame, fence: float = 3.0, accuracy: int = 1000, min_group: int = 20) -> DataFrame:
