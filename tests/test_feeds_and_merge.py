@@ -135,3 +135,26 @@ def test_merge_ignores_row_order_and_partitioning(spark, data_root):
     a = star.build_trips_fact(feeds)
     b = star.build_trips_fact(shuffled)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_hot_trip_key_with_a_third_of_the_rows(spark):
+    t = ts("2023-01-02 10:00")
+    hot = spark.range(30_000).selectExpr(
+        "CAST(NULL AS BIGINT) AS VendorID", f"TIMESTAMP_NTZ'{t}' AS lpep_pickup_datetime",
+        f"TIMESTAMP_NTZ'{t + TEN}' AS lpep_dropoff_datetime", "4L AS PULocationID", "5L AS DOLocationID",
+        "1.0D AS passenger_count", "1.0D AS trip_distance",
+        "CASE WHEN id = 12345 THEN 99.0D ELSE CAST(id % 50 AS DOUBLE) END AS fare_amount",
+        "0.0D AS tip_amount", "CASE WHEN id = 12345 THEN 100.0D ELSE CAST(id % 50 + 1 AS DOUBLE) END AS total_amount")
+    cold = spark.range(60_000).selectExpr(
+        "CAST(NULL AS BIGINT) AS VendorID", f"TIMESTAMP_NTZ'{t}' + make_interval(0, 0, 0, 0, 0, 0, id) AS lpep_pickup_datetime",
+        f"TIMESTAMP_NTZ'{t + TEN}' + make_interval(0, 0, 0, 0, 0, 0, id) AS lpep_dropoff_datetime",
+        "6L AS PULocationID", "7L AS DOLocationID", "1.0D AS passenger_count", "1.0D AS trip_distance",
+        "10.0D AS fare_amount", "0.0D AS tip_amount", "11.0D AS total_amount")
+    green = raw_frame(spark, "green", []).unionByName(hot.unionByName(cold), allowMissingColumns=True).repartition(8)
+    fact = star.build_trips_fact([(GREEN, green)])
+    assert fact.count() == 60_001
+    best = fact.where("pickup_location_id = 4").first()
+    assert (best.fare_amount, best.total_amount) == (99.0, 100.0)
+    quarantined = quality_reports.quarantined_rows(GREEN, green)
+    assert quarantined.count() == 30_000 - 1
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} == {"duplicate"}
