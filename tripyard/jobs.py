@@ -472,9 +472,3 @@ def daily_zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFram
 def fare_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips whose fare is unusual for their distance and hour."""
     return models.fare_anomaly_flags(_fact(spark, source_dir))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "annotations", "DataFrame", "SparkSession", "Sources", "analytics", "feed_reports", "quality_reports",
-    "mart_plans", "star", "pipeline", "network", "models", "F", "MARTS", "Warehouse", "shared_folder", "FACT_FEEDS", "FHV", "FHVHV", "GREEN", "YELLOW", "YELLOW_REISSUE", "TRIP_FEEDS",
-    "ZONE_TABLES")]

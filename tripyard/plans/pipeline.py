@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.quality import QualityError, length_report, null_counts, orphan_ids, repeated_keys
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
-from tripyard.plans.feeds import FACT_FEEDS, YELLOW_REISSUE, FeedSpec, candidate_rows, map_feed
+from tripyard.plans.feeds import FACT_FEEDS, FeedSpec, candidate_rows, map_feed
 from tripyard.schemas import (FOREIGN_KEYS, MARTS, MAX_LENGTHS, PRIMARY_KEYS, TRIP_KEY, UNIQUE_KEYS,
                               required_columns, staging_schema)
 from tripyard.sources.tables import read_zone_csv
@@ -399,9 +399,3 @@ class FactLoad:
         if until == "write":
             return
         self.publish()
-
-
-__all__ = ["create_tables", "ingest_trip_feed", "ingest_zone_lookup", "ingest_all_sources", "staged_feeds", "violations",
-           "require_clean", "load_warehouse", "published_counts", "refresh_marts", "published_marts_long",
-           "reload_feed", "fact_snapshot_diff", "FactLoad", "STAGING_TABLES", "ReconciliationError",
-           "YELLOW_REISSUE"]

@@ -18,8 +18,7 @@ from tripyard.functions.columns import all_not_null, name_key, truncate_to_int
 from tripyard.operators.joins import broadcast_if_small, repeat_rows
 from tripyard.operators.merge import MergeResult, order_fields, struct_sql
 from tripyard.operators.quality import key_profile, length_report, null_counts, orphan_ids
-from tripyard.plans.feeds import FOR_HIRE, HIGH_VOLUME, METERED, FeedSpec, accept_rule, candidate_rows, \
-    map_feed, ranking
+from tripyard.plans.feeds import FOR_HIRE, METERED, FeedSpec, accept_rule, candidate_rows, map_feed, ranking
 from tripyard.schemas import MAX_LENGTHS, TRIP_KEY, required_columns, staging_schema
 
 
@@ -278,10 +277,3 @@ def length_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Longest value and rows over the limit for every length-limited string column."""
     return _union([length_report(df, name, MAX_LENGTHS[name]) for name, df in tables.items()
                    if name in MAX_LENGTHS])
-
-
-__all__ = ["feed_clean_counts", "quarantine_rejected_rows", "quarantined_rows", "duplicate_trip_report",
-           "cross_feed_key_overlap", "key_uniqueness_report", "orphan_location_ids", "out_of_calendar_trips",
-           "implausible_trip_times", "zone_name_collisions", "profile_raw_feeds", "profile_table",
-           "schema_conformance", "null_violations", "length_violations", "feed_trip_key", "QUARANTINE_COLUMNS",
-           "HIGH_VOLUME"]
