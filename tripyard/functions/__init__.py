@@ -1,0 +1 @@
+"""Column expressions shared by loaders, marts and reports."""

@@ -1,0 +1 @@
+"""The warehouse built from the operators: feeds, star schema, marts, reports, models and the pipeline."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over trip files landing in a folder."""
