@@ -16,6 +16,18 @@ from pyspark.storagelevel import StorageLevel
 from tripyard.session import ensure_checkpoint_dir
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the reliable checkpoint folder and continue from the stored copy.
+
+    The frame is cached first, so computing it for the checkpoint write and
+    for the count that makes the checkpoint eager happens once.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = df.checkpoint()
+    df.unpersist()
+    return stored
+
+
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                       max_iterations: int = 2000, block: int = 10) -> DataFrame:
     """PageRank of a directed, weighted graph given as ``(src, dst, weight)`` rows.
@@ -53,10 +65,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     # Each step reads the previous ranks twice (dangling mass and contributions), so every
     # step is checkpointed: the plan of the next step starts from a stored table instead
     # of doubling with every iteration.
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     for done in range(1, max_iterations + 1):
         previous = ranks
-        ranks = step(previous).checkpoint()
+        ranks = _cut(step(previous))
         if done % block == 0 or done == max_iterations:
             change = (ranks.join(previous.withColumnRenamed("rank", "_prev"), "node")
                       .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
@@ -78,7 +90,7 @@ def hops_from(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame:
     ensure_checkpoint_dir(spark)
     adjacency = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
                  .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    visited = spark.range(1).select(F.lit(source).alias("node"), F.lit(0).alias("hops")).checkpoint()
+    visited = _cut(spark.range(1).select(F.lit(source).alias("node"), F.lit(0).alias("hops")))
     frontier = visited
     hops = 0
     while hops < max_hops:
@@ -86,9 +98,10 @@ def hops_from(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame:
         reached = (frontier.join(adjacency, frontier.node == adjacency.src)
                    .select(F.col("dst").alias("node")).distinct()
                    .join(visited.select("node"), "node", "left_anti")
-                   .select("node", F.lit(hops).alias("hops")).checkpoint())
+                   .select("node", F.lit(hops).alias("hops")))
+        reached = _cut(reached)
         if reached.isEmpty():
             break
-        visited = visited.unionByName(reached).checkpoint()
+        visited = _cut(visited.unionByName(reached))
         frontier = reached
     return visited
