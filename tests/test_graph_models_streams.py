@@ -179,3 +179,22 @@ def test_forecast_matches_brute_force(spark):
     assert set(got) == set(expected)
     for key, (forecast, actual) in expected.items():
         assert abs(got[key][0] - forecast) < 1e-9 and got[key][1] == actual
+
+
+def test_stream_upsert_over_several_batches_equals_batch_load(spark, sf001, tmp_path):
+    from tripyard.sources.warehouse import Warehouse
+    from tripyard.streaming import trips
+    raw = spark.read.parquet(f"{sf001}/yellow_trips.parquet")
+    landing = tmp_path / "landing"
+    for part in range(3):
+        (raw.where(F.abs(F.xxhash64("tpep_pickup_datetime", "total_amount")) % 3 == part).coalesce(1)
+         .write.parquet(str(tmp_path / f"part{part}")))
+        for f in (tmp_path / f"part{part}").glob("*.parquet"):
+            landing.mkdir(exist_ok=True)
+            f.rename(landing / f"yellow_trips-{part}.parquet")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    query = trips.upsert_trip_stream(spark, str(landing), wh, str(tmp_path / "ck"), file_glob="yellow_trips-*.parquet")
+    assert query.lastProgress is not None
+    streamed = wh.read("trips_fact")
+    batch = jobs.load_yellow_trips(spark, sf001)
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
