@@ -205,7 +205,8 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str,
 
     Merges start from the published versions when there are any (merges never
     delete), else from empty tables. The calendar is reconciled against the
-    number of days it should hold. With ``with_quarantine`` every raw row the
+    number of days it should hold, and the location dimension against its
+    earlier rows plus the ids its merge inserted. With ``with_quarantine`` every raw row the
     fact load dropped is published beside the fact as ``trips_quarantine``,
     with its feed and reason.
     """
@@ -232,6 +233,11 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str,
     expected_days = (end - start).days + 1
     if written["date_dim"].count() != expected_days:
         raise ReconciliationError(f"date_dim holds {written['date_dim'].count()} rows, expected {expected_days}")
+    source_audit = star.merge_audit(loc_merge, skip=("target",)).where(F.col("feed") == "source").first()
+    expected_locations = (old_locations.count() if old_locations is not None else 0) + source_audit.inserted_rows
+    if written["location_dim"].count() != expected_locations:
+        raise ReconciliationError(f"location_dim holds {written['location_dim'].count()} rows, expected "
+                                  f"{expected_locations} (earlier rows plus {source_audit.inserted_rows} inserted)")
     warehouse.publish(versions)
     return LoadResult(versions=versions, audit=star.fact_merge_audit(fact_merge))
 
