@@ -253,6 +253,12 @@ def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_reports.duplicate_trip_report(star.fact_feeds(_sources(spark, source_dir)))
 
 
+def fact_feed_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed, the fact trips whose values it wrote last."""
+    feeds = star.fact_feeds(_sources(spark, source_dir))
+    return quality_reports.fact_feed_attribution(FACT_FEEDS, star.fact_merge(feeds))
+
+
 def cross_feed_key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip keys shared by each pair of cleaned feeds."""
     feeds = star.fact_feeds(_sources(spark, source_dir))

@@ -139,6 +139,25 @@ def duplicate_trip_report(feeds: Sequence[tuple[FeedSpec, DataFrame]]) -> DataFr
     return _union(parts)
 
 
+def fact_feed_attribution(feeds: Sequence[FeedSpec], merged: MergeResult) -> DataFrame:
+    """Per feed: fact trips whose values it wrote last, i.e. the latest feed in merge order holding the key.
+
+    The fact keeps no feed column; this is its lineage, computed from the
+    merge's per-feed flags in one aggregation.
+    """
+    counts = []
+    for i, spec in enumerate(feeds):
+        later = F.lit(False)
+        for other in feeds[i + 1:]:
+            later = later | F.col(merged.flags[other.table])
+        counts.append(F.count_if(F.col(merged.flags[spec.table]) & ~later).alias(f"w{i}"))
+    totals = merged.frame.agg(*counts)
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(spec.table).alias("feed"), F.lit(i + 1).cast("int").alias("merge_order"),
+                 F.col(f"w{i}").cast("bigint").alias("fact_trips"))
+        for i, spec in enumerate(feeds)])))
+
+
 def cross_feed_key_overlap(feeds: Sequence[FeedSpec], merged: MergeResult) -> DataFrame:
     """Trip keys held by both feeds of each pair, over the cleaned feeds of the fact merge."""
     pairs = [(a, b) for i, a in enumerate(feeds) for b in feeds[i + 1:]]

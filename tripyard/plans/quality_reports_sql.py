@@ -229,3 +229,12 @@ PROFILE_RAW_FEEDS_SQL = " UNION ALL ".join(
     part for table, staging in (("green_trips", "green"), ("yellow_trips", "yellow"), ("fhv_trips", "fhv"),
                                 ("fhvhv_trips", "fhvhv"), ("taxi_zone", "taxi_zone"))
     for part in _profile_columns(table, staging))
+
+# Per feed: fact trips whose values it wrote last (the latest feed holding the key).
+FACT_FEED_ATTRIBUTION_SQL = (
+    "WITH u AS (" + CLEANED_FEEDS_SQL + "), last AS (SELECT max(prio) AS prio FROM u "
+    "GROUP BY pickup_datetime, pickup_location_id, dropoff_datetime, dropoff_location_id) "
+    "SELECT f.feed, CAST(f.prio AS INTEGER) AS merge_order, count(l.prio) AS fact_trips "
+    "FROM (VALUES ('green_trips', 1), ('yellow_trips', 2), ('fhv_trips', 3), ('fhvhv_trips', 4)) f(feed, prio) "
+    "LEFT JOIN last l ON l.prio = f.prio GROUP BY f.feed, f.prio"
+)
