@@ -221,3 +221,12 @@ def test_quarantine_is_published_beside_the_fact(spark, warehouse):
     reasons = sorted(r.reason for r in warehouse.read("trips_quarantine").collect())
     assert reasons == ["duplicate", "null_key"]
     assert warehouse.read("trips_fact").count() + len(reasons) == 3
+
+
+def test_repeated_zone_id_fails_the_query_when_checked_in_the_plan(spark):
+    zones = _zones(spark, extra=[{"LocationID": 4, "Borough": "North", "Zone": "Harbor 2", "service_zone": "Core"}])
+    dim = star.merge_location_dim(None, zones, check="lazy").rows()
+    with pytest.raises(Exception, match="repeats location id"):
+        dim.collect()
+    clean = star.merge_location_dim(None, _zones(spark), check="lazy").rows()
+    assert clean.count() == 5

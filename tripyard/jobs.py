@@ -33,7 +33,8 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.merge_location_dim(None, _sources(spark, source_dir)["taxi_zone"]).rows()
+    # A repeated zone id fails the query that reads the dimension, without a separate check job.
+    return star.merge_location_dim(None, _sources(spark, source_dir)["taxi_zone"], check="lazy").rows()
 
 
 # ---- loads -------------------------------------------------------------------

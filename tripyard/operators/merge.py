@@ -75,6 +75,8 @@ class MergeSource:
     ``{row}`` for the row struct; a key whose row fails it is left out of this
     source entirely. ``writes`` lists the payload columns the source writes;
     the others keep the value of an earlier source, or stay NULL on insert.
+    With ``unique`` (an error message) the source must hold each key once;
+    a repeated key fails the query while it runs, naming the key.
     """
 
     name: str
@@ -85,6 +87,7 @@ class MergeSource:
     payload: tuple[str, ...] | None = None
     select: tuple[str, ...] | None = None
     where: str | None = None
+    unique: str | None = None
 
 
 @dataclass
@@ -158,9 +161,14 @@ def ordered_merge(sources: Sequence[MergeSource], keys: Sequence[str],
     flag_items = [f"{ok[i]} AS {flags[s.name]}" for i, s in enumerate(sources)]
     pick_items = [_pick_col(i) for i in range(len(sources))] if keep_picks else []
     mins = ", ".join(f"min({_pick_col(i)}) AS {_pick_col(i)}" for i in range(len(sources)))
+    counts = "".join(f", count({_pick_col(i)}) AS _n{i}" for i, s in enumerate(sources) if s.unique)
+    guards = "".join(
+        f" AND (CASE WHEN _n{i} > 1 THEN raise_error(concat('{s.unique.replace(chr(39), '')}: ', "
+        f"concat_ws(', ', {', '.join(f'CAST(`{k}` AS STRING)' for k in keys)}))) ELSE true END)"
+        for i, s in enumerate(sources) if s.unique)
     statement = (f"SELECT {key_list}, {', '.join(outputs + flag_items + pick_items)} FROM ("
-                 f"SELECT {key_list}, {mins} FROM ({' UNION ALL '.join(branches)}) u GROUP BY {key_list}"
-                 f") r WHERE {' OR '.join(ok)}")
+                 f"SELECT {key_list}, {mins}{counts} FROM ({' UNION ALL '.join(branches)}) u GROUP BY {key_list}"
+                 f") r WHERE ({' OR '.join(ok)}){guards}")
     spark = sources[0].rows.sparkSession
     frame = spark.sql(statement, **params)
     return MergeResult(frame=frame, keys=keys, columns=tuple(columns), sources=tuple(s.name for s in sources),
@@ -192,14 +200,15 @@ def merge_audit(result: MergeResult, first_order: int = 1, skip: Sequence[str] =
 
 
 def upsert_dimension(target: DataFrame | None, source: DataFrame, key: str,
-                     columns: dict[str, str]) -> MergeResult:
+                     columns: dict[str, str], repeated_key_error: str | None = None) -> MergeResult:
     """Type-1 dimension merge: source rows overwrite matching keys (NULLs included),
     new keys are inserted, and target keys missing from the source keep their row.
 
-    The caller must have checked that ``source`` holds each key once.
+    The source must hold each key once: either the caller checked it, or
+    ``repeated_key_error`` makes a repeated key fail the merge as it runs.
     """
     srcs = []
     if target is not None:
         srcs.append(MergeSource("target", target, writes=tuple(columns)))
-    srcs.append(MergeSource("source", source, writes=tuple(columns)))
+    srcs.append(MergeSource("source", source, writes=tuple(columns), unique=repeated_key_error))
     return ordered_merge(srcs, [key], columns)

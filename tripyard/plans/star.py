@@ -57,22 +57,25 @@ def zone_rows(zones: DataFrame) -> DataFrame:
     )
 
 
-def merge_location_dim(target: DataFrame | None, zones: DataFrame,
-                       check: bool = True) -> MergeResult:
+def merge_location_dim(target: DataFrame | None, zones: DataFrame, check: str = "now") -> MergeResult:
     """Upsert a zone lookup into the location dimension, keyed by location id.
 
     A source id overwrites borough, zone and service_zone, NULLs included; a
     new id is inserted; a target id the source leaves out keeps its row.
-    The merge is refused when the source repeats an id.
+    The merge is refused when the source repeats an id: with ``check='now'``
+    the ids are looked up first and ``DuplicateKeyError`` names them; with
+    ``check='lazy'`` no separate job runs and the merge fails while it
+    executes, naming a repeated id.
     """
     source = zone_rows(zones)
-    if check:
+    if check == "now":
         dupes = repeated_keys(source, ["location_id"])
         if dupes.limit(1).count():
             ids = [r["location_id"] for r in dupes.orderBy("location_id").limit(20).collect()]
             raise DuplicateKeyError(f"zone lookup repeats location ids {ids}; merge refused")
     old = target.select("location_id", *LOCATION_COLUMNS) if target is not None else None
-    return upsert_dimension(old, source, "location_id", LOCATION_COLUMNS)
+    error = "zone lookup repeats location id; merge refused" if check == "lazy" else None
+    return upsert_dimension(old, source, "location_id", LOCATION_COLUMNS, repeated_key_error=error)
 
 
 def fact_merge(feeds: Sequence[tuple[FeedSpec, DataFrame]], target: DataFrame | None = None,
