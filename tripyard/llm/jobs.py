@@ -9,15 +9,23 @@ query or pair.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontaminate import with_benchmark_overlap
 from tripyard.llm.licenses import license_notices
+from tripyard.llm.mixture import mix_sources
+from tripyard.llm.nearest import nearest_vectors
 from tripyard.llm.quality import quality, train_quality
+from tripyard.llm.sentence_spans import without_repeated_spans
 from tripyard.llm.simhash import near_duplicates
-from tripyard.llm.text import free_name
+from tripyard.llm.text import free_name, word_count
+from tripyard.llm.token_files import read_token_files, write_token_files
 from tripyard.llm.toxicity import toxicity, train_toxicity
+from tripyard.session import shared_folder
 from tripyard.sources.tables import read_table
 
 
@@ -66,3 +74,49 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = train_quality(documents, read_table(spark, source_dir, "labels").where(_fold("doc_id", 4) != 2))
     return (documents.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), quality(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+# The mixture to draw: long texts before short ones, the languages by these shares, all sources of a language alike.
+MIXTURE_WEIGHTS = {("long",): 3.0, ("short",): 1.0,
+                   **{(kind, lang): weight for kind in ("long", "short")
+                      for lang, weight in (("en", 5.0), ("de", 2.0), ("fr", 2.0), ("es", 2.0))}}
+
+
+def mixture_levels() -> dict[str, Column]:
+    """Domain, language and source of a document; texts from 2,000 characters on are the long domain."""
+    return {"domain": F.when(F.length("text") >= 2000, "long").otherwise("short"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document is drawn for a mixture as large as the corpus, if at all."""
+    documents = read_table(spark, source_dir, "documents")
+    drawn = free_name(documents, "copies")
+    return (mix_sources(documents, mixture_levels(), MIXTURE_WEIGHTS, drawn, tokens=word_count(F.col("text")))
+            .select("doc_id", *[c.alias(name) for name, c in mixture_levels().items()], F.col(drawn).alias("copies")))
+
+
+def sentence_span_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the sentences that an earlier document, or itself before, has in the same run."""
+    documents = read_table(spark, source_dir, "documents")
+    kept = free_name(documents, "kept")
+    return (without_repeated_spans(documents, kept).select("doc_id", F.col(kept).alias("k"))
+            .select("doc_id", "k.n_sentences", "k.n_removed", "k.text"))
+
+
+def written_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Write the documents' token ids to compressed files and sum them up from what the files hold."""
+    path = shared_folder(spark, "token-files")
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    write_token_files(documents, path, definition, end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def token_output(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token files of every document, as :func:`written_tokens` sums them up."""
+    return written_tokens(spark, read_table(spark, source_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest_vectors(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)

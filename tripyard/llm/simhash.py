@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash: fingerprints that differ in only a few bits.
 
 The comparison is exact. Distinct fingerprints are sorted into cells by the
-population counts of their three parts, and each task packs those of a cell
-into tiles. Two fingerprints can only be within the radius if the population
+population counts of their three parts, and those of a cell are packed into
+tiles. Two fingerprints can only be within the radius if the population
 counts of their parts differ by no more than the radius in total, so only tiles
 of such cells meet; numpy compares the two tiles of a pair by exclusive-or and
 bit counts. A pair of tiles returns a spanning forest of its links rather than
@@ -27,8 +27,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 TILE = 8192
-# Bits of the fingerprint's three parts, and the most bit pairs compared in one numpy step.
-PARTS = (0x1FFFFF, 0x1FFFFF << 21, 0x3FFFFF << 42)
+# First bit and bits of the fingerprint's three parts.
+PARTS = ((0, 21), (21, 21), (42, 22))
+# The most pairs of fingerprints that numpy compares at a time.
 STEP = 1 << 19
 
 
@@ -78,27 +79,32 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprint(text.cast("string"))
 
 
-def _cell(fingerprints: np.ndarray) -> np.ndarray:
+def _cell(fingerprint: str = "fp") -> Column:
     """The population counts of the three parts as one number, five bits each."""
-    counts = [np.bitwise_count(fingerprints & np.uint64(part)).astype(np.int32) for part in PARTS]
-    return counts[0] << 10 | counts[1] << 5 | counts[2]
+    counts = [F.bit_count(F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << bits) - 1))) for first, bits in PARTS]
+    return (counts[0] * 1024 + counts[1] * 32 + counts[2]).cast("int")
 
 
 def _tiles(batches):
-    """Pack a task's fingerprints into tiles of one cell each."""
-    values = [np.asarray(batch.column(0)).view(np.uint64) for batch in batches]
-    if not values:
-        return
-    values = np.concatenate(values)
-    cells = _cell(values)
-    order = np.argsort(cells, kind="stable")
-    values, cells = values[order], cells[order]
-    begins = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])) if len(cells) else np.zeros(0, np.int64)
-    pieces = [(int(cells[a]), values[i:min(i + TILE, b)].tobytes())
-              for a, b in zip(begins, np.append(begins[1:], len(cells)), strict=True) for i in range(a, b, TILE)]
-    for i in range(0, len(pieces), 64):
-        cell, packed = zip(*pieces[i:i + 64], strict=True)
-        yield pa.record_batch([pa.array(cell, pa.int32()), pa.array(packed, pa.binary())], names=["cell", "tile"])
+    """Pack fingerprints, which come sorted by cell, into tiles of one cell each."""
+    def packed(cell: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([cell], pa.int32()), pa.array([np.concatenate(parts).tobytes()])],
+                               names=["cell", "tile"])
+
+    now, parts, size = None, [], 0
+    for batch in batches:
+        cells, values = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        cuts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])) if len(cells) else np.zeros(0, np.int64)
+        for begin, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(cells)], strict=True) if len(cells) else ():
+            for at in range(begin, end, TILE):
+                piece = values[at:min(at + TILE, end)]
+                if parts and (cells[begin] != now or size + len(piece) > TILE):
+                    yield packed(now, parts)
+                    parts, size = [], 0
+                now, size = int(cells[begin]), size + len(piece)
+                parts.append(piece)
+    if parts:
+        yield packed(now, parts)
 
 
 def _forest(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +129,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
     ensure_checkpoint_dir(fingerprints.sparkSession)
     steps = [(x, y, z) for x, y, z in itertools.product(range(-radius, radius + 1), repeat=3)
              if abs(x) + abs(y) + abs(z) <= radius and (x, y, z) >= (0, 0, 0)]
-    tiles = (fingerprints.select("fp").mapInArrow(_tiles, "cell int, tile binary")
+    tiles = (fingerprints.select(_cell().alias("cell"), "fp").repartition("cell").sortWithinPartitions("cell")
+             .mapInArrow(_tiles, "cell int, tile binary")
              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     # Neighbouring cells as offsets of the packed counts; a sum that overflows a count meets cells that hold nothing
     # or that are compared in vain, never fewer cells.

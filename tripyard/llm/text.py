@@ -14,7 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -51,19 +52,19 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of any byte ranges of one buffer, from prefix sums."""
+    """Hashes of any ranges of one sequence of 64-bit codes, from prefix sums."""
 
-    def __init__(self, data: np.ndarray):
-        size = 1 << max(len(data), CHUNK_BYTES).bit_length()
+    def __init__(self, codes: np.ndarray):
+        size = 1 << max(len(codes), CHUNK_BYTES).bit_length()
         powers, self._inverse = _powers(size)
-        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_CODE[data] * powers[:len(data)], out=self._sums[1:])
+        self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * powers[:len(codes)], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start] + (end - start).astype(np.uint64))
 
     def of_width(self, width: int) -> np.ndarray:
-        """The hash of every range of ``width`` bytes, by its start."""
+        """The hash of every range of ``width`` codes, by its start."""
         n = max(len(self._sums) - width, 0)
         return mix((self._sums[width:] - self._sums[:n]) * self._inverse[:n] + np.uint64(width))
 
@@ -128,7 +129,7 @@ def words(chunk: Chunk, word_bytes: np.ndarray = ALPHANUMERIC, lower: bool = Tru
     last = inside[1:-1] & ~inside[2:]
     last[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(start, end, RollingHash(data).of(start, end), np.searchsorted(start, chunk.offsets))
+    return Words(start, end, RollingHash(BYTE_CODE[data]).of(start, end), np.searchsorted(start, chunk.offsets))
 
 
 def sequence_hash(word_hash: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarray:
@@ -171,6 +172,16 @@ class HashSet:
         return at[same], place[same]
 
 
+def word_count(text: Column) -> Column:
+    """The number of words of a text; none if it is null."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        parts = [np.diff(words(chunk).offsets) for chunk in chunks(texts)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.int64())
+
+    return count(text.cast("string"))
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
