@@ -20,6 +20,7 @@ from tripyard.llm.licenses import license_notices
 from tripyard.llm.mixture import mix_sources
 from tripyard.llm.nearest import nearest_vectors
 from tripyard.llm.quality import quality, train_quality
+from tripyard.llm.repeated_bytes import without_repeated_bytes
 from tripyard.llm.sentence_spans import without_repeated_spans
 from tripyard.llm.simhash import near_duplicates
 from tripyard.llm.text import free_name, word_count
@@ -120,3 +121,11 @@ def token_output(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return nearest_vectors(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 50 bytes that an earlier one has, and the hash of the rest."""
+    documents = read_table(spark, source_dir, "documents")
+    kept = free_name(documents, "kept")
+    return (without_repeated_bytes(documents, kept).select("doc_id", F.col(kept).alias("k"))
+            .select("doc_id", "k.n_bytes", "k.n_removed", "k.n_spans", F.sha2("k.kept", 256).alias("kept_sha256")))
