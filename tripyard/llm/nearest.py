@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripyard.session import ensure_checkpoint_dir
 
 # Vectors that the partitions are learned from, those with the smallest hashes.
-SAMPLE = 8192
+SAMPLE = 4096
 PARTITIONS = 64
 # Share of the true neighbours that the partitions visited must hold, as measured on an eighth of the sample.
 RECALL = 0.94
