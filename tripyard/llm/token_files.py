@@ -12,12 +12,12 @@ counts of its documents, the coded words, the checkpoints and a CRC-32 of the id
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 from tripyard.session import shared_folder
 
 PRECISION = 18
-LANES = 256
-CHECKPOINT = 256
+LANES = 1024
+CHECKPOINT = 64
 # Ids after which a block ends with the document at hand.
 BLOCK_IDS = 1 << 17
 LOWEST = 1 << 31
@@ -37,37 +37,36 @@ BLOCK_TYPE = ("part int, block int, doc_ids array<long>, counts array<long>, n l
 
 # ---- tokens ------------------------------------------------------------------
 
-# Texts of these characters are split below exactly as the tokenizer splits them; others go to it whole.
-_LATIN = regex.compile(r"[\t\n\r\x20-\x7E\xA1-\xAC\xAE-įı-ɏ]*")
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_CACHED_PIECES = 400_000
+# A text with any other character than these goes to the tokenizer whole; the rest is cut into pieces as the tokenizer does.
+_OTHER = re.compile(r"[^\t\n\r\x20-\x7E\xA1-\xAC\xAE-\xB1\xB4-\xB8\xBA\xBB\xBF-\u012F\u0131-\u024F]")
+_LETTERS = r"a-z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\u024F"
+_PIECE = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\s0-9{_LETTERS}]+")
+_CACHED_PIECES = 600_000
 
 
-class CachedEncoder:
-    """The ids that a lower-casing tokenizer with word ends gives, with the ids of common pieces remembered."""
+class CachedEncoder(dict):
+    """The ids that a lower-casing tokenizer with word ends gives, with those of common pieces remembered.
+
+    The ids of a piece are kept as a string with one character for each, so
+    that those of a text are joined and turned into integers at once.
+    """
 
     def __init__(self, definition: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[str, list[int]] = {}
-
-    def _piece(self, piece: str) -> list[int]:
-        if piece not in self._ids:
-            if len(self._ids) >= _CACHED_PIECES:
-                return self._model_ids(piece)
-            self._ids[piece] = self._model_ids(piece)
-        return self._ids[piece]
 
-    def _model_ids(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> str:
         parts = [piece] if piece.isascii() else [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
-        return [token.id for part in parts for token in self._tokenizer.model.tokenize(part)]
+        ids = "".join(chr(token.id) for part in parts for token in self._tokenizer.model.tokenize(part))
+        if len(self) < _CACHED_PIECES:
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if "<|" in text or not _LATIN.fullmatch(text):
+        if "<|" in text or _OTHER.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-        known, ids = self._ids, []
-        for piece in _PIECE.findall(text.lower()):
-            ids += known.get(piece) or self._piece(piece)
-        return np.array(ids, dtype=np.uint32)
+        ids = "".join(map(self.__getitem__, _PIECE.findall(text.lower())))
+        return np.frombuffer(ids.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -114,8 +113,9 @@ class Codec:
             full = state >= size[row] << np.uint64(63 - PRECISION)
             words.append((state[full] & np.uint64(0xFFFFFFFF)).astype("<u4"))
             written += len(words[-1])
-            state = np.where(full, state >> np.uint64(32), state)
-            state = (state // size[row] << np.uint64(PRECISION)) + state % size[row] + begin[row]
+            state[full] >>= np.uint64(32)
+            whole, rest = np.divmod(state, size[row])
+            state = (whole << np.uint64(PRECISION)) + rest + begin[row]
             if row % CHECKPOINT == 0:
                 states.append(state.astype("<u8"))
                 left.append(written)
