@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.llm.text import free_name
 from tripyard.session import ensure_checkpoint_dir
 
 MAX_EPOCHS = 4
@@ -72,7 +73,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     its leaf's budget and the hash of its id.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    names = [f"_level{i}" for i in range(len(levels))]
+    names = [free_name(documents, f"_level{i}") for i in range(len(levels))]
     own = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)]
     sizes = documents.select(*own, F.col(doc_id).alias("id"), tokens.cast("long").alias("tokens")).checkpoint()
 
@@ -95,10 +96,12 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     taken = (placed.join(last, [*names, "slice"]).withColumn("until", F.col("before") + F.sum("tokens").over(within))
              .where("until - tokens / 2 <= rest").groupBy(*names).agg(F.max("place").alias("_end")))
     ends = (leaves.join(last, names, "left").join(taken, names, "left")
-            .select(*names, "_epochs", "_end", F.col("slice").alias("_slice")).checkpoint())
-    here = place(F.col("_epochs"), F.col(doc_id))
+            .select(*names, "_epochs", "_end", "slice").checkpoint())
+    epochs, end, final = (free_name(documents, name) for name in ("_epochs", "_end", "_slice"))
+    ends = ends.toDF(*names, epochs, end, final)
+    here = place(F.col(epochs), F.col(doc_id))
     part = F.shiftright(here["h"], 52)
-    copies = F.col("_epochs") + F.when((part < F.col("_slice")) | (here <= F.col("_end")), 1).otherwise(0)
+    copies = F.col(epochs) + F.when((part < F.col(final)) | (here <= F.col(end)), 1).otherwise(0)
     kept = [F.col(c) for c in documents.columns]
     return (documents.select("*", *own).join(ends, names).withColumn(output, copies.cast("int"))
             .where(F.col(output) > 0).select(*kept, output))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.text import BYTE_CODE, RollingHash, chunks, mix, sliding
+from tripyard.llm.text import BYTE_CODE, RollingHash, chunks, free_name, mix, sliding
 from tripyard.session import shared_folder
 
 LENGTH = 50
@@ -142,6 +142,7 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
                .withColumn("low", F.min("doc").over(Window.partitionBy("string"))).where("doc > low")
                .select("doc", "start", F.lit(length).alias("size")))
     removed = by_document(marks.where("repeat").select("doc", "start", "size").unionByName(strings))
-    return (documents.join(removed, F.col(doc_id).cast("long") == F.col("_span_doc"), "left")
-            .withColumn(output, F.arrow_udf(_kept, KEPT_TYPE)(F.col(text).cast("string"), F.col("_spans")))
+    owner, spans = free_name(documents, "_span_doc"), free_name(documents, "_spans")
+    return (documents.join(removed.toDF(owner, spans), F.col(doc_id).cast("long") == F.col(owner), "left")
+            .withColumn(output, F.arrow_udf(_kept, KEPT_TYPE)(F.col(text).cast("string"), F.col(spans)))
             .select(*documents.columns, output))

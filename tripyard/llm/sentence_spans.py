@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.text import NOT_SPACE, Chunk, RollingHash, Words, chunks, words
+from tripyard.llm.text import NOT_SPACE, Chunk, RollingHash, Words, chunks, free_name, words
 
 SENTENCES = 3
 # A run goes on until it has this many words, so that stock phrases and short lines stay.
@@ -92,6 +92,7 @@ def without_repeated_spans(documents: DataFrame, output: str, *, doc_id: str = "
               .where("n > 1").select("run", "first"))
     removed = (runs.join(firsts, "run").where(F.struct("doc", "at") != F.col("first"))
                .groupBy(F.col("doc").alias("_removed_from")).agg(F.collect_set(F.struct("at", "length")).alias("_removed")))
-    return (documents.join(removed, F.col(doc_id) == F.col("_removed_from"), "left")
-            .withColumn(output, F.arrow_udf(_without, KEPT_TYPE)(F.col(text).cast("string"), F.col("_removed")))
+    owner, spans = free_name(documents, "_removed_from"), free_name(documents, "_removed")
+    return (documents.join(removed.toDF(owner, spans), F.col(doc_id) == F.col(owner), "left")
+            .withColumn(output, F.arrow_udf(_without, KEPT_TYPE)(F.col(text).cast("string"), F.col(spans)))
             .select(*documents.columns, output))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components, merge_labels
-from tripyard.llm.text import LOWER, NOT_SPACE, chunks, words
+from tripyard.llm.text import LOWER, NOT_SPACE, chunks, free_name, words
 from tripyard.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -181,7 +181,8 @@ def keep_one_of_each_group(documents: DataFrame, *, doc_id: str = "doc_id", text
     A null id is larger than any other.
     """
     groups = near_duplicates(documents, doc_id=doc_id, text=text, shingle_words=shingle_words, radius=radius).checkpoint()
-    extra = groups.where("doc_id is null or doc_id <> component").select(F.col("doc_id").alias("_extra_id")).distinct()
-    kept = documents.join(extra, F.col(doc_id) == F.col("_extra_id"), "left_anti")
+    extra_id = free_name(documents, "_extra_id")
+    extra = groups.where("doc_id is null or doc_id <> component").select(F.col("doc_id").alias(extra_id)).distinct()
+    kept = documents.join(extra, F.col(doc_id) == F.col(extra_id), "left_anti")
     repeats = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
     return kept.dropDuplicates([doc_id]) if repeats else kept
