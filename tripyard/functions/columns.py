@@ -54,8 +54,8 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Fractional minutes from ``start`` to ``end`` for wall-clock timestamps."""
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return micros.cast("double") / F.lit(60_000_000.0)
+    # A difference of wall-clock values is an interval; timestampdiff would go through the session time zone.
+    return (end - start).cast("interval second").cast("decimal(20,6)").cast("double") / F.lit(60.0)
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -71,7 +71,8 @@ def hour_start(ts: Column | str) -> Column:
 
 def wall_clock_micros_sql(ts: str) -> str:
     """SQL: microseconds from 1970-01-01 00:00 to a wall-clock timestamp, with no time zone involved."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})"
+    return (f"CAST(CAST(CAST({ts} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(20,6)) "
+            "* 1000000 AS BIGINT)")
 
 
 def trip_id_sql(pickup: str = "pickup_datetime", pickup_loc: str = "pickup_location_id",
