@@ -8,15 +8,17 @@ what is alone leaves. Digits are hashes:
    whose first ``gram`` bytes have the smallest hash. Equal strings pick the same one.
 2. Suffixes with an equal gram are split by everything around it that a string of
    the threshold length could cover. All but the first document of such a group repeat it in full.
-3. Where one gram stands in different surroundings, the strings of exactly the
-   threshold length around it are compared one by one. Equal groups are the repeated strings.
+3. Where one gram stands in different surroundings, a common string of the threshold length
+   covers at least half of the rest on one side of the gram. Suffixes that agree on neither half leave.
+4. Around what is left, the strings of exactly the threshold length are compared one by one.
+   Equal groups are the repeated strings.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.text import BYTE_CODE, RollingHash, chunks, free_name, mix, sliding
@@ -29,7 +31,12 @@ KEPT_TYPE = "struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>"
 
 
 def _suffixes(length: int, gram: int):
-    """(gram, surroundings, doc, start, size) of the suffixes that enter; ``done`` if this batch has them in a smaller doc."""
+    """(gram, around, doc, place) of the suffixes that enter; ``around`` is 0 if this batch has it in a smaller doc.
+
+    ``place`` holds the byte position of the gram and 16 bits of a hash of half the rest to its left and right.
+    """
+    rest, half = length - gram, (length - gram + 1) // 2
+
     def pick(batches):
         for batch in batches:
             docs, found = batch.column(0).to_numpy(), []
@@ -40,75 +47,86 @@ def _suffixes(length: int, gram: int):
                 hashed = RollingHash(BYTE_CODE[chunk.data])
                 grams = hashed.of_width(gram) | np.uint64(1)
                 ends = np.repeat(chunk.offsets[1:], np.diff(chunk.offsets))
-                least = sliding(np.minimum, grams, length - gram + 1)
+                least = sliding(np.minimum, grams, rest + 1)
                 # Strings that would cross into the next text pick nothing.
                 least[np.arange(len(least)) + length > ends[:len(least)]] = 0
-                border = np.zeros(length - gram, np.uint64)
-                at = np.flatnonzero(sliding(np.maximum, np.concatenate([border, least, border]), length - gram + 1) == grams)
+                border = np.zeros(rest, np.uint64)
+                at = np.flatnonzero(sliding(np.maximum, np.concatenate([border, least, border]), rest + 1) == grams)
                 row = np.searchsorted(chunk.offsets, at, side="right") - 1
-                first = np.maximum(at - (length - gram), chunk.offsets[row])
-                last = np.minimum(at, chunk.offsets[row + 1] - length) + length
-                around = mix(hashed.of(first, last) + (at - first).astype(np.uint64))
-                found.append((grams[at], around, docs[chunk.first + row], first - chunk.offsets[row], last - first))
+                begin, end = chunk.offsets[row], chunk.offsets[row + 1]
+                first = np.maximum(at - rest, begin)
+                around = mix(hashed.of(first, np.minimum(at, end - length) + length) + (at - first).astype(np.uint64)) | np.uint64(1)
+                left = hashed.of(np.maximum(at - half, begin), at) >> np.uint64(48)
+                right = hashed.of(at + gram, np.minimum(at + gram + half, end)) >> np.uint64(48)
+                place = ((at - begin).astype(np.uint64) << np.uint64(32)) | (left << np.uint64(16)) | right
+                found.append((grams[at], around, docs[chunk.first + row], place))
             if not found:
                 continue
-            grams, around, doc, start, size = (np.concatenate(x) for x in zip(*found, strict=True))
+            grams, around, doc, place = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.lexsort((doc, around))
-            grams, around, doc, start, size = (x[order] for x in (grams, around, doc, start, size))
+            grams, around, doc, place = (x[order] for x in (grams, around, doc, place))
             groups = np.cumsum(np.append(True, around[1:] != around[:-1])) - 1
             done = doc > doc[np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))][groups]
             # Repeats found here are spread evenly instead of meeting the others of their gram.
-            key = np.where(done, mix(np.arange(len(done), dtype=np.uint64) + around), grams) >> np.uint64(32)
-            yield pa.record_batch([pa.array(key.astype(np.uint32).view(np.int32)), pa.array(around.view(np.int64)), pa.array(doc),
-                                   pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(done)],
-                                  names=["gram", "around", "doc", "start", "size", "done"])
+            grams = np.where(done, mix(place + around + doc.view(np.uint64)), grams)
+            around[done] = 0
+            yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(doc),
+                                   pa.array(place.view(np.int64))], names=["gram", "around", "doc", "place"])
     return pick
 
 
-def _strings(length: int):
-    """Every distinct string of the threshold length inside the ranges of a text that are still open."""
+def _strings(length: int, gram: int):
+    """Every string of the threshold length around the grams of a text that are still open."""
     def cut(batches):
         for batch in batches:
             docs = batch.column(0).to_numpy()
             for chunk in chunks(batch.column(1)):
                 if len(chunk.data) < length:
                     continue
-                cover = _covered(chunk, batch.column(2), last=length - 1)
-                at = np.flatnonzero(cover)
+                at = np.flatnonzero(_covered(chunk, batch.column(2), length, gram, last=length - 1))
                 hashed = RollingHash(BYTE_CODE[chunk.data]).of(at, at + length)
                 row = np.searchsorted(chunk.offsets, at, side="right") - 1
                 yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(docs[chunk.first + row]),
-                                       pa.array((at - chunk.offsets[row]).astype(np.int32))], names=["string", "doc", "start"])
+                                       pa.array((at - chunk.offsets[row]).astype(np.int32))], names=["string", "doc", "at"])
     return cut
 
 
-def _covered(chunk, spans: pa.Array, last: int = 0) -> np.ndarray:
-    """Which bytes of a chunk lie in the spans of their text, each span without its ``last`` bytes."""
-    own = spans.slice(chunk.first, len(chunk))
+def _covered(chunk, marks: pa.Array, length: int, gram: int, last: int = 0) -> np.ndarray:
+    """Which bytes of a chunk the marks of their text cover, each without its ``last`` bytes.
+
+    A mark covers the string that starts there, or, if it is ``around`` a gram, all strings that contain the gram.
+    """
+    own = marks.slice(chunk.first, len(chunk))
     rows = np.repeat(np.arange(len(chunk)), np.nan_to_num(own.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
-    values = own.flatten()
-    start = chunk.offsets[rows] + values.field("start").to_numpy()
+    values, begin, end = own.flatten(), chunk.offsets[rows], chunk.offsets[rows + 1]
+    at = begin + values.field("at").to_numpy()
+    around = values.field("around").to_numpy(zero_copy_only=False).astype(bool)
+    first = np.where(around, np.maximum(at - (length - gram), begin), at)
+    stop = np.where(around, np.minimum(at, end - length), at) + length - last
     edges = np.zeros(len(chunk.data) + 1, dtype=np.int64)
-    np.add.at(edges, start, 1)
-    np.add.at(edges, start + values.field("size").to_numpy() - last, -1)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, stop, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
-def _kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept, columns = [], []
-    for chunk in chunks(texts):
-        gone = _covered(chunk, spans)
-        begins = gone & ~np.append(False, gone[:-1])
-        edges = chunk.offsets[:-1][np.diff(chunk.offsets) > 0]
-        begins[edges] = gone[edges]
-        removed, runs = (np.diff(np.append(0, np.cumsum(x))[chunk.offsets]) for x in (gone, begins))
-        columns.append((np.diff(chunk.offsets), removed, runs))
-        bounds = chunk.offsets - np.append(0, np.cumsum(removed))
-        data = chunk.data[~gone].tobytes()
-        kept += [data[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-    numbers = [np.concatenate(x) for x in zip(*columns, strict=True)] if columns else [[], [], []]
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
-                                      names=["kept", "n_bytes", "n_removed", "n_spans"])
+def _without(length: int, gram: int):
+    """A column function that takes the marked bytes out of texts."""
+    def kept_bytes(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        kept, columns = [], []
+        for chunk in chunks(texts):
+            gone = _covered(chunk, marks, length, gram)
+            begins = gone & ~np.append(False, gone[:-1])
+            edges = chunk.offsets[:-1][np.diff(chunk.offsets) > 0]
+            begins[edges] = gone[edges]
+            removed, runs = (np.diff(np.append(0, np.cumsum(x))[chunk.offsets]) for x in (gone, begins))
+            columns.append((np.diff(chunk.offsets), removed, runs))
+            bounds = chunk.offsets - np.append(0, np.cumsum(removed))
+            data = chunk.data[~gone].tobytes()
+            kept += [data[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+        numbers = [np.concatenate(x) for x in zip(*columns, strict=True)] if columns else [[], [], []]
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
+                                          names=["kept", "n_bytes", "n_removed", "n_spans"])
+    return kept_bytes
 
 
 def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "doc_id", text: str = "text",
@@ -123,26 +141,36 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
     spark = documents.sparkSession
     source = (documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
               .where("doc is not null"))
-    alike, near = Window.partitionBy("gram", "around"), Window.partitionBy("gram")
-    # One shuffle and one sort by gram serve both groupings.
-    grouped = (source.mapInArrow(_suffixes(length, gram), "gram int, around long, doc long, start int, size int, done boolean")
-               .repartition("gram").withColumn("low", F.min("doc").over(alike))
-               .withColumn("shared", F.min("doc").over(near) < F.max("doc").over(near))
-               .withColumn("mixed", F.min("around").over(near) < F.max("around").over(near)))
-    marks = shared_folder(spark, "repeated-bytes")
-    (grouped.where("done or shared and (doc > low or mixed)").select("doc", "start", "size", (F.col("done") | (F.col("doc") > F.col("low"))).alias("repeat"))
-     .write.parquet(marks))
-    marks = spark.read.schema("doc long, start int, size int, repeat boolean").parquet(marks)
-
-    def by_document(spans: DataFrame) -> DataFrame:
-        return spans.groupBy(F.col("doc").alias("_span_doc")).agg(F.collect_list(F.struct("start", "size")).alias("_spans"))
-
-    unsure = source.join(by_document(marks.where("not repeat")), F.col("doc") == F.col("_span_doc")).select("doc", "text", "_spans")
-    strings = (unsure.mapInArrow(_strings(length), "string long, doc long, start int")
+
+    def differ(*digits: str) -> Column:
+        """Whether suffixes with these digits in common stand in several surroundings and documents."""
+        group = Window.partitionBy("gram", *digits)
+        return ((F.min("around").over(group) < F.max("around").over(group))
+                & (F.min("doc").over(group) < F.max("doc").over(group)))
+
+    # One shuffle by gram serves every grouping.
+    repeat = F.expr("around = 0 or doc > low")
+    grouped = (source.mapInArrow(_suffixes(length, gram), "gram long, around long, doc long, place long")
+               .repartition("gram").withColumn("low", F.min("doc").over(Window.partitionBy("gram", "around")))
+               .withColumn("open", differ()).where(repeat | F.col("open"))
+               .withColumn("left", F.expr("shiftright(place, 16) & 65535")).withColumn("right", F.expr("place & 65535"))
+               .withColumn("open", differ("left")).withColumn("open", F.col("open") | differ("right")))
+    path = shared_folder(spark, "repeated-bytes")
+    (grouped.where(repeat | F.col("open")).select("doc", F.expr("cast(shiftright(place, 32) as int)").alias("at"), repeat.alias("repeat"))
+     .write.parquet(path))
+    found = spark.read.schema("doc long, at int, repeat boolean").parquet(path)
+
+    def by_document(marks: DataFrame) -> DataFrame:
+        return marks.groupBy(F.col("doc").alias("_marked")).agg(F.collect_list(F.struct("at", "around")).alias("_marks"))
+
+    around = found.withColumn("around", F.lit(True))
+    unsure = (source.join(by_document(around.where("not repeat")), F.col("doc") == F.col("_marked"))
+              .select("doc", "text", "_marks"))
+    strings = (unsure.mapInArrow(_strings(length, gram), "string long, doc long, at int")
                .withColumn("low", F.min("doc").over(Window.partitionBy("string"))).where("doc > low")
-               .select("doc", "start", F.lit(length).alias("size")))
-    removed = by_document(marks.where("repeat").select("doc", "start", "size").unionByName(strings))
-    owner, spans = free_name(documents, "_span_doc"), free_name(documents, "_spans")
-    return (documents.join(removed.toDF(owner, spans), F.col(doc_id).cast("long") == F.col(owner), "left")
-            .withColumn(output, F.arrow_udf(_kept, KEPT_TYPE)(F.col(text).cast("string"), F.col(spans)))
+               .select("doc", "at", F.lit(False).alias("around")))
+    removed = by_document(around.where("repeat").select("doc", "at", "around").unionByName(strings))
+    owner, marks = free_name(documents, "_marked"), free_name(documents, "_marks")
+    return (documents.join(removed.toDF(owner, marks), F.col(doc_id).cast("long") == F.col(owner), "left")
+            .withColumn(output, F.arrow_udf(_without(length, gram), KEPT_TYPE)(F.col(text).cast("string"), F.col(marks)))
             .select(*documents.columns, output))
