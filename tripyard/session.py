@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution coalesces small shuffle
 # partitions and splits skewed ones at run time; broadcast joins are only ever
@@ -59,3 +59,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(spark))
     return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that what follows neither repeats nor keeps its work.
+
+    The shuffle files of the write are removed as soon as it is done, instead
+    of whenever the driver next collects garbage.
+    """
+    spark, path = df.sparkSession, shared_folder(df.sparkSession, purpose)
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
