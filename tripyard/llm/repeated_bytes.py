@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.text import BYTE_CODE, RollingHash, chunks, free_name, mix, sliding
-from tripyard.session import shared_folder
+from tripyard.session import stored
 
 LENGTH = 50
 GRAM = 20
@@ -138,7 +138,6 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
     counts the bytes, those removed and the runs they form. Rows that share an
     id never remove from each other. A null text has no bytes; a document without an id loses none.
     """
-    spark = documents.sparkSession
     source = (documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
               .where("doc is not null"))
 
@@ -155,10 +154,8 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
                .withColumn("open", differ()).where(repeat | F.col("open"))
                .withColumn("left", F.expr("shiftright(place, 16) & 65535")).withColumn("right", F.expr("place & 65535"))
                .withColumn("open", differ("left")).withColumn("open", F.col("open") | differ("right")))
-    path = shared_folder(spark, "repeated-bytes")
-    (grouped.where(repeat | F.col("open")).select("doc", F.expr("cast(shiftright(place, 32) as int)").alias("at"), repeat.alias("repeat"))
-     .write.parquet(path))
-    found = spark.read.schema("doc long, at int, repeat boolean").parquet(path)
+    found = stored(grouped.where(repeat | F.col("open"))
+                   .select("doc", F.expr("cast(shiftright(place, 32) as int)").alias("at"), repeat.alias("repeat")), "repeated-bytes")
 
     def by_document(marks: DataFrame) -> DataFrame:
         return marks.groupBy(F.col("doc").alias("_marked")).agg(F.collect_list(F.struct("at", "around")).alias("_marks"))
@@ -169,7 +166,7 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
     strings = (unsure.mapInArrow(_strings(length, gram), "string long, doc long, at int")
                .withColumn("low", F.min("doc").over(Window.partitionBy("string"))).where("doc > low")
                .select("doc", "at", F.lit(False).alias("around")))
-    removed = by_document(around.where("repeat").select("doc", "at", "around").unionByName(strings))
+    removed = by_document(around.where("repeat").select("doc", "at", "around").unionByName(stored(strings, "repeated-strings")))
     owner, marks = free_name(documents, "_marked"), free_name(documents, "_marks")
     return (documents.join(removed.toDF(owner, marks), F.col(doc_id).cast("long") == F.col(owner), "left")
             .withColumn(output, F.arrow_udf(_without(length, gram), KEPT_TYPE)(F.col(text).cast("string"), F.col(marks)))
