@@ -17,6 +17,7 @@ from tests.conftest import raw_frame, ts
 from tripyard.operators.quality import DuplicateKeyError, QualityError
 from tripyard.plans import pipeline, star
 from tripyard.plans.feeds import YELLOW
+from tripyard.schemas import staging_schema
 from tripyard.sources.tables import read_zone_csv, write_zone_csv
 from tripyard.sources.warehouse import Warehouse
 
@@ -152,13 +153,14 @@ def test_resume_ignores_partial_output_and_reuses_finished_write(spark, warehous
     run_id = uuid.uuid4().hex[:8]
     # A half-written version folder, as a stopped write would leave behind (made up for the test).
     spark.createDataFrame([(1,)], "junk int").write.parquet(f"{warehouse.root}/_versions/trips_fact/partial")
+    pipeline.load_locations(warehouse, _zones(spark))
     first = pipeline.FactLoad(spark, warehouse, run_id)
     first.run(feeds, until="write")
     assert not warehouse.exists("trips_fact")
     written = first.finished_version()
     second = pipeline.FactLoad(spark, warehouse, run_id)
     second.run(feeds)
-    assert warehouse.tables()["trips_fact"] == written
+    assert warehouse.tables()["trips_fact"] == written["entry"]
     assert _fact_rows(warehouse.read("trips_fact")) == [(ts("2023-01-02 10:00"), 4, 30.0)]
 
 
@@ -230,3 +232,51 @@ def test_repeated_zone_id_fails_the_query_when_checked_in_the_plan(spark):
         dim.collect()
     clean = star.merge_location_dim(None, _zones(spark), check="lazy").rows()
     assert clean.count() == 5
+
+
+def test_overlapping_reloads_keep_every_trip(spark, warehouse, monkeypatch):
+    pipeline.load_locations(warehouse, _zones(spark))
+    first, second = (_yellow(spark, [(f"2023-01-02 {hour}:00", 4, 56, 30.0)]) for hour in (10, 11))
+    merge, overtaken = pipeline.merge_into_fact, []
+
+    def merge_while_another_publishes(*args):
+        merged = merge(*args)
+        if not overtaken:
+            overtaken.append(True)
+            pipeline.reload_feed(spark, warehouse, YELLOW, second)
+        return merged
+
+    monkeypatch.setattr(pipeline, "merge_into_fact", merge_while_another_publishes)
+    pipeline.reload_feed(spark, warehouse, YELLOW, first)
+    assert [r[0] for r in _fact_rows(warehouse.read("trips_fact"))] == [ts("2023-01-02 10:00"), ts("2023-01-02 11:00")]
+    audit = warehouse.read("trips_fact_audit").first()
+    assert (audit.clean_rows, audit.inserted_rows, audit.updated_rows) == (1, 1, 0)
+
+
+def test_a_resumed_load_keeps_what_was_published_meanwhile(spark, warehouse):
+    pipeline.load_locations(warehouse, _zones(spark))
+    feeds = {**_empty_feeds(spark), "yellow_trips": _yellow(spark, [("2023-01-02 10:00", 4, 56, 30.0)])}
+    stopped = pipeline.FactLoad(spark, warehouse)
+    stopped.run(feeds, until="write")
+    pipeline.reload_feed(spark, warehouse, YELLOW, _yellow(spark, [("2023-01-02 11:00", 4, 56, 30.0)]))
+    pipeline.FactLoad(spark, warehouse, stopped.run_id).run(feeds)
+    assert [r[0] for r in _fact_rows(warehouse.read("trips_fact"))] == [ts("2023-01-02 10:00"), ts("2023-01-02 11:00")]
+
+
+def test_ingest_reports_missing_and_mistyped_feeds_and_stages_the_others(spark, warehouse):
+    feeds = {**_empty_feeds(spark), "yellow_trips": _yellow(spark, []), "taxi_zone": spark.createDataFrame([], staging_schema("taxi_zone"))}
+    feeds["green_trips"] = feeds["green_trips"].withColumn("VendorID", F.col("VendorID").cast("string"))
+    del feeds["fhv_trips"]
+    report = pipeline.ingest_all_sources(spark, warehouse, feeds)
+    assert {r.source: r.matches for r in report.collect()} == {
+        "fhv_trips": False, "fhvhv_trips": True, "green_trips": False, "yellow_trips": True, "taxi_zone": True}
+    with pytest.raises(pipeline.ReconciliationError, match="fhv_trips"):
+        pipeline.require_reconciled(report)
+
+
+def test_a_trip_without_a_zone_name_keeps_the_mart_from_being_replaced(spark, warehouse):
+    old = spark.createDataFrame([("Harbor", 1.0)], "zone string, total_fare double")
+    pipeline.publish_tables(warehouse, {"top_zone_fare": old})
+    with pytest.raises(QualityError):
+        pipeline.publish_tables(warehouse, {"top_zone_fare": old.select(F.lit(None).cast("string").alias("zone"), "total_fare")})
+    assert warehouse.read("top_zone_fare").first().zone == "Harbor"

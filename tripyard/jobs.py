@@ -20,7 +20,7 @@ from tripyard.plans import star
 from tripyard.schemas import MARTS
 from tripyard.session import shared_folder
 from tripyard.sources.warehouse import Warehouse
-from tripyard.plans.feeds import FACT_FEEDS, FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE
+from tripyard.plans.feeds import FACT_FEEDS, FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE, FeedSpec
 from tripyard.sources.tables import TRIP_FEEDS, ZONE_TABLES, Sources
 
 
@@ -37,31 +37,48 @@ def _location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.merge_location_dim(None, _sources(spark, source_dir)["taxi_zone"], check="lazy").rows()
 
 
+def _new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, shared_folder(spark, purpose))
+
+
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write one table, check it, publish it and return it as published."""
+    return pipeline.publish_tables(_new_warehouse(spark, name), {name: rows})[name]
+
+
 # ---- loads -------------------------------------------------------------------
 
+def _loaded(spark: SparkSession, source_dir: str, *specs: FeedSpec) -> Warehouse:
+    """A new warehouse with the location dimension and a fact of the given feeds, checked and published."""
+    src, wh = _sources(spark, source_dir), _new_warehouse(spark, "trips-fact")
+    pipeline.load_locations(wh, src["taxi_zone"])
+    pipeline.load_feeds(spark, wh, [(spec, src[spec.table]) for spec in specs])
+    return wh
+
+
 def load_green_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The street-hail feed, cleaned and merged into an empty trips fact."""
-    return star.build_trips_fact([(GREEN, _sources(spark, source_dir)[GREEN.table])])
+    """The street-hail feed, cleaned, merged into an empty trips fact and published."""
+    return _loaded(spark, source_dir, GREEN).read("trips_fact")
 
 
 def load_yellow_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The medallion feed, cleaned and merged into an empty trips fact."""
-    return star.build_trips_fact([(YELLOW, _sources(spark, source_dir)[YELLOW.table])])
+    """The medallion feed, cleaned, merged into an empty trips fact and published."""
+    return _loaded(spark, source_dir, YELLOW).read("trips_fact")
 
 
 def load_fhv_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The for-hire feed, cleaned and merged into an empty trips fact (no money or distance)."""
-    return star.build_trips_fact([(FHV, _sources(spark, source_dir)[FHV.table])])
+    """The for-hire feed, cleaned, merged into an empty trips fact (no money or distance) and published."""
+    return _loaded(spark, source_dir, FHV).read("trips_fact")
 
 
 def load_fhvhv_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The high-volume feed with derived fares, cleaned and merged into an empty trips fact."""
-    return star.build_trips_fact([(FHVHV, _sources(spark, source_dir)[FHVHV.table])])
+    """The high-volume feed with derived fares, cleaned, merged into an empty trips fact and published."""
+    return _loaded(spark, source_dir, FHVHV).read("trips_fact")
 
 
 def load_trips_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trips fact: green, yellow, fhv and fhvhv merged in that order."""
-    return _fact(spark, source_dir)
+    """The published trips fact: green, yellow, fhv and fhvhv merged in that order."""
+    return _loaded(spark, source_dir, *FACT_FEEDS).read("trips_fact")
 
 
 def merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,54 +88,49 @@ def merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reload_reissued_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loaded fact after merging the corrected, later medallion delivery into it."""
-    src = _sources(spark, source_dir)
-    fact = star.build_trips_fact(star.fact_feeds(src))
-    return star.build_trips_fact([(YELLOW_REISSUE, src[YELLOW_REISSUE.table])], target=fact)
+    """The published fact after merging the corrected, later medallion delivery into the loaded one."""
+    wh = _loaded(spark, source_dir, *FACT_FEEDS)
+    pipeline.reload_feed(spark, wh, YELLOW_REISSUE, _sources(spark, source_dir)[YELLOW_REISSUE.table])
+    return wh.read("trips_fact")
 
 
 def load_location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The location dimension after merging the zone lookup into an empty one."""
-    return _location_dim(spark, source_dir)
+    """The published location dimension after merging the zone lookup into an empty one."""
+    return pipeline.load_locations(_new_warehouse(spark, "location-dim"), _sources(spark, source_dir)["taxi_zone"])
 
 
 def reload_location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The location dimension after applying the later zone edition on top of the first."""
-    src = _sources(spark, source_dir)
-    first = star.merge_location_dim(None, src["taxi_zone"]).rows()
-    return star.merge_location_dim(first, src["zone_revision"]).rows()
-
-
-def date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The default calendar, 2023-01-01 to 2023-02-01."""
-    return star.build_date_dim(spark)
+    """The published location dimension after applying the later zone edition on top of the first."""
+    src, wh = _sources(spark, source_dir), _new_warehouse(spark, "location-dim")
+    pipeline.load_locations(wh, src["taxi_zone"])
+    return pipeline.load_locations(wh, src["zone_revision"])
 
 
 # ---- marts -------------------------------------------------------------------
 
 def daily_trip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per calendar day, 0 on days without trips."""
-    return mart_plans.daily_trip_totals(_fact(spark, source_dir), star.build_date_dim(spark))
+    return _published(spark, "daily_trip_totals", mart_plans.daily_trip_totals(_fact(spark, source_dir), star.build_date_dim(spark)))
 
 
 def top_zone_fare(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five pickup zone names with the largest total fare."""
-    return mart_plans.top_zone_fare(_fact(spark, source_dir), _location_dim(spark, source_dir))
+    return _published(spark, "top_zone_fare", mart_plans.top_zone_fare(_fact(spark, source_dir), _location_dim(spark, source_dir)))
 
 
 def avg_trip_dist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean trip distance per pickup borough, without unknown locations or missing distances."""
-    return mart_plans.avg_trip_dist(_fact(spark, source_dir), _location_dim(spark, source_dir))
+    return _published(spark, "avg_trip_dist", mart_plans.avg_trip_dist(_fact(spark, source_dir), _location_dim(spark, source_dir)))
 
 
 def common_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten busiest pickup and ten busiest dropoff zone names."""
-    return mart_plans.common_locations(_fact(spark, source_dir), _location_dim(spark, source_dir))
+    return _published(spark, "common_locations", mart_plans.common_locations(_fact(spark, source_dir), _location_dim(spark, source_dir)))
 
 
 def total_tip_passenger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total tips per positive passenger count."""
-    return mart_plans.total_tip_passenger(_fact(spark, source_dir))
+    return _published(spark, "total_tip_passenger", mart_plans.total_tip_passenger(_fact(spark, source_dir)))
 
 
 
@@ -246,7 +258,8 @@ def feed_clean_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw trip row the fact load drops, with feed and reason."""
-    return quality_reports.quarantine_rejected_rows(star.fact_feeds(_sources(spark, source_dir)))
+    rows = quality_reports.quarantine_rejected_rows(star.fact_feeds(_sources(spark, source_dir)))
+    return _new_warehouse(spark, "quarantine").write_and_read("trips_quarantine", rows)
 
 
 def duplicate_trip_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,10 +326,6 @@ def schema_conformance_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- pipeline: staging, publishing, checks ----------------------------------------------
 
-def _new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    return Warehouse(spark, shared_folder(spark, purpose))
-
-
 def ingest_trip_feed(spark: SparkSession, source_dir: str, feed: str = "yellow_trips") -> DataFrame:
     """Stage one raw feed (default yellow_trips) into an empty warehouse and reconcile its rows."""
     wh = _new_warehouse(spark, "ingest-feed")
@@ -333,7 +342,7 @@ def ingest_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the four feeds and the zone lookup; one reconciliation row per source."""
     src = _sources(spark, source_dir)
     wh = _new_warehouse(spark, "ingest-all")
-    return pipeline.ingest_all_sources(spark, wh, {t: src[t] for t in TRIP_FEEDS}, src["taxi_zone"])
+    return pipeline.ingest_all_sources(spark, wh, src)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,21 +366,20 @@ def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw files to marts: stage, load and check, publish the marts; rows per published table."""
     src = _sources(spark, source_dir)
     wh = _new_warehouse(spark, "end-to-end")
-    report = pipeline.ingest_all_sources(spark, wh, {t: src[t] for t in TRIP_FEEDS}, src["taxi_zone"])
-    failed = [r.source for r in report.where(~F.coalesce("matches", F.lit(False))).collect()]
-    if failed:
-        raise pipeline.ReconciliationError(f"staging failed for {failed}")
+    report = pipeline.ingest_all_sources(spark, wh, src)
+    pipeline.require_reconciled(report)
     pipeline.load_warehouse(spark, wh, pipeline.staged_feeds(wh), wh.read("taxi_zone"))
     pipeline.refresh_marts(spark, wh)
-    staged = list(pipeline.STAGING_TABLES.values())
-    return pipeline.published_counts(wh, [*staged, "date_dim", "location_dim", "trips_fact", *MARTS])
+    loaded = ["date_dim", "location_dim", "trips_fact", *MARTS]
+    return pipeline.published_counts(wh, {**pipeline.STAGING_TABLES, **{name: name for name in loaded}})
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected against actual rows for the five staged sources, date_dim and location_dim."""
     src = _sources(spark, source_dir)
     wh = _new_warehouse(spark, "reconcile")
-    report = pipeline.ingest_all_sources(spark, wh, {t: src[t] for t in TRIP_FEEDS}, src["taxi_zone"])
+    report = pipeline.ingest_all_sources(spark, wh, src)
+    pipeline.require_reconciled(report)
     staged = report.select(F.col("source").alias("check_name"), F.col("source_rows").alias("expected_rows"),
                            F.col("staged_rows").alias("actual_rows"))
     loc = star.merge_location_dim(None, wh.read("taxi_zone"))
@@ -411,6 +419,7 @@ def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published fact after a fact load that stopped after its write was started again."""
     src = _sources(spark, source_dir)
     wh = _new_warehouse(spark, "resume")
+    pipeline.load_locations(wh, src["taxi_zone"])
     first = pipeline.FactLoad(spark, wh)
     first.run(src, until="write")
     pipeline.FactLoad(spark, wh, run_id=first.run_id).run(src)

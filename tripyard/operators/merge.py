@@ -175,22 +175,29 @@ def ordered_merge(sources: Sequence[MergeSource], keys: Sequence[str],
                        flags=flags)
 
 
-def merge_audit(result: MergeResult, first_order: int = 1, skip: Sequence[str] = ()) -> DataFrame:
+def audit_counts(result: MergeResult) -> dict[str, str]:
+    """Aggregates over the merged rows: per source, the keys it held, inserted and updated."""
+    aggs = {}
+    for i, name in enumerate(result.sources):
+        mine = result.flags[name]
+        earlier = " OR ".join(result.flags[p] for p in result.sources[:i]) or "false"
+        aggs |= {f"c{i}": f"count_if({mine})", f"i{i}": f"count_if({mine} AND NOT ({earlier}))",
+                 f"u{i}": f"count_if({mine} AND ({earlier}))"}
+    return aggs
+
+
+def merge_audit(result: MergeResult, first_order: int = 1, skip: Sequence[str] = (),
+                totals: DataFrame | None = None) -> DataFrame:
     """Per source: rows it held after deduplication, keys it inserted and keys it updated.
 
     A source inserts a key when no earlier source held it and updates it
     otherwise. ``skip`` names sources (such as the existing target) that get
-    no row of their own but still count as earlier holders.
+    no row of their own but still count as earlier holders. ``totals`` holds the
+    ``audit_counts`` in one row, when the write of the merge has already taken them.
     """
-    names = list(result.sources)
-    aggs = []
-    for i, name in enumerate(names):
-        mine = result.flags[name]
-        earlier = " OR ".join(result.flags[p] for p in names[:i]) or "false"
-        aggs += [f"count_if({mine}) AS c{i}", f"count_if({mine} AND NOT ({earlier})) AS i{i}",
-                 f"count_if({mine} AND ({earlier})) AS u{i}"]
-    totals = result.frame.selectExpr(*aggs)
-    reported = [(i, n) for i, n in enumerate(names) if n not in skip]
+    if totals is None:
+        totals = result.frame.selectExpr(*[f"{agg} AS {name}" for name, agg in audit_counts(result).items()])
+    reported = [(i, n) for i, n in enumerate(result.sources) if n not in skip]
     rows = ", ".join(
         f"named_struct('feed', '{n}', 'merge_order', CAST({first_order + k} AS INT), "
         f"'clean_rows', CAST(c{i} AS BIGINT), 'inserted_rows', CAST(i{i} AS BIGINT), "

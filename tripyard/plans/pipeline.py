@@ -11,21 +11,25 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.operators.merge import MergeResult, audit_counts, merge_audit
 from tripyard.operators.quality import QualityError, length_report, null_counts, orphan_ids, repeated_keys
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
 from tripyard.plans.feeds import FACT_FEEDS, FeedSpec, candidate_rows, map_feed
+from tripyard.plans.quality_reports import quarantine_rejected_rows, schema_differences
 from tripyard.schemas import (FOREIGN_KEYS, MARTS, MAX_LENGTHS, PRIMARY_KEYS, TRIP_KEY, UNIQUE_KEYS,
                               required_columns, staging_schema)
 from tripyard.sources.tables import read_zone_csv
-from tripyard.sources.warehouse import Warehouse
+from tripyard.sources.warehouse import PublishConflict, Warehouse, repeat_on_conflict
 
 # Staging table of each raw source.
 STAGING_TABLES = {
@@ -39,12 +43,26 @@ STAGING_TABLES = {
 REPORT_SCHEMA = "source string, source_rows bigint, staged_rows bigint, columns array<string>, matches boolean"
 
 
+log = logging.getLogger(__name__)
+
+
+class SchemaError(ValueError):
+    """A delivered feed does not have the columns declared for it."""
+
+
 class ReconciliationError(RuntimeError):
     """A table holds a different number of rows than the step that filled it expected."""
 
 
 # ---- staging --------------------------------------------------------------------
 
+def require_declared(source: str, rows: DataFrame) -> None:
+    """Refuse rows with a missing, extra or mistyped column."""
+    wrong = [f"{column} ({status})" for _, column, _, _, status in schema_differences(source, rows.schema) if status != "ok"]
+    if wrong:
+        raise SchemaError(f"{source}: {', '.join(wrong)}")
+
+
 def ingest_trip_feed(spark: SparkSession, warehouse: Warehouse, feed: DataFrame, source: str,
                      staging_table: str | None = None) -> DataFrame:
     """Stage a raw feed as it is, unless its staging table exists, and reconcile row counts.
@@ -53,8 +71,10 @@ def ingest_trip_feed(spark: SparkSession, warehouse: Warehouse, feed: DataFrame,
     Like a write in ``ignore`` mode, an existing staging table (even an
     empty one) is left alone, so ``staged_rows`` then reports what it holds.
     When the feed is written, its rows are counted by an observation during
-    that same write, so the feed is read once.
+    that same write, so the feed is read once. A feed whose columns are not
+    the declared ones is refused with ``SchemaError``.
     """
+    require_declared(source, feed)
     staging_table = staging_table or STAGING_TABLES.get(source, source)
     if warehouse.exists(staging_table):
         source_rows = feed.count()
@@ -71,6 +91,7 @@ def zone_lookup_rows(zones: DataFrame | str, spark: SparkSession) -> DataFrame:
     """The zone lookup as declared: from a CSV path, or from rows already loaded."""
     if isinstance(zones, str):
         return read_zone_csv(spark, zones)
+    require_declared("taxi_zone", zones)
     schema = staging_schema("taxi_zone")
     return zones.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -87,26 +108,31 @@ def ingest_zone_lookup(spark: SparkSession, warehouse: Warehouse, zones: DataFra
 
 
 def ingest_all_sources(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str, DataFrame],
-                       zones: DataFrame | str) -> DataFrame:
+                       zones: DataFrame | str | None = None) -> DataFrame:
     """Stage the four feeds (ignore mode) and the zone lookup (replace); one report row each.
 
-    A source that fails is reported with ``matches`` false and does not stop
-    the others.
+    The lookup is ``taxi_zone`` of ``raw`` unless given. A source that is
+    missing or fails is logged, reported with ``matches`` false, and does not stop the others.
     """
     reports = []
-    for source in ("fhv_trips", "fhvhv_trips", "green_trips", "yellow_trips"):
+    for source in STAGING_TABLES:
         try:
-            reports.append(ingest_trip_feed(spark, warehouse, raw[source], source))
+            if source == "taxi_zone":
+                report = ingest_zone_lookup(spark, warehouse, raw[source] if zones is None else zones)
+            else:
+                report = ingest_trip_feed(spark, warehouse, raw[source], source)
         except Exception:
-            reports.append(spark.createDataFrame([(source, None, None, None, False)], REPORT_SCHEMA))
-    try:
-        reports.append(ingest_zone_lookup(spark, warehouse, zones))
-    except Exception:
-        reports.append(spark.createDataFrame([("taxi_zone", None, None, None, False)], REPORT_SCHEMA))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+            log.exception("staging %s failed", source)
+            report = spark.createDataFrame([(source, None, None, None, False)], REPORT_SCHEMA)
+        reports.append(report)
+    return reduce(DataFrame.unionByName, reports)
+
+
+def require_reconciled(report: DataFrame) -> None:
+    """Stop unless every source of an ingest report was staged in full."""
+    failed = [r.source for r in report.where("not coalesce(matches, false)").collect()]
+    if failed:
+        raise ReconciliationError(f"staging failed for {failed}")
 
 
 def staged_feeds(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -135,7 +161,7 @@ def violation_counts(tables: Mapping[str, DataFrame], locations: DataFrame | Non
     """Every constraint check of the given warehouse or mart tables as one DataFrame.
 
     Rows: table_name, check_name (``unique``, ``not_null``, ``max_length``,
-    ``known_location``), column_name, bad_rows and a few example values.
+    ``known_location``), column_name, bad_rows and what they exceed or range over.
     All checks are unioned into one plan, so they run as a single job.
     """
     parts = []
@@ -160,7 +186,7 @@ def violation_counts(tables: Mapping[str, DataFrame], locations: DataFrame | Non
                 parts.append(orphan_ids(df, column, locations, parent_key).agg(
                     F.lit(name).alias("table_name"), F.lit("known_location").alias("check_name"),
                     F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("bad_rows"),
-                    F.array_join(F.slice(F.sort_array(F.collect_list(F.col("_id").cast("string"))), 1, 10), ", ")
+                    F.concat_ws(" to ", F.array_distinct(F.array(F.min("_id"), F.max("_id"))).cast("array<string>"))
                     .alias("examples")))
     out = parts[0]
     for p in parts[1:]:
@@ -179,7 +205,7 @@ def violations(tables: Mapping[str, DataFrame], locations: DataFrame | None = No
         elif r.check_name == "max_length":
             problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} values over {r.examples} characters")
         else:
-            problems.append(f"{r.table_name}.{r.column_name}: unknown location ids [{r.examples}]")
+            problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} unknown location ids [{r.examples}]")
     return sorted(problems)
 
 
@@ -197,6 +223,7 @@ class LoadResult:
     audit: DataFrame | None = None
 
 
+@repeat_on_conflict
 def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str, DataFrame],
                    zones: DataFrame, start: dt.date = star.CALENDAR_START, end: dt.date = star.CALENDAR_END,
                    feeds: Sequence[FeedSpec] = FACT_FEEDS, with_quarantine: bool = False) -> LoadResult:
@@ -210,42 +237,28 @@ def load_warehouse(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str,
     fact load dropped is published beside the fact as ``trips_quarantine``,
     with its feed and reason.
     """
-    tables = warehouse.tables()
-    dates = star.build_date_dim(spark, start, end)
-    old_locations = warehouse.read("location_dim") if "location_dim" in tables else None
-    loc_merge = star.merge_location_dim(old_locations, zones)
-    old_fact = warehouse.read("trips_fact") if "trips_fact" in tables else None
-    fact_merge = star.fact_merge([(spec, raw[spec.table]) for spec in feeds], target=old_fact)
-
-    versions = {
-        "date_dim": warehouse.write_version("date_dim", dates),
-        "location_dim": warehouse.write_version("location_dim", loc_merge.rows()),
-        "trips_fact": warehouse.write_version("trips_fact", star.with_fact_partition(star.fact_rows(fact_merge)),
-                                              partition_by=star.FACT_PARTITION),
-    }
-    written = {name: warehouse.read_entry(entry) for name, entry in versions.items()}
-    require_clean(written, locations=written["location_dim"])
+    dates = warehouse.write_version("date_dim", star.build_date_dim(spark, start, end))
+    calendar, expected_days = warehouse.read_entry(dates), (end - start).days + 1
+    require_clean({"date_dim": calendar})
+    if calendar.count() != expected_days:
+        raise ReconciliationError(f"date_dim holds {calendar.count()} rows, expected {expected_days}")
+    locations, old_locations, location_audit = merge_locations(warehouse, zones)
+    sources = [(spec, raw[spec.table]) for spec in feeds]
+    fact, old_fact, fact_audit = merge_into_fact(warehouse, sources, warehouse.read_entry(locations))
+    versions = {"date_dim": dates, "location_dim": locations, "trips_fact": fact,
+                "location_dim_audit": warehouse.write_version("location_dim_audit", location_audit),
+                "trips_fact_audit": warehouse.write_version("trips_fact_audit", fact_audit)}
     if with_quarantine:
-        from tripyard.plans.quality_reports import quarantine_rejected_rows
-        versions["trips_quarantine"] = warehouse.write_version(
-            "trips_quarantine", quarantine_rejected_rows([(spec, raw[spec.table]) for spec in feeds]))
-
-    expected_days = (end - start).days + 1
-    if written["date_dim"].count() != expected_days:
-        raise ReconciliationError(f"date_dim holds {written['date_dim'].count()} rows, expected {expected_days}")
-    source_audit = star.merge_audit(loc_merge, skip=("target",)).where(F.col("feed") == "source").first()
-    expected_locations = (old_locations.count() if old_locations is not None else 0) + source_audit.inserted_rows
-    if written["location_dim"].count() != expected_locations:
-        raise ReconciliationError(f"location_dim holds {written['location_dim'].count()} rows, expected "
-                                  f"{expected_locations} (earlier rows plus {source_audit.inserted_rows} inserted)")
-    warehouse.publish(versions)
-    return LoadResult(versions=versions, audit=star.fact_merge_audit(fact_merge))
+        versions["trips_quarantine"] = warehouse.write_version("trips_quarantine", quarantine_rejected_rows(sources))
+    warehouse.publish(versions, replaces={"location_dim": old_locations, "trips_fact": old_fact})
+    return LoadResult(versions=versions, audit=fact_audit)
 
 
-def published_counts(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """table_name and row_count of published tables, counted on the executors."""
-    parts = [warehouse.read(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             for n in names]
+def published_counts(warehouse: Warehouse, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """table_name and row_count of published tables, counted on the executors; a mapping gives each table its label."""
+    labels = names if isinstance(names, Mapping) else {n: n for n in names}
+    parts = [warehouse.read(n).agg(F.lit(label).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
+             for label, n in labels.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -277,17 +290,65 @@ def published_marts_long(warehouse: Warehouse) -> DataFrame:
     return mart_plans.marts_long({name: warehouse.read(name) for name in MARTS})
 
 
-# ---- reloads ---------------------------------------------------------------------
+# ---- single tables ---------------------------------------------------------------
+
+def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables, check what was written, replace the published ones together and return them."""
+    versions = {name: warehouse.write_version(name, df) for name, df in tables.items()}
+    written = {name: warehouse.read_entry(entry) for name, entry in versions.items()}
+    require_clean(written)
+    warehouse.publish(versions)
+    return written
+
+
+def _write_merged(warehouse: Warehouse, name: str, merged: MergeResult, rows: DataFrame, partition_by: str | None = None):
+    """Write the ``rows`` of a merge, its flags among them; the new entry, and the merge's ``audit_counts`` in one row."""
+    seen, counts = Observation(), audit_counts(merged)
+    entry = warehouse.write_version(name, rows, partition_by, counts=(seen, counts), unstored=list(merged.flags.values()))
+    return entry, warehouse.spark.createDataFrame([[int(seen.get.get(c) or 0) for c in counts]],
+                                                  ", ".join(f"{c} bigint" for c in counts))
+
+
+def merge_locations(warehouse: Warehouse, zones: DataFrame):
+    """Merge a zone lookup into the published location dimension and check it.
+
+    Returns the new (unpublished) entry, the one it was built from, and the
+    rows the lookup held, inserted and updated.
+    """
+    current = warehouse.tables().get("location_dim")
+    old = None if current is None else warehouse.read_entry(current)
+    merged = star.merge_location_dim(old, zones)
+    entry, totals = _write_merged(warehouse, "location_dim", merged, merged.frame)
+    written, audit = warehouse.read_entry(entry), merge_audit(merged, skip=("target",), totals=totals)
+    require_clean({"location_dim": written})
+    expected = (0 if old is None else old.count()) + audit.first().inserted_rows
+    if written.count() != expected:
+        raise ReconciliationError(f"location_dim holds {written.count()} rows, expected {expected} (earlier rows plus inserted)")
+    return entry, current, audit
+
+
+@repeat_on_conflict
+def load_locations(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
+    """Merge a zone lookup into the published location dimension and return it as published.
+
+    The rows it held, inserted and updated are published beside it as ``location_dim_audit``.
+    """
+    entry, current, audit = merge_locations(warehouse, zones)
+    warehouse.publish({"location_dim": entry, "location_dim_audit": warehouse.write_version("location_dim_audit", audit)},
+                      replaces={"location_dim": current})
+    return warehouse.read_entry(entry)
+
 
-def merge_into_fact(spark: SparkSession, warehouse: Warehouse, feeds: Sequence[tuple[FeedSpec, DataFrame]],
-                    check_locations: bool = True):
-    """Merge feeds into the published fact, rewriting only the pickup dates they touch.
+def merge_into_fact(warehouse: Warehouse, feeds: Sequence[tuple[FeedSpec, DataFrame]], locations: DataFrame | None = None):
+    """Merge feeds into the published fact, rewriting and checking only the pickup dates they touch.
 
     The touched dates are read from the cleaned rows themselves (a distinct
     date list, one row per day), not from file names, so late or early trips
     land in their own dates. Only those date partitions of the old fact take
     part in the merge; every other partition is carried over untouched.
-    Returns the merge result and the new (unpublished) fact entry.
+    Every location id must be in ``locations``, by default the published dimension. Returns
+    the new (unpublished) fact entry, the one it was built from, and the clean
+    rows, inserted and updated keys per feed, counted by the tasks that write.
     """
     current = warehouse.tables().get("trips_fact")
     dates: set[str] = set()
@@ -297,22 +358,30 @@ def merge_into_fact(spark: SparkSession, warehouse: Warehouse, feeds: Sequence[t
             dates |= {r[0] for r in rows.select(F.to_date("pickup_datetime").cast("string")).distinct().collect()}
     old = warehouse.read_entry(current, partitions=dates) if current is not None else None
     merged = star.fact_merge(feeds, target=old)
-    entry = warehouse.write_version("trips_fact", star.with_fact_partition(star.fact_rows(merged)),
-                                    partition_by=star.FACT_PARTITION)
-    full = warehouse.replace_partitions("trips_fact", entry)
-    locations = warehouse.read("location_dim") if check_locations and warehouse.exists("location_dim") else None
-    require_clean({"trips_fact": warehouse.read_entry(full)}, locations=locations)
-    return merged, full
+    rows = star.with_fact_partition(star.fact_rows(merged, keep=list(merged.flags.values())))
+    entry, totals = _write_merged(warehouse, "trips_fact", merged, rows, star.FACT_PARTITION)
+    require_clean({"trips_fact": warehouse.read_entry(entry)},
+                  locations=warehouse.read("location_dim") if locations is None else locations)
+    audit = star.fact_merge_audit(merged, totals)
+    return warehouse.replace_partitions(current, entry), current, audit
 
 
-def reload_feed(spark: SparkSession, warehouse: Warehouse, spec: FeedSpec, raw: DataFrame) -> DataFrame:
-    """Merge a later delivery of a feed into the published fact and publish the new version.
+@repeat_on_conflict
+def load_feeds(spark: SparkSession, warehouse: Warehouse, feeds: Sequence[tuple[FeedSpec, DataFrame]]) -> DataFrame:
+    """Merge feeds into the published fact, publish the new version and return the merge audit.
 
-    Returns the merge audit (clean rows, inserted and updated keys).
+    The audit (clean rows, inserted and updated keys per feed) is published
+    beside the fact as ``trips_fact_audit``.
     """
-    merged, entry = merge_into_fact(spark, warehouse, [(spec, raw)])
-    warehouse.publish({"trips_fact": entry})
-    return star.fact_merge_audit(merged)
+    entry, current, audit = merge_into_fact(warehouse, feeds)
+    warehouse.publish({"trips_fact": entry, "trips_fact_audit": warehouse.write_version("trips_fact_audit", audit)},
+                      replaces={"trips_fact": current})
+    return audit
+
+
+def reload_feed(spark: SparkSession, warehouse: Warehouse, spec: FeedSpec, raw: DataFrame) -> DataFrame:
+    """Merge a later delivery of one feed into the published fact, as :func:`load_feeds` does."""
+    return load_feeds(spark, warehouse, [(spec, raw)])
 
 
 def fact_snapshot_diff(before: DataFrame, spec: FeedSpec, delivery: DataFrame) -> DataFrame:
@@ -358,7 +427,7 @@ class FactLoad:
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def finished_version(self):
-        """The fact entry this run wrote, or None when its write has not finished."""
+        """The fact entry this run wrote and the one it replaces, or None when its write has not finished."""
         path, fs = self._fs()
         if not fs.exists(path):
             return None
@@ -386,22 +455,28 @@ class FactLoad:
         done = self.finished_version()
         if done:
             return done
-        _merged, entry = merge_into_fact(self.spark, self.warehouse,
-                                         [(spec, raw[spec.table]) for spec in feeds], check_locations=False)
-        self._record(entry)
-        return entry
+        entry, current, _audit = merge_into_fact(self.warehouse, [(spec, raw[spec.table]) for spec in feeds])
+        self._record({"entry": entry, "replaces": current})
+        return self.finished_version()
 
     def publish(self) -> None:
-        version = self.finished_version()
-        if version is None:
+        """Publish the finished write; ``PublishConflict`` if another job has published the fact since it began."""
+        done = self.finished_version()
+        if done is None:
             raise RuntimeError(f"run {self.run_id} has no finished write to publish")
-        if self.warehouse.tables().get("trips_fact") != version:
-            self.warehouse.publish({"trips_fact": version})
+        if not self.warehouse.was_published("trips_fact", done["entry"]):
+            self.warehouse.publish({"trips_fact": done["entry"]}, replaces={"trips_fact": done["replaces"]})
 
     def run(self, raw: Mapping[str, DataFrame], feeds: Sequence[FeedSpec] = FACT_FEEDS,
             until: str | None = None) -> None:
-        """Run the steps in order; ``until='write'`` stops after the write (stage only)."""
+        """Run the steps in order; ``until='write'`` stops after the write (stage only).
+
+        If another job published the fact meanwhile, the feeds are merged into that one instead.
+        """
         self.write(raw, feeds)
         if until == "write":
             return
-        self.publish()
+        try:
+            self.publish()
+        except PublishConflict:
+            load_feeds(self.spark, self.warehouse, [(spec, raw[spec.table]) for spec in feeds])

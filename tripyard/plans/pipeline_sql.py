@@ -38,8 +38,8 @@ LOAD_WAREHOUSE_SQL = (
 
 # Rows of every table a full run publishes: staging, warehouse and marts.
 WAREHOUSE_END_TO_END_SQL = (
-    " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {s}"
-                       for s, t in _SOURCES.items())
+    " UNION ALL ".join(f"SELECT '{s}' AS table_name, count(*) AS row_count FROM {s}"
+                       for s in _SOURCES)
     + " UNION ALL " + LOAD_WAREHOUSE_SQL
     + " UNION ALL SELECT 'daily_trip_totals', count(*) FROM (" + DAILY_TRIP_TOTALS_SQL + ") a"
     + " UNION ALL SELECT 'top_zone_fare', count(*) FROM (" + TOP_ZONE_FARE_SQL + ") b"

@@ -260,27 +260,25 @@ def profile_raw_feeds(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([profile_table(df, name) for name, df in tables.items()])
 
 
+def schema_differences(table: str, found: StructType) -> list[tuple]:
+    """(table, column, declared type, found type, status) of every declared or found column of a raw table."""
+    declared = {f.name.lower(): f for f in staging_schema(table).fields}
+    have, rows = {f.name.lower(): f for f in found.fields}, []
+    for key in [*declared, *(k for k in have if k not in declared)]:
+        want, got = declared.get(key), have.get(key)
+        status = ("missing" if got is None else "extra" if want is None
+                  else "ok" if got.dataType == want.dataType else "type_mismatch")
+        rows.append((table, (want or got).name, want and want.dataType.simpleString(), got and got.dataType.simpleString(), status))
+    return rows
+
+
 def schema_conformance(spark: SparkSession, tables: Mapping[str, StructType]) -> DataFrame:
     """Each raw table's columns against its declared staging schema, names matched without case.
 
     Status is ``ok``, ``missing``, ``extra`` or ``type_mismatch``. Only the
     schemas are compared; no data is read.
     """
-    rows = []
-    for table, found in tables.items():
-        declared = staging_schema(table)
-        have = {f.name.lower(): f for f in found.fields}
-        want = {f.name.lower(): f for f in declared.fields}
-        for f in declared.fields:
-            g = have.get(f.name.lower())
-            if g is None:
-                rows.append((table, f.name, f.dataType.simpleString(), None, "missing"))
-            else:
-                status = "ok" if g.dataType == f.dataType else "type_mismatch"
-                rows.append((table, f.name, f.dataType.simpleString(), g.dataType.simpleString(), status))
-        for g in found.fields:
-            if g.name.lower() not in want:
-                rows.append((table, g.name, None, g.dataType.simpleString(), "extra"))
+    rows = [row for table, found in tables.items() for row in schema_differences(table, found)]
     return spark.createDataFrame(rows, "table_name string, column_name string, declared_type string, "
                                        "found_type string, status string")
 

@@ -71,7 +71,7 @@ def merge_location_dim(target: DataFrame | None, zones: DataFrame, check: str =
     if check == "now":
         dupes = repeated_keys(source, ["location_id"])
         if dupes.limit(1).count():
-            ids = [r["location_id"] for r in dupes.orderBy("location_id").limit(20).collect()]
+            ids = [r["location_id"] for r in dupes.orderBy("location_id").collect()]
             raise DuplicateKeyError(f"zone lookup repeats location ids {ids}; merge refused")
     old = target.select("location_id", *LOCATION_COLUMNS) if target is not None else None
     error = "zone lookup repeats location id; merge refused" if check == "lazy" else None
@@ -98,9 +98,9 @@ def fact_merge(feeds: Sequence[tuple[FeedSpec, DataFrame]], target: DataFrame |
     return ordered_merge(sources, TRIP_KEY, columns, keep_picks=keep_picks)
 
 
-def fact_rows(result: MergeResult) -> DataFrame:
-    """Merged trips in the fact's column order, each with its repeatable trip id."""
-    return result.frame.selectExpr(f"{trip_id_sql()} AS trip_id", *FACT_COLUMNS[1:])
+def fact_rows(result: MergeResult, keep: Sequence[str] = ()) -> DataFrame:
+    """Merged trips in the fact's column order, each with its repeatable trip id; ``keep`` adds columns of the merge."""
+    return result.frame.selectExpr(f"{trip_id_sql()} AS trip_id", *FACT_COLUMNS[1:], *keep)
 
 
 def build_trips_fact(feeds: Sequence[tuple[FeedSpec, DataFrame]],
@@ -114,6 +114,6 @@ def fact_feeds(raw: Mapping[str, DataFrame]) -> list[tuple[FeedSpec, DataFrame]]
     return [(spec, raw[spec.table]) for spec in FACT_FEEDS]
 
 
-def fact_merge_audit(result: MergeResult) -> DataFrame:
+def fact_merge_audit(result: MergeResult, totals: DataFrame | None = None) -> DataFrame:
     """Clean rows, inserted and updated keys per feed of a fact merge."""
-    return merge_audit(result, first_order=1, skip=("target",))
+    return merge_audit(result, first_order=1, skip=("target",), totals=totals)

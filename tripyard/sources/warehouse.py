@@ -24,9 +24,12 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable, Sequence
+from functools import wraps
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST_DIR = "_manifests"
 VERSION_DIR = "_versions"
@@ -36,6 +39,18 @@ class PublishConflict(RuntimeError):
     """Another job published between our read of the manifest and our publish."""
 
 
+def repeat_on_conflict(merge: Callable) -> Callable:
+    """Run a merge again, from the tables as they are by then, each time another job publishes before it does."""
+    @wraps(merge)
+    def run(*args, **kwargs):
+        while True:
+            try:
+                return merge(*args, **kwargs)
+            except PublishConflict:
+                continue
+    return run
+
+
 class Warehouse:
     """Versioned tables under one root folder."""
 
@@ -100,21 +115,30 @@ class Warehouse:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{VERSION_DIR}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
-    def write_version(self, name: str, df: DataFrame, partition_by: str | None = None):
+    def write_version(self, name: str, df: DataFrame, partition_by: str | None = None,
+                      counts: tuple[Observation, dict[str, str]] | None = None, unstored: Sequence[str] = ()):
         """Write ``df`` as a new, unpublished version of ``name`` and return its manifest entry.
 
         Without ``partition_by`` the entry is the version folder. With it, the
         partition column (derived by the caller, e.g. the pickup date) is used
-        only for the folder layout and left out of the stored rows.
+        only for the folder layout and left out of the stored rows. ``counts``
+        names aggregates that the writing tasks take of the rows; columns that
+        only they need are ``unstored``.
         """
         path = self.new_version_path(name)
+
+        def counted(rows: DataFrame) -> DataFrame:
+            if counts is not None:
+                rows = rows.observe(counts[0], *[F.expr(agg).alias(alias) for alias, agg in counts[1].items()])
+            return rows.drop(*unstored)
+
         if partition_by is None:
-            df.write.mode("errorifexists").parquet(path)
+            counted(df).write.mode("errorifexists").parquet(path)
             return path
-        rows = df.drop(partition_by)
+        rows = df.drop(partition_by, *unstored)
         # Rebalancing groups rows of one partition value into few tasks (few files per
         # folder) while adaptive execution still splits a value that is much larger than the rest.
-        (df.hint("rebalance", partition_by).write.mode("errorifexists")
+        (counted(df.hint("rebalance", partition_by)).write.mode("errorifexists")
          .partitionBy(partition_by).parquet(path))
         prefix = f"{partition_by}="
         parts = {}
@@ -125,24 +149,34 @@ class Warehouse:
                 parts[unquote(leaf[len(prefix):])] = f"{path}/{leaf}"
         return {"partition_by": partition_by, "schema": rows.schema.json(), "partitions": parts}
 
-    def replace_partitions(self, name: str, entry: dict) -> dict:
-        """The published entry of ``name`` with the partitions of ``entry`` swapped in."""
-        current = self.manifest()["tables"].get(name)
+    @staticmethod
+    def replace_partitions(current, entry: dict) -> dict:
+        """The entry ``current`` (or None) with the partitions of ``entry`` swapped in."""
         parts = dict(current["partitions"]) if isinstance(current, dict) else {}
         parts.update(entry["partitions"])
         return {**entry, "partitions": parts}
 
-    def publish(self, versions: dict, expected_sequence: int | None = None) -> int:
+    def was_published(self, name: str, entry) -> bool:
+        """Whether any manifest so far named this version of a table."""
+        return any(json.loads(self._read_text(f"{self.root}/{MANIFEST_DIR}/{manifest}"))["tables"].get(name) == entry
+                   for manifest in reversed(self._manifest_names()))
+
+    def publish(self, versions: dict, expected_sequence: int | None = None, replaces: dict | None = None) -> int:
         """Make the given versions current, all together; return the new sequence number.
 
         The manifest is written to a hidden file and renamed to its final,
         sequence-numbered name; the rename fails if another publish took that
         number, in which case nothing changes and ``PublishConflict`` is raised.
+        So it is when a table of ``replaces`` no longer has the version given
+        there (None: no version), the one that the new version was built from.
         """
         current = self.manifest()
         if expected_sequence is not None and current["sequence"] != expected_sequence:
             raise PublishConflict(f"manifest moved from {expected_sequence} to {current['sequence']}")
         tables = dict(current["tables"])
+        for name, entry in (replaces or {}).items():
+            if tables.get(name) != entry:
+                raise PublishConflict(f"{name} was published by another job meanwhile")
         tables.update(versions)
         seq = current["sequence"] + 1
         body = json.dumps({"sequence": seq, "tables": tables,
@@ -168,6 +202,10 @@ class Warehouse:
         self.publish(versions)
         return versions
 
+    def write_and_read(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish ``df`` as ``name`` and return the published table."""
+        return self.read_entry(self.write_and_publish({name: df})[name])
+
     def create_if_absent(self, name: str, df: DataFrame) -> bool:
         """Stage ``df`` as ``name`` unless the table exists (even empty); True when written."""
         if self.exists(name):
