@@ -150,37 +150,55 @@ def test_stream_restart_does_not_repeat_work(spark, sf001, tmp_path):
 def test_forecast_matches_brute_force(spark):
     import datetime as dt
 
-    import pandas as pd
-
     from tripyard.plans import models
-    # Made-up trips: location 1 busy every day, location 2 only on a few days, one stray old pickup.
-    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(10)]
-    rows = [(dt.datetime.combine(d, dt.time(8)), 1) for d in days for _ in range(1 + d.day % 3)]
-    rows += [(dt.datetime(2023, 1, 3, 9), 2), (dt.datetime(2023, 1, 7, 9), 2), (dt.datetime(2019, 5, 1, 9), 2)]
-    fact = spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, pickup_location_id int")
-    end = dt.date(2023, 1, 10)
+    # Made-up trips: location 1 busy every day, location 2 only on a few days, with a stray old pickup and one in March.
+    busy = [(dt.date(2023, 1, 1) + dt.timedelta(days=i), 1) for i in range(20)]
+    rows = [(day, loc) for day, loc in busy for _ in range(1 + day.day % 3)]
+    rows += [(dt.date(2023, 1, 3), 2), (dt.date(2023, 1, 7), 2), (dt.date(2019, 5, 1), 2), (dt.date(2023, 3, 4), 2)]
+    fact = spark.createDataFrame([(dt.datetime.combine(d, dt.time(8)), loc) for d, loc in rows],
+                                 "pickup_datetime timestamp_ntz, pickup_location_id int")
     got = {(r.pickup_location_id, r.forecast_date): (r.forecast_trips, r.actual_trips)
-           for r in models.daily_zone_demand_forecast(fact, history_days=3, end=end).collect()}
-    frame = pd.DataFrame(rows, columns=["ts", "loc"])
-    frame = frame[(frame.ts.dt.date >= dt.date(2023, 1, 1)) & (frame.ts.dt.date <= end)]
+           for r in models.daily_zone_demand_forecast(fact, history_days=3).collect()}
     expected = {}
-    for loc in sorted(frame["loc"].unique()):
-        counts = frame[frame["loc"] == loc].groupby(frame.ts.dt.date).size()
-        series = [(d, float(counts.get(d, 0))) for d in days + [end + dt.timedelta(days=1)]]
+    for loc in (1, 2):
+        first = min(d for d, own in rows if own == loc)
+        series = [(first + dt.timedelta(days=i), 0) for i in range((dt.date(2023, 3, 8) - first).days)]
+        series = [(d, rows.count((d, loc))) for d, _ in series]
         for i in range(1, len(series)):
-            d = series[i][0]
-            recent = [v for _, v in series[max(0, i - 3):i]]
-            before = [v for _, v in series[:i]]
-            same = [v for e, v in series[:i] if e.weekday() == d.weekday()]
-            mean_all = sum(before) / len(before)
-            ratio = (sum(same) / len(same) / mean_all) if same and mean_all > 0 else 1.0
-            actual = int(series[i][1]) if d <= end else None
-            expected[(loc, d)] = (sum(recent) / len(recent) * ratio, actual)
+            day, recent = series[i][0], [n for _, n in series[max(0, i - 3):i]]
+            same = [n for d, n in series[:i] if d.weekday() == day.weekday()]
+            ratio = sum(same) / len(same) / (sum(n for _, n in series[:i]) / i) if same else 1.0
+            if sum(recent):
+                expected[(loc, day)] = (sum(recent) / len(recent) * ratio, series[i][1] if day <= dt.date(2023, 3, 4) else None)
     assert set(got) == set(expected)
     for key, (forecast, actual) in expected.items():
         assert abs(got[key][0] - forecast) < 1e-9 and got[key][1] == actual
 
 
+def test_fares_are_judged_by_route_and_in_small_groups_too(spark):
+    import datetime as dt
+
+    from tripyard.plans import models
+    # Made-up fares: route 1-2 costs 10 to 12 dollars, route 3-4 five times as much; route 5-6 has five trips, one absurd.
+    start = dt.datetime(2023, 3, 4, 8)
+    rows = [(1, 2, 10.0 + i % 3) for i in range(40)] + [(3, 4, 50.0 + i % 3) for i in range(40)]
+    rows += [(1, 2, 51.0), (5, 6, 11.0), (5, 6, 12.0), (5, 6, 50.0), (5, 6, 51.0), (5, 6, 900.0)]
+    fact = spark.createDataFrame(
+        [(start + dt.timedelta(seconds=i), start + dt.timedelta(minutes=30), pu, do, 2.5, fare) for i, (pu, do, fare) in enumerate(rows)],
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id int, dropoff_location_id int, "
+        "trip_distance double, fare_amount double")
+    flagged = {(r.pickup_location_id, r.fare_amount, r.flag) for r in models.fare_anomaly_flags(fact).collect()}
+    assert flagged == {(1, 51.0, "high"), (5, 900.0, "high")}
+
+
+def test_a_large_group_of_repeated_rows_is_shared_by_several_tasks(spark):
+    from tripyard.operators.joins import repeat_rows
+    rows = spark.createDataFrame([("a", 400_000), ("b", 1), ("c", 0)], "x string, n long")
+    per_task = repeat_rows(rows, "n").groupBy("x", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 400_001
+    assert sum(r.x == "a" for r in per_task) > 2
+
+
 def test_stream_upsert_over_several_batches_equals_batch_load(spark, sf001, tmp_path):
     from tripyard.sources.warehouse import Warehouse
     from tripyard.streaming import trips

@@ -9,11 +9,13 @@ iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from tripyard.session import ensure_checkpoint_dir
+from tripyard.session import ensure_checkpoint_dir, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -23,13 +25,13 @@ def _cut(df: DataFrame) -> DataFrame:
     for the count that makes the checkpoint eager happens once.
     """
     df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = df.checkpoint()
+    kept = df.checkpoint()
     df.unpersist()
-    return stored
+    return kept
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                      max_iterations: int = 2000, block: int = 10) -> DataFrame:
+                      block: int = 10) -> DataFrame:
     """PageRank of a directed, weighted graph given as ``(src, dst, weight)`` rows.
 
     A node passes ``damping`` of its rank to its successors in proportion to
@@ -40,7 +42,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    edges = stored(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "edges")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = (edges.join(out_weight, "src")
                    .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
@@ -66,10 +68,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     # step is checkpointed: the plan of the next step starts from a stored table instead
     # of doubling with every iteration.
     ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for done in range(1, max_iterations + 1):
+    for done in count(1):
         previous = ranks
         ranks = _cut(step(previous))
-        if done % block == 0 or done == max_iterations:
+        if done % block == 0:
             change = (ranks.join(previous.withColumnRenamed("rank", "_prev"), "node")
                       .agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
             if change is None or change <= tolerance:
@@ -79,7 +81,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     return ranks
 
 
-def hops_from(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, source) -> DataFrame:
     """Fewest edges from ``source`` to every node it reaches in a directed graph of ``(src, dst)`` rows.
 
     Breadth-first: each round joins the newest frontier with the edges and
@@ -92,9 +94,7 @@ def hops_from(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame:
                  .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     visited = _cut(spark.range(1).select(F.lit(source).alias("node"), F.lit(0).alias("hops")))
     frontier = visited
-    hops = 0
-    while hops < max_hops:
-        hops += 1
+    for hops in count(1):
         reached = (frontier.join(adjacency, frontier.node == adjacency.src)
                    .select(F.col("dst").alias("node")).distinct()
                    .join(visited.select("node"), "node", "left_anti")

@@ -23,20 +23,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count of 0 or less vanish).
 
-    Rows standing for up to ``chunk`` copies are expanded where they are. A row
-    standing for a larger group of identical rows is first cut into chunks,
-    which are spread over the cluster, and only then expanded, so no single
-    task has to generate the whole group.
+    Every row is first cut into chunks of at most ``chunk`` copies, which are
+    spread over the cluster by row and chunk number and only then expanded, so
+    no single task has to generate a large group. The number of partitions is
+    stated, because adaptive execution would merge the still tiny ones.
     """
     n = F.col(count_col)
     others = [c for c in df.columns if c != count_col]
-    small = (df.where((n > 0) & (n <= chunk))
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
-             .select(*others))
-    chunks = (df.where(n > chunk)
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
-              .withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int")))
-    big = (chunks.repartition("_chunk")
-           .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size"))))
-           .select(*others))
-    return small.unionByName(big)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.where(n > 0)
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+            .withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int"))
+            .repartition(partitions, *others, "_chunk")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size"))))
+            .select(*others))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.columns import minutes_between
 from tripyard.operators.joins import broadcast_if_small
-from tripyard.plans.star import CALENDAR_END, CALENDAR_START
 from tripyard.schemas import TRIP_KEY
+from tripyard.session import stored
 
 # Trips picked up from this day on form the held-out week; earlier trips train the models.
 HOLDOUT_START = dt.date(2023, 1, 25)
@@ -80,9 +80,10 @@ def trip_duration_model(fact: DataFrame, max_minutes: float = 240.0) -> DataFram
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     rows = _time_features(fact.select(*TRIP_KEY, "trip_distance", minutes.alias("minutes"))
                           .where((F.col("minutes") > 0) & (F.col("minutes") <= max_minutes)))
+    rows = stored(rows, "trip-minutes")
     train, held_out = _split(rows)
-    pu_mean = train.groupBy("pickup_location_id").agg(F.avg("minutes").alias("_pu_mean"))
-    do_mean = train.groupBy("dropoff_location_id").agg(F.avg("minutes").alias("_do_mean"))
+    pu_mean = stored(train.groupBy("pickup_location_id").agg(F.avg("minutes").alias("_pu_mean")), "pickup-minutes")
+    do_mean = stored(train.groupBy("dropoff_location_id").agg(F.avg("minutes").alias("_do_mean")), "dropoff-minutes")
     overall = train.agg(F.avg("minutes")).scalar()
 
     def features(df: DataFrame) -> DataFrame:
@@ -114,6 +115,7 @@ def zone_demand_clusters(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFram
                     *[F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(f"h{h}") for h in range(24)]))
     shares = profile.select("pickup_location_id", "trips", F.col("_peak.hour").alias("peak_hour"),
                             *[(F.col(f"h{h}") / F.col("trips")).alias(f"s{h}") for h in range(24)])
+    shares = stored(shares, "hour-shares")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"s{h}" for h in range(24)], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -125,69 +127,72 @@ def zone_demand_clusters(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFram
                                           F.col("peak_hour").cast("int"))
 
 
-def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7, start: dt.date = CALENDAR_START,
-                               end: dt.date = CALENDAR_END) -> DataFrame:
+def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7) -> DataFrame:
     """Forecast each pickup location's trips for the next day from the days before.
 
-    The period is the calendar from ``start`` to ``end`` (trips outside it are
-    left out, so a stray old pickup cannot stretch a location's history over
-    years). Per location every calendar day is filled in, days without trips
-    counting 0, plus the day after the calendar. The forecast for day d+1 is
-    the mean of the ``history_days`` days up to d, adjusted by the location's
-    ratio for that weekday (its mean on that weekday over its mean on all
-    days, both from days up to d). Returns pickup_location_id, forecast_date,
-    forecast_trips and actual_trips (NULL for the day after the calendar).
+    A forecast is made for every day with a trip in the ``history_days`` before
+    it. It is the mean of those days, days without trips counting 0, adjusted
+    by the location's ratio for that weekday (its mean on that weekday over
+    its mean on all days, both since its first trip). Returns
+    pickup_location_id, forecast_date, forecast_trips and actual_trips (NULL
+    after the last day that has any trip).
     """
-    day = F.to_date("pickup_datetime")
-    daily = (fact.where((day >= F.lit(start)) & (day <= F.lit(end)))
-             .groupBy("pickup_location_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n")))
-    last = end + dt.timedelta(days=1)
-    grid = (daily.select("pickup_location_id").distinct()
-            .select("pickup_location_id",
-                    F.explode(F.sequence(F.lit(start), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day")))
-    filled = (grid.join(daily, ["pickup_location_id", "day"], "left")
-              .withColumn("n", F.coalesce("n", F.lit(0)).cast("double"))
-              .withColumn("_wd", F.dayofweek("day")))
-    by_day = Window.partitionBy("pickup_location_id").orderBy("day")
-    recent = by_day.rowsBetween(-history_days, -1)
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    same_wd = Window.partitionBy("pickup_location_id", "_wd").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    scored = (filled
-              .withColumn("_recent", F.avg("n").over(recent))
-              .withColumn("_all", F.avg("n").over(so_far))
-              .withColumn("_wd_mean", F.avg("n").over(same_wd))
-              .withColumn("_ratio", F.when(F.col("_all") > 0, F.col("_wd_mean") / F.col("_all")).otherwise(1.0)))
-    return (scored.where(F.col("_recent").isNotNull())
-            .select(F.col("pickup_location_id").cast("int"), F.col("day").alias("forecast_date"),
-                    (F.col("_recent") * F.coalesce("_ratio", F.lit(1.0))).alias("forecast_trips"),
-                    F.when(F.col("day") <= F.lit(end), F.col("n").cast("bigint")).alias("actual_trips")))
+    daily = stored(fact.groupBy("pickup_location_id", F.to_date("pickup_datetime").alias("day"))
+                   .agg(F.count("*").alias("n")), "daily-pickups")
+    # Each day with trips, and the days it helps to forecast.
+    days = (daily.select("pickup_location_id", "n", F.posexplode(F.expr(f"sequence(day, date_add(day, {history_days}))")).alias("_ahead", "day"))
+            .groupBy("pickup_location_id", "day").agg(F.sum(F.when(F.col("_ahead") == 0, F.col("n")).otherwise(0)).alias("n"))
+            .withColumn("_number", F.unix_date("day")).withColumn("_wd", F.dayofweek("day")))
+    location = Window.partitionBy("pickup_location_id").orderBy("_number")
+    weekday = Window.partitionBy("pickup_location_id", "_wd").orderBy("_number")
+    past = (Window.unboundedPreceding, -1)
+    age = F.col("_number") - F.min("_number").over(location)
+    scored = (days.withColumn("_age", age)
+              .withColumn("_recent", F.sum("n").over(location.rangeBetween(-history_days, -1)) / F.least("_age", F.lit(history_days)))
+              .withColumn("_all", F.sum("n").over(location.rangeBetween(*past)) / F.col("_age"))
+              .withColumn("_same", F.sum("n").over(weekday.rangeBetween(*past)) / F.nullif(F.floor(F.col("_age") / 7), F.lit(0)))
+              .where("_recent > 0"))
+    last = daily.agg(F.max("day")).scalar()
+    return scored.select(F.col("pickup_location_id").cast("int"), F.col("day").alias("forecast_date"),
+                         (F.col("_recent") * F.when(F.col("_age") < 7, 1.0).otherwise(F.coalesce("_same", F.lit(0.0)) / F.col("_all")))
+                         .alias("forecast_trips"),
+                         F.when(F.col("day") <= last, F.col("n")).alias("actual_trips"))
+
+
+# What a fare is compared with: the first of these groups that holds enough trips.
+FARE_GROUPS = (("pickup_location_id", "dropoff_location_id", "distance_band", "pickup_hour"),
+               ("pickup_location_id", "dropoff_location_id", "distance_band"),
+               ("distance_band", "pickup_hour"), ("distance_band",), ())
 
 
 def fare_anomaly_flags(fact: DataFrame, fence: float = 3.0, accuracy: int = 1000, min_group: int = 20) -> DataFrame:
-    """Trips whose fare is unusual for their distance band and hour of day.
-
-    Trips with a distance and a fare are grouped by distance band (whole miles,
-    the last band open-ended from 30) and pickup hour; each group's quartiles
-    come from ``percentile_approx`` (a bounded sketch per group). A trip is
-    flagged when its fare lies more than ``fence`` interquartile ranges
-    outside its group's quartiles; groups with fewer than ``min_group`` trips
-    have no stable quartiles and flag nothing. Returns the flagged trips with
-    the group's median fare and the bounds.
+    """Trips whose fare is unusual for their route, distance and hour of day.
+
+    Fares per mile are compared among trips of the same route, distance (in
+    whole miles) and pickup hour. Where fewer than ``min_group`` trips agree in
+    all of these, quartiles would mean little, so the trip is compared with
+    the next wider group of ``FARE_GROUPS``, in the end with all trips. It is
+    flagged if its fare lies more than ``fence`` interquartile ranges outside
+    the group's quartiles. Returns the flagged trips with the fare that the
+    group's median and bounds give for their distance.
     """
-    band = F.least(F.floor("trip_distance"), F.lit(30)).cast("int")
-    trips = (fact.where(F.col("trip_distance").isNotNull() & (F.col("trip_distance") > 0)
-                        & F.col("fare_amount").isNotNull())
-             .select(*TRIP_KEY, "trip_distance", "fare_amount", band.alias("distance_band"),
-                     F.hour("pickup_datetime").alias("pickup_hour")))
-    stats = (trips.groupBy("distance_band", "pickup_hour")
-             .agg(F.count(F.lit(1)).alias("group_trips"),
-                  F.percentile_approx("fare_amount", [0.25, 0.5, 0.75], accuracy).alias("_q"))
-             .select("distance_band", "pickup_hour", "group_trips", F.col("_q")[1].alias("median_fare"),
-                     (F.col("_q")[0] - fence * (F.col("_q")[2] - F.col("_q")[0])).alias("low_fence"),
-                     (F.col("_q")[2] + fence * (F.col("_q")[2] - F.col("_q")[0])).alias("high_fence")))
-    judged = trips.join(broadcast_if_small(stats), ["distance_band", "pickup_hour"])
+    trips = stored(fact.where("trip_distance > 0 and not isnan(trip_distance) and fare_amount is not null")
+                   .select(*TRIP_KEY, "trip_distance", "fare_amount", F.floor("trip_distance").cast("int").alias("distance_band"),
+                           F.hour("pickup_datetime").alias("pickup_hour")), "fares")
+    judged = trips.withColumn("_q", F.lit(None).cast("array<double>"))
+    for group in FARE_GROUPS:
+        quartiles = (trips.groupBy(*group).agg(F.count("*").alias("_n"), F.percentile_approx(
+            F.col("fare_amount") / F.col("trip_distance"), [0.25, 0.5, 0.75], accuracy).alias("_wider")))
+        if group:
+            quartiles = stored(quartiles.where(F.col("_n") >= min_group).drop("_n"), "fare-quartiles")
+            judged = judged.join(broadcast_if_small(quartiles), list(group), "left")
+        else:
+            judged = judged.withColumn("_wider", quartiles.select("_wider").scalar())
+        judged = judged.withColumn("_q", F.coalesce("_q", "_wider")).drop("_wider")
+    low, median, high = (F.col("_q")[i] * F.col("trip_distance") for i in range(3))
     flag = (F.when(F.col("fare_amount") > F.col("high_fence"), "high")
             .when(F.col("fare_amount") < F.col("low_fence"), "low"))
-    return (judged.withColumn("flag", flag).where(F.col("flag").isNotNull() & (F.col("group_trips") >= min_group))
+    return (judged.withColumn("median_fare", median).withColumn("low_fence", low - fence * (high - low))
+            .withColumn("high_fence", high + fence * (high - low)).withColumn("flag", flag).where("flag is not null")
             .select(*TRIP_KEY, "trip_distance", "fare_amount", "distance_band", "pickup_hour", "median_fare",
                     "low_fence", "high_fence", "flag"))
