@@ -152,8 +152,6 @@ def _match(sent: Broadcast, window: int, gram: int) -> Column:
     return match.asNondeterministic()
 
 
-
-
 def with_benchmark_overlap(documents: DataFrame, benchmark: DataFrame, output: str, *, text: str = "text",
                            item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
                            gram: int = GRAM, block_windows: int = BLOCK_WINDOWS) -> DataFrame:

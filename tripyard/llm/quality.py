@@ -159,7 +159,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc
 
     The examples are those with the smallest hashes of their ids; every fifth
     only sets the temperature. Labels other than 0 and 1, and labels without a
-    document, are left out. Without examples every text scores 0.5.
+    document, are left out; an id with several labels or texts is one example.
+    Without examples every text scores 0.5.
     """
     vectors = word_vectors(documents, text)
     sent = documents.sparkSession.sparkContext.broadcast(vectors)
@@ -175,7 +176,9 @@ def train_quality(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc
     chosen = (labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
               .where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = (documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-                .join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id").alias("doc_id"), "label", "text")
+                .join(F.broadcast(chosen), "doc_id")
+                .groupBy(F.xxhash64("doc_id").alias("doc_id")).agg(F.min(F.struct("label", "text")).alias("one"))
+                .select("doc_id", "one.label", "one.text")
                 .mapInArrow(pool, "doc_id long, label int, pooled array<float>").orderBy("doc_id", "pooled").toArrow())
     x = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).astype(float)
     y = examples["label"].to_numpy().astype(float)

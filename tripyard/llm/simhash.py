@@ -156,33 +156,39 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
 
 def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """``(doc_id, fp, component)``: each document's fingerprint and the smallest document id reachable from it.
+    """``(doc_id, fp, component, digest, first)``: each document's fingerprint and the smallest id reachable from it.
 
     Documents are linked if their fingerprints differ in at most ``radius``
     bits; texts without words share fingerprint zero and are linked like any
-    other. There is one row per input row, repeated ones too. An empty table gives no rows.
+    other. There is one row per input row, repeated ones too. ``first`` marks the
+    group's first document by id, null ids last, then by ``digest``, the hash of its
+    text. An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    prints = documents.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text), shingle_words).alias("fp")).checkpoint()
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("low"))
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "digest")
+    prints = documents.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text), shingle_words).alias("fp"),
+                              F.xxhash64(F.col(text).cast("string")).alias("digest")).checkpoint()
+    classes = prints.groupBy("fp").agg(F.min(own).alias("low"))
     groups = connected_components(fingerprint_links(classes, radius))
     joined = classes.join(groups.withColumnRenamed("node", "fp"), "fp")
     smallest = joined.groupBy("component").agg(F.min("low").alias("smallest"))
     linked = joined.join(smallest, "component").select("fp", "smallest").checkpoint()
-    alone = classes.join(linked, "fp", "left").select("fp", F.coalesce("smallest", "low").alias("component"))
-    return prints.join(alone, "fp").select("doc_id", "fp", "component")
+    alone = classes.join(linked, "fp", "left").select("fp", F.coalesce("smallest", "low").alias("low"))
+    return prints.join(alone, "fp").select("doc_id", "fp", F.col("low.doc_id").alias("component"), "digest",
+                                           own.eqNullSafe(F.col("low")).alias("first"))
 
 
 def keep_one_of_each_group(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                            shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id stays, with all its columns.
 
-    Rows that repeat a document id count as one document, so one of them stays.
-    A null id is larger than any other.
+    Different texts under one id, or without an id, are different documents; a
+    row repeated with its id and text stays once. A null id is larger than any other.
     """
     groups = near_duplicates(documents, doc_id=doc_id, text=text, shingle_words=shingle_words, radius=radius).checkpoint()
-    extra_id = free_name(documents, "_extra_id")
-    extra = groups.where("doc_id is null or doc_id <> component").select(F.col("doc_id").alias(extra_id)).distinct()
-    kept = documents.join(extra, F.col(doc_id) == F.col(extra_id), "left_anti")
-    repeats = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates([doc_id]) if repeats else kept
+    extra_id, digest = free_name(documents, "_extra_id"), free_name(documents, "_digest")
+    extra = groups.where("not first").select("doc_id", "digest").distinct().toDF(extra_id, digest)
+    hashed = F.xxhash64(F.col(text).cast("string"))
+    kept = documents.join(extra, F.col(doc_id).eqNullSafe(F.col(extra_id)) & (hashed == F.col(digest)), "left_anti")
+    repeats = groups.where("first").groupBy("doc_id", "digest").count().where("count > 1").limit(1).count()
+    return kept.withColumn(digest, hashed).dropDuplicates([doc_id, digest]).drop(digest) if repeats else kept

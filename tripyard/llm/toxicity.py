@@ -179,13 +179,15 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "do
     The examples are those with the smallest hashes of their ids and stand for
     all labelled documents of their class. Document frequencies are counted
     over all documents. Labels other than 0 and 1, and labels without a
-    document, are left out. Without any example every text scores 0.
+    document, are left out; an id with several labels or texts is one example.
+    Without any example every text scores 0.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for c in (0, 1)]
     examples = (documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
                 .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-                .select(F.col("doc_id").cast("string"), "toxic", "text")
+                .groupBy(F.col("doc_id").cast("string")).agg(F.min(F.struct("toxic", "text")).alias("one"))
+                .select("doc_id", "one.toxic", "one.text")
                 .mapInArrow(_example_words, "doc_id string, toxic int, terms array<long>, counts array<long>")
                 .orderBy("doc_id").toArrow())
     toxic = examples["toxic"].to_numpy().astype(float)
