@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.text import free_name
+from tripyard.operators.joins import broadcast_if_small
 from tripyard.session import ensure_checkpoint_dir
 
 MAX_EPOCHS = 4
@@ -84,6 +85,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     leaves = (leaf_budgets(supply, names, weights, budget, max_epochs)
               .withColumn("_epochs", F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply") + 1e-9)).otherwise(0))
               .withColumn("rest", F.greatest(F.col("budget") - F.col("_epochs") * F.col("supply"), F.lit(0.0))).checkpoint())
+    leaves = broadcast_if_small(leaves)
     # Sums by slices of the order find the slice in which a leaf's budget ends; only that slice is looked at in order.
     placed = (sizes.join(leaves, names).withColumn("place", place(F.col("_epochs"), F.col("id")))
               .withColumn("slice", F.shiftright("place.h", 52)))
@@ -98,7 +100,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     ends = (leaves.join(last, names, "left").join(taken, names, "left")
             .select(*names, "_epochs", "_end", "slice").checkpoint())
     epochs, end, final = (free_name(documents, name) for name in ("_epochs", "_end", "_slice"))
-    ends = ends.toDF(*names, epochs, end, final)
+    ends = broadcast_if_small(ends.toDF(*names, epochs, end, final))
     here = place(F.col(epochs), F.col(doc_id))
     part = F.shiftright(here["h"], 52)
     copies = F.col(epochs) + F.when((part < F.col(final)) | (here <= F.col(end)), 1).otherwise(0)
