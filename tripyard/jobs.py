@@ -10,15 +10,16 @@ read back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import analytics, feed_reports, models, network, pipeline, quality_reports
+from tripyard.plans import analytics, deliveries, feed_reports, models, network, pipeline, quality_reports
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
-from tripyard.schemas import MARTS
-from tripyard.session import shared_folder
+from tripyard.schemas import MARTS, TRIP_KEY
+from tripyard.session import shared_folder, stored
 from tripyard.sources.warehouse import Warehouse
 from tripyard.plans.feeds import FACT_FEEDS, FHV, FHVHV, GREEN, YELLOW, YELLOW_REISSUE, FeedSpec
 from tripyard.sources.tables import TRIP_FEEDS, ZONE_TABLES, Sources
@@ -186,6 +187,17 @@ def approx_fare_quantiles_by_borough(spark: SparkSession, source_dir: str) -> Da
     return analytics.approx_fare_quantiles_by_borough(_fact(spark, source_dir), _location_dim(spark, source_dir))
 
 
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most trips under way at one moment, per day and pickup borough: the vehicles that demand needed."""
+    return analytics.peak_trips_under_way(_fact(spark, source_dir), _location_dim(spark, source_dir))
+
+
+def double_recorded_trips(spark: SparkSession, source_dir: str, seconds: int = 300) -> DataFrame:
+    """Medallion trips that the high-volume feed records too, so that takings may be counted twice."""
+    src = _sources(spark, source_dir)
+    return analytics.double_recorded_trips(*[feed_reports.cleaned_feed(spec, src[spec.table]) for spec in (YELLOW, FHVHV)], seconds)
+
+
 # ---- feed reports -------------------------------------------------------------------
 
 def license_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,7 +301,7 @@ def key_uniqueness_report(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     feeds = star.fact_feeds(src)
     return quality_reports.key_uniqueness_report(feeds, {z: src[z] for z in ZONE_TABLES},
-                                                 star.build_trips_fact(feeds))
+                                                 stored(star.build_trips_fact(feeds).select("trip_id", *TRIP_KEY), "fact-keys"))
 
 
 def orphan_location_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,7 +415,7 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    fact = _fact(spark, source_dir)
+    fact = stored(_fact(spark, source_dir), "built-fact")
     locations = _location_dim(spark, source_dir)
     dates = star.build_date_dim(spark)
     return {"date_dim": dates, "location_dim": locations, "trips_fact": fact,
@@ -438,6 +450,30 @@ def fact_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.fact_snapshot_diff(before, YELLOW_REISSUE, src[YELLOW_REISSUE.table])
 
 
+# What the source folder's tables are delivered as, one of them as the wrong feed.
+DELIVERIES = (*((name, name) for name in (*TRIP_FEEDS, "taxi_zone")), ("yellow_reissue", "yellow_trips"),
+              ("zone_revision", "taxi_zone"), ("fhvhv_landed", "fhvhv_trips"), ("green_trips", "yellow_trips"))
+
+
+def ingest_with_schema_gate(spark: SparkSession, source_dir: str,
+                            delivered: Sequence[tuple[str, str]] = DELIVERIES) -> DataFrame:
+    """Stage the deliveries whose columns match their feed's declared schema, and say why others are refused."""
+    return deliveries.stage_matching_deliveries(_new_warehouse(spark, "gate"), _sources(spark, source_dir), delivered)
+
+
+def merge_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each landed file of the high-volume feed inserted into and updated in the stored fact."""
+    return deliveries.merge_landed_files(_new_warehouse(spark, "landed"), _sources(spark, source_dir)["fhvhv_landed"])
+
+
+def republish_after_reissue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every mart value that changes once the reissued medallion file is merged and the marts are replaced."""
+    src, wh = _sources(spark, source_dir), _new_warehouse(spark, "republish")
+    pipeline.load_warehouse(spark, wh, src, src["taxi_zone"])
+    pipeline.refresh_marts(spark, wh)
+    return deliveries.republish_after(spark, wh, YELLOW_REISSUE, src[YELLOW_REISSUE.table])
+
+
 # ---- the trip graph ------------------------------------------------------------------------
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ ignoring case and trailing blanks, labelled with their smallest spelling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import hour_start, minutes_between, name_key
+from tripyard.functions.columns import hour_start, minutes_between, name_key, wall_clock_micros_sql
 from tripyard.operators.joins import broadcast_if_small
 from tripyard.operators.ranking import top_k
+from tripyard.schemas import TRIP_KEY
 
 
 def _count() -> F.Column:
@@ -117,3 +118,51 @@ def approx_fare_quantiles_by_borough(fact: DataFrame, locations: DataFrame, accu
     return (trips.groupBy(name_key("borough").alias("_b"))
             .agg(F.min("borough").alias("borough"), _count().cast("bigint").alias("trips"), q.alias("_q"))
             .select("borough", "trips", F.col("_q")[0].alias("fare_p50"), F.col("_q")[1].alias("fare_p90")))
+
+
+def peak_trips_under_way(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per day and pickup borough: the most trips under way at one moment, and the earliest such moment.
+
+    Trips become steps of +1 and -1, cut at midnight. Steps of one moment are
+    summed up before the running total, so a busy borough's day has at most one row per second.
+    """
+    days = (fact.where("dropoff_datetime > pickup_datetime")
+            .select("pickup_location_id", "pickup_datetime", "dropoff_datetime",
+                    F.expr("explode(sequence(to_date(pickup_datetime), to_date(dropoff_datetime - INTERVAL '0.000001' SECOND)))").alias("day")))
+    steps = (days.selectExpr("pickup_location_id", "day", "inline(array("
+                             "named_struct('at', greatest(pickup_datetime, CAST(day AS TIMESTAMP_NTZ)), 'step', 1), "
+                             "named_struct('at', dropoff_datetime, 'step', -1)))")
+             .where("at < CAST(date_add(day, 1) AS TIMESTAMP_NTZ)")
+             .groupBy("pickup_location_id", "day", "at").agg(F.sum("step").alias("step")))
+    spelled = locations.withColumn("borough", F.min("borough").over(Window.partitionBy(name_key("borough"))))
+    running = Window.partitionBy("_b", "day").orderBy("at")
+    return (_with_borough(steps, spelled).groupBy("_b", "day", "at").agg(F.min("borough").alias("borough"), F.sum("step").alias("step"))
+            .withColumn("trips", F.sum("step").over(running)).groupBy("_b", "day")
+            .agg(F.min("borough").alias("borough"), F.min(F.struct((-F.col("trips")).alias("n"), "at")).alias("peak"))
+            .select("day", "borough", (-F.col("peak.n")).alias("peak_trips"), F.col("peak.at").alias("peak_at")))
+
+
+def double_recorded_trips(trips: DataFrame, others: DataFrame, seconds: int = 300) -> DataFrame:
+    """Trips that another cleaned feed records too: same locations, both times at most ``seconds`` apart.
+
+    Pickup times are cut into slots of that length; a trip meets the others of
+    its own slot and the two beside it, so the join is by equality on locations and slot.
+    """
+    def timed(df: DataFrame, *more: str) -> DataFrame:
+        return df.selectExpr(*TRIP_KEY, *more, f"{wall_clock_micros_sql('pickup_datetime')} AS _from",
+                             f"{wall_clock_micros_sql('dropoff_datetime')} AS _to")
+
+    limit = int(seconds) * 1_000_000
+    slot = F.floor(F.col("_from") / max(limit, 1))
+    places = ["pickup_location_id", "dropoff_location_id"]
+    mine = timed(trips).withColumn("_slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+    theirs = timed(others, "total_amount").select(
+        *places, slot.alias("_slot"), F.col("_from").alias("_from2"), F.col("_to").alias("_to2"),
+        F.col("pickup_datetime").alias("other_pickup_datetime"), F.col("dropoff_datetime").alias("other_dropoff_datetime"),
+        F.col("total_amount").alias("other_total_amount"))
+    apart = [F.abs(F.col("_from") - F.col("_from2")), F.abs(F.col("_to") - F.col("_to2"))]
+    nearest = F.min(F.struct((apart[0] + apart[1]).alias("apart"), "other_pickup_datetime", "other_dropoff_datetime",
+                             "other_total_amount"))
+    return (mine.join(theirs, [*places, "_slot"]).where((apart[0] <= limit) & (apart[1] <= limit))
+            .groupBy(*TRIP_KEY).agg(_count().alias("matches"), nearest.alias("_o"))
+            .select(*TRIP_KEY, "matches", "_o.other_pickup_datetime", "_o.other_dropoff_datetime", "_o.other_total_amount"))

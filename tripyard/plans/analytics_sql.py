@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the fact analyses."""
 
 from tripyard.plans.marts_sql import STAR_CTES_SQL
+from tripyard.plans.star_sql import FHVHV_CLEAN_SQL, LOCATION_DIM_SQL, TRIPS_FACT_SQL, YELLOW_CLEAN_SQL
 
 # Trips per pickup hour and pickup borough.
 HOURLY_PICKUPS_BY_BOROUGH_SQL = STAR_CTES_SQL + (
@@ -65,3 +66,33 @@ AIRPORT_TRIP_TOTALS_SQL = STAR_CTES_SQL + (
     "f.dropoff_location_id IN (SELECT location_id FROM air) AS dr FROM fact f) x "
     "WHERE pu OR dr GROUP BY ALL"
 )
+
+# Trips under way counted at every pickup and every midnight, the largest count of each day kept.
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH fact AS ({TRIPS_FACT_SQL}), dim AS ({LOCATION_DIM_SQL}),
+t AS (SELECT lower(rtrim(borough)) AS b, pickup_datetime AS s, dropoff_datetime AS e
+      FROM fact LEFT JOIN dim ON location_id = pickup_location_id WHERE dropoff_datetime > pickup_datetime),
+moments AS (SELECT b, s AS m FROM t
+            UNION SELECT b, unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM t),
+counted AS (SELECT moments.b, m, count(*) AS n FROM moments JOIN t ON t.b = moments.b AND s <= m AND e > m GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY b, CAST(m AS DATE) ORDER BY n DESC, m) AS rn FROM counted)
+SELECT CAST(m AS DATE) AS day, (SELECT min(borough) FROM dim WHERE lower(rtrim(borough)) = b) AS borough,
+       n AS peak_trips, m AS peak_at
+FROM ranked WHERE rn = 1
+"""
+
+# Every pair of a medallion and a high-volume trip within five minutes of each other.
+DOUBLE_RECORDED_TRIPS_SQL = f"""
+WITH y AS ({YELLOW_CLEAN_SQL}), h AS ({FHVHV_CLEAN_SQL}),
+pairs AS (
+  SELECT y.pickup_datetime, y.pickup_location_id, y.dropoff_datetime, y.dropoff_location_id,
+         h.pickup_datetime AS hp, h.dropoff_datetime AS hd, h.total_amount AS ht,
+         abs(epoch_us(y.pickup_datetime) - epoch_us(h.pickup_datetime)) AS dp,
+         abs(epoch_us(y.dropoff_datetime) - epoch_us(h.dropoff_datetime)) AS dd
+  FROM y JOIN h ON y.pickup_location_id = h.pickup_location_id AND y.dropoff_location_id = h.dropoff_location_id)
+SELECT pickup_datetime, pickup_location_id, dropoff_datetime, dropoff_location_id, count(*) AS matches,
+       first(hp ORDER BY dp + dd, hp, hd) AS other_pickup_datetime,
+       first(hd ORDER BY dp + dd, hp, hd) AS other_dropoff_datetime,
+       first(ht ORDER BY dp + dd, hp, hd) AS other_total_amount
+FROM pairs WHERE dp <= 300000000 AND dd <= 300000000 GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 from tripyard.functions.columns import all_not_null, name_key, truncate_to_int
 from tripyard.operators.joins import broadcast_if_small, repeat_rows
 from tripyard.operators.merge import MergeResult, order_fields, struct_sql
-from tripyard.operators.quality import key_profile, length_report, null_counts, orphan_ids
+from tripyard.operators.quality import key_profile, length_report, null_counts
 from tripyard.plans.feeds import FOR_HIRE, METERED, FeedSpec, accept_rule, candidate_rows, map_feed, ranking
 from tripyard.schemas import MAX_LENGTHS, TRIP_KEY, required_columns, staging_schema
 
@@ -194,15 +194,13 @@ def key_uniqueness_report(feeds: Sequence[tuple[FeedSpec, DataFrame]], zones: Ma
 def orphan_location_ids(feeds: Sequence[tuple[FeedSpec, DataFrame]], fact: DataFrame,
                         locations: DataFrame) -> DataFrame:
     """Location ids used by a feed or the fact, per role, that the dimension lacks."""
-    dim = broadcast_if_small(locations.select("location_id"))
-    sources = [(spec.table, feed_trip_key(spec, raw)) for spec, raw in feeds] + [("trips_fact", fact)]
-    parts = []
-    for name, df in sources:
-        for role, column in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
-            parts.append(orphan_ids(df, column, dim, "location_id").select(
-                F.lit(name).alias("source"), F.lit(role).alias("role"),
-                F.col("_id").cast("int").alias("location_id"), F.col("rows").cast("bigint").alias("rows")))
-    return _union(parts)
+    used = _union([
+        df.selectExpr(f"'{name}' AS source", "inline(array(named_struct('role', 'pickup', 'location_id', pickup_location_id), "
+                      "named_struct('role', 'dropoff', 'location_id', dropoff_location_id)))")
+        for name, df in [*((spec.table, feed_trip_key(spec, raw)) for spec, raw in feeds), ("trips_fact", fact)]])
+    counted = used.where("location_id is not null").groupBy("source", "role", "location_id").agg(_count().alias("rows"))
+    return counted.join(broadcast_if_small(locations.select("location_id")), "location_id", "left_anti").select(
+        "source", "role", "location_id", "rows")
 
 
 def out_of_calendar_trips(fact: DataFrame, dates: DataFrame) -> DataFrame:
