@@ -101,6 +101,17 @@ def test_sentence_spans_remove_a_shared_passage_once(documents, texts):
     assert kept[texts.index(None)].text is None and kept[texts.index("")].text == ""
 
 
+def test_sentence_spans_find_a_passage_without_punctuation_at_any_offset(spark):
+    # Made-up words; the passage has no full stop or line break.
+    rng = random.Random(9)
+    passage = " ".join(f"p{rng.randrange(10**6)}" for _ in range(50))
+    rows = [(i, " ".join([*(f"a{i}x{j}" for j in range(i)), passage, *(f"b{i}x{j}" for j in range(20 - i))])) for i in range(20)]
+    kept = {r.doc_id: r.k for r in without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    assert kept[0].text == rows[0][1]
+    for i, text in rows[1:]:
+        assert len(kept[i].text.split()) <= len(text.split()) - 30
+
+
 def test_license_automata_accept_exact_wording_only(spark):
     # Made-up notices.
     rows = ["Released under the MIT License.", "Released under a MIT License.", None, "",

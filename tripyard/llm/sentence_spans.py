@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.text import NOT_SPACE, Chunk, RollingHash, Words, chunks, free_name, words
+from tripyard.llm.text import NOT_SPACE, Chunk, RollingHash, Words, chunks, free_name, sliding, words
 
 SENTENCES = 3
 # A run goes on until it has this many words, so that stock phrases and short lines stay.
 MIN_WORDS = 30
-# Longer sentences are cut after every so many words, so that a run always fits into 50 words.
-MAX_SENTENCE = 12
+# In a sentence, every window of so many words has a cut, so that any 50 words in common hold a run in common:
+# it begins in the first window and ends at most MIN_WORDS and a window later.
+WINDOW = 10
 
 KEPT_TYPE = "struct<text:string,n_sentences:long,n_removed:long>"
 ARROW_TYPE = pa.struct([("text", pa.string()), ("n_sentences", pa.int64()), ("n_removed", pa.int64())])
@@ -28,6 +29,7 @@ def _sentences(chunk: Chunk) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words, each sentence's first word (and the end), and where each text's sentences begin.
 
     A sentence ends at a line break, or after a word that ends in a full stop, exclamation or question mark.
+    It is cut before the word with the smallest hash of each window, so the cuts move with a passage. The parts count as sentences.
     """
     found = words(chunk, NOT_SPACE)
     n = len(found.start)
@@ -36,8 +38,13 @@ def _sentences(chunk: Chunk) -> tuple[Words, np.ndarray, np.ndarray]:
         breaks = np.append(0, np.cumsum(chunk.data == 0x0A))
         first[1:] = np.isin(chunk.data[found.end[:-1] - 1], list(b".!?")) | (breaks[found.start[1:]] > breaks[found.end[:-1]])
         first[found.offsets[:-1][np.diff(found.offsets) > 0]] = True
-        since = np.arange(n) - np.maximum.accumulate(np.where(first, np.arange(n), 0))
-        first |= since % MAX_SENTENCE == 0
+    if n >= WINDOW:
+        sentence, hashed = np.cumsum(first), found.hash | np.uint64(1)
+        least = sliding(np.minimum, hashed, WINDOW)
+        # Windows that would cross into the next sentence cut nothing.
+        least[sentence[WINDOW - 1:] != sentence[:len(least)]] = 0
+        border = np.zeros(WINDOW - 1, np.uint64)
+        first |= sliding(np.maximum, np.concatenate([border, least, border]), WINDOW) == hashed
     begins = np.append(np.flatnonzero(first), n)
     return found, begins, np.searchsorted(begins[:-1], found.offsets)
 
