@@ -95,6 +95,16 @@ def test_different_texts_without_or_under_one_id_all_stay(odd, prose):
     assert [t for i, t in found if i in (8, 9)] == [None]
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark, prose):
+    own = [prose[2], " ".join(prose[3:6])]
+    docs = table(spark, [(1, prose[0]), (1, prose[1]), (5, f"{own[0]}\n{prose[0]}"), (5, f"{prose[1]}\n{own[1]}"), (5, "short")])
+    spans = {r.text: r.out.text for r in without_repeated_spans(docs, "out").collect()}
+    found = {r.text: bytes(r.out.kept).decode() for r in without_repeated_bytes(docs, "out").collect()}
+    for kept in (spans, found):
+        assert [kept[t].strip() for t in (prose[0], prose[1], f"{own[0]}\n{prose[0]}", f"{prose[1]}\n{own[1]}", "short")] == [
+            prose[0], prose[1], own[0], own[1], "short"]
+
+
 def test_a_mixture_meets_the_budget_of_every_source(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice("aab"), rng.randint(1, 30)) for i in range(600)]

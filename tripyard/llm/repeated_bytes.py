@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.text import BYTE_CODE, RollingHash, chunks, free_name, mix, sliding
+from tripyard.llm.text import BYTE_CODE, RollingHash, chunks, free_name, mix, sliding, text_digest
 from tripyard.session import stored
 
 LENGTH = 50
@@ -31,7 +31,7 @@ KEPT_TYPE = "struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>"
 
 
 def _suffixes(length: int, gram: int):
-    """(gram, around, doc, place) of the suffixes that enter; ``around`` is 0 if this batch has it in a smaller doc.
+    """(gram, around, doc, digest, place) of the suffixes that enter; ``around`` is 0 if this batch has it in a smaller doc.
 
     ``place`` holds the byte position of the gram and 16 bits of a hash of half the rest to its left and right.
     """
@@ -39,7 +39,7 @@ def _suffixes(length: int, gram: int):
 
     def pick(batches):
         for batch in batches:
-            docs, found = batch.column(0).to_numpy(), []
+            docs, digests, found = batch.column(0).to_numpy(), batch.column(2).to_numpy(), []
             for chunk in chunks(batch.column(1)):
                 n = len(chunk.data)
                 if n < length:
@@ -59,19 +59,19 @@ def _suffixes(length: int, gram: int):
                 left = hashed.of(np.maximum(at - half, begin), at) >> np.uint64(48)
                 right = hashed.of(at + gram, np.minimum(at + gram + half, end)) >> np.uint64(48)
                 place = ((at - begin).astype(np.uint64) << np.uint64(32)) | (left << np.uint64(16)) | right
-                found.append((grams[at], around, docs[chunk.first + row], place))
+                found.append((grams[at], around, docs[chunk.first + row], digests[chunk.first + row], place))
             if not found:
                 continue
-            grams, around, doc, place = (np.concatenate(x) for x in zip(*found, strict=True))
+            grams, around, doc, digest, place = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.lexsort((doc, around))
-            grams, around, doc, place = (x[order] for x in (grams, around, doc, place))
+            grams, around, doc, digest, place = (x[order] for x in (grams, around, doc, digest, place))
             groups = np.cumsum(np.append(True, around[1:] != around[:-1])) - 1
             done = doc > doc[np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))][groups]
             # Repeats found here are spread evenly instead of meeting the others of their gram.
             grams = np.where(done, mix(place + around + doc.view(np.uint64)), grams)
             around[done] = 0
             yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(doc),
-                                   pa.array(place.view(np.int64))], names=["gram", "around", "doc", "place"])
+                                   pa.array(digest), pa.array(place.view(np.int64))], names=["gram", "around", "doc", "digest", "place"])
     return pick
 
 
@@ -79,15 +79,15 @@ def _strings(length: int, gram: int):
     """Every string of the threshold length around the grams of a text that are still open."""
     def cut(batches):
         for batch in batches:
-            docs = batch.column(0).to_numpy()
+            docs, digests = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for chunk in chunks(batch.column(1)):
                 if len(chunk.data) < length:
                     continue
                 at = np.flatnonzero(_covered(chunk, batch.column(2), length, gram, last=length - 1))
                 hashed = RollingHash(BYTE_CODE[chunk.data]).of(at, at + length)
                 row = np.searchsorted(chunk.offsets, at, side="right") - 1
-                yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(docs[chunk.first + row]),
-                                       pa.array((at - chunk.offsets[row]).astype(np.int32))], names=["string", "doc", "at"])
+                yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(docs[chunk.first + row]), pa.array(digests[chunk.first + row]),
+                                       pa.array((at - chunk.offsets[row]).astype(np.int32))], names=["string", "doc", "digest", "at"])
     return cut
 
 
@@ -136,9 +136,10 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
     A byte goes if some string of ``length`` bytes that covers it also starts in
     a document with a smaller id, judged on the texts as given. ``output`` also
     counts the bytes, those removed and the runs they form. Rows that share an
-    id never remove from each other. A null text has no bytes; a document without an id loses none.
+    id never remove from each other, also if their texts differ. A null text has no bytes; a document without an id loses none.
     """
-    source = (documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
+    digest = text_digest(documents, F.col(doc_id).cast("long"), F.col(text))
+    source = (documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"), digest.alias("digest"))
               .where("doc is not null"))
 
     def differ(*digits: str) -> Column:
@@ -149,25 +150,25 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
 
     # One shuffle by gram serves every grouping.
     repeat = F.expr("around = 0 or doc > low")
-    grouped = (source.mapInArrow(_suffixes(length, gram), "gram long, around long, doc long, place long")
+    grouped = (source.mapInArrow(_suffixes(length, gram), "gram long, around long, doc long, digest long, place long")
                .repartition("gram").withColumn("low", F.min("doc").over(Window.partitionBy("gram", "around")))
                .withColumn("open", differ()).where(repeat | F.col("open"))
                .withColumn("left", F.expr("shiftright(place, 16) & 65535")).withColumn("right", F.expr("place & 65535"))
                .withColumn("open", differ("left")).withColumn("open", F.col("open") | differ("right")))
     found = stored(grouped.where(repeat | F.col("open"))
-                   .select("doc", F.expr("cast(shiftright(place, 32) as int)").alias("at"), repeat.alias("repeat")), "repeated-bytes")
+                   .select("doc", "digest", F.expr("cast(shiftright(place, 32) as int)").alias("at"), repeat.alias("repeat")), "repeated-bytes")
 
     def by_document(marks: DataFrame) -> DataFrame:
-        return marks.groupBy(F.col("doc").alias("_marked")).agg(F.collect_list(F.struct("at", "around")).alias("_marks"))
+        return marks.groupBy("doc", "digest").agg(F.collect_list(F.struct("at", "around")).alias("marks"))
 
     around = found.withColumn("around", F.lit(True))
-    unsure = (source.join(by_document(around.where("not repeat")), F.col("doc") == F.col("_marked"))
-              .select("doc", "text", "_marks"))
-    strings = (unsure.mapInArrow(_strings(length, gram), "string long, doc long, at int")
+    unsure = source.join(by_document(around.where("not repeat")), ["doc", "digest"]).select("doc", "text", "marks", "digest")
+    strings = (unsure.mapInArrow(_strings(length, gram), "string long, doc long, digest long, at int")
                .withColumn("low", F.min("doc").over(Window.partitionBy("string"))).where("doc > low")
-               .select("doc", "at", F.lit(False).alias("around")))
-    removed = by_document(around.where("repeat").select("doc", "at", "around").unionByName(stored(strings, "repeated-strings")))
-    owner, marks = free_name(documents, "_marked"), free_name(documents, "_marks")
-    return (documents.join(removed.toDF(owner, marks), F.col(doc_id).cast("long") == F.col(owner), "left")
+               .select("doc", "digest", "at", F.lit(False).alias("around")))
+    removed = by_document(around.where("repeat").select("doc", "digest", "at", "around").unionByName(stored(strings, "repeated-strings")))
+    owner, version, marks = (free_name(documents, name) for name in ("_marked", "_digest", "_marks"))
+    return (documents.join(removed.toDF(owner, version, marks),
+                           (F.col(doc_id).cast("long") == F.col(owner)) & (digest == F.col(version)), "left")
             .withColumn(output, F.arrow_udf(_without(length, gram), KEPT_TYPE)(F.col(text).cast("string"), F.col(marks)))
             .select(*documents.columns, output))

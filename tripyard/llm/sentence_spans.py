@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.text import NOT_SPACE, Chunk, RollingHash, Words, chunks, free_name, sliding, words
+from tripyard.llm.text import NOT_SPACE, Chunk, RollingHash, Words, chunks, free_name, sliding, text_digest, words
 
 SENTENCES = 3
 # A run goes on until it has this many words, so that stock phrases and short lines stay.
@@ -50,7 +50,7 @@ def _sentences(chunk: Chunk) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _runs(batches):
-    """(hash, doc_id, first sentence, number of sentences) of every run of a text."""
+    """(hash, doc_id, digest, first sentence, number of sentences) of every run of a text."""
     for batch in batches:
         for chunk in chunks(batch.column(1)):
             found, begins, offsets = _sentences(chunk)
@@ -60,10 +60,11 @@ def _runs(batches):
             whole = np.flatnonzero(until <= np.repeat(offsets[1:], counts))
             hashed = RollingHash(found.hash).of(begins[whole], begins[until[whole]])
             text = np.repeat(np.arange(len(chunk)), counts)[whole]
+            row = pa.array(chunk.first + text)
             yield pa.record_batch(
-                [pa.array(hashed.view(np.int64)), batch.column(0).take(pa.array(chunk.first + text)),
+                [pa.array(hashed.view(np.int64)), batch.column(0).take(row), batch.column(2).take(row),
                  pa.array((whole - offsets[text]).astype(np.int32)), pa.array((until - at)[whole].astype(np.int32))],
-                names=["run", "doc", "at", "length"])
+                names=["run", "doc", "digest", "at", "length"])
 
 
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -88,18 +89,20 @@ def without_repeated_spans(documents: DataFrame, output: str, *, doc_id: str = "
     """The documents with ``output``: the text that is kept, and how many sentences it had and lost.
 
     Sentences compare by their words, with A-Z lower-cased. A document that
-    repeats itself loses the repeats too. Rows that share an id count as one document; those with a
-    null id, a null text or too few sentences lose nothing.
+    repeats itself loses the repeats too. Different texts under one id are different documents, a row
+    repeated with its id and text is one; those with a null id, a null text or too few sentences lose nothing.
     """
-    source = documents.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text")).where("doc is not null")
+    digest = text_digest(documents, F.col(doc_id), F.col(text))
+    source = (documents.select(F.col(doc_id).alias("doc"), F.col(text).cast("string").alias("text"), digest.alias("digest"))
+              .where("doc is not null"))
     kind = dict(source.dtypes)["doc"]
     # The runs are hashed again for the join, which costs less than keeping them.
-    runs = source.mapInArrow(_runs, f"run long, doc {kind}, at int, length int")
-    firsts = (runs.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
+    runs = source.mapInArrow(_runs, f"run long, doc {kind}, digest long, at int, length int")
+    firsts = (runs.groupBy("run").agg(F.min(F.struct("doc", "digest", "at")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("run", "first"))
-    removed = (runs.join(firsts, "run").where(F.struct("doc", "at") != F.col("first"))
-               .groupBy(F.col("doc").alias("_removed_from")).agg(F.collect_set(F.struct("at", "length")).alias("_removed")))
-    owner, spans = free_name(documents, "_removed_from"), free_name(documents, "_removed")
-    return (documents.join(removed.toDF(owner, spans), F.col(doc_id) == F.col(owner), "left")
+    removed = (runs.join(firsts, "run").where(F.struct("doc", "digest", "at") != F.col("first"))
+               .groupBy("doc", "digest").agg(F.collect_set(F.struct("at", "length")).alias("_removed")))
+    owner, version, spans = (free_name(documents, name) for name in ("_removed_from", "_digest", "_removed"))
+    return (documents.join(removed.toDF(owner, version, spans), (F.col(doc_id) == F.col(owner)) & (digest == F.col(version)), "left")
             .withColumn(output, F.arrow_udf(_without, KEPT_TYPE)(F.col(text).cast("string"), F.col(spans)))
             .select(*documents.columns, output))

@@ -182,6 +182,14 @@ def word_count(text: Column) -> Column:
     return count(text.cast("string"))
 
 
+def text_digest(documents: DataFrame, doc_id: Column, text: Column) -> Column:
+    """A hash that tells different texts under one id apart; 0 for all rows if there are none, as that takes no room in shuffles."""
+    digest = F.xxhash64(text.cast("string"))
+    several = (documents.select(doc_id.alias("doc"), digest.alias("digest")).where("doc is not null")
+               .groupBy("doc").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high"))
+    return F.lit(0).cast("long") if several.isEmpty() else digest
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
