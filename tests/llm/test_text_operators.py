@@ -145,3 +145,27 @@ def test_nearest_vectors_rank_copies_by_id(spark):
 def test_toxicity_without_examples_scores_zero(spark, documents):
     model = train_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.s for r in documents.select(toxicity(F.col("text"), model)["score"].alias("s")).collect()} == {0.0}
+
+
+def test_toxicity_learns_from_few_labels_and_counts_rare_words(spark):
+    # Made-up words stand for insults.
+    rng = random.Random(7)
+
+    def plain():
+        return " ".join(f"w{rng.randrange(300)}" for _ in range(20))
+
+    def scores(examples, insults):
+        """Scores of 40 unseen texts, each without and with an insult."""
+        rows = [(i, i % 2, plain() + f" zorg{i // 2 % insults}" * (i % 2)) for i in range(examples)]
+        for i, text in enumerate(plain() for _ in range(40)):
+            rows += [(examples + 2 * i, None, text), (examples + 2 * i + 1, None, f"{text} zorg{i % insults}")]
+        docs = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+        model = train_toxicity(docs, docs.where("toxic is not null").select("doc_id", "toxic"))
+        found = docs.where("toxic is null").select("doc_id", toxicity(F.col("text"), model)["score"].alias("s")).collect()
+        return np.array([r.s for r in sorted(found)]).reshape(-1, 2).T
+
+    without, with_insult = scores(20, 1)
+    assert np.mean(np.append(without < 0.5, with_insult >= 0.5)) >= 0.9
+    # Each insult is in 5 of 200 toxic examples.
+    without, with_insult = scores(400, 40)
+    assert np.mean(with_insult > without) >= 0.8

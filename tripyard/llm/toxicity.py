@@ -1,7 +1,7 @@
 """Toxicity of a text from the labelled examples nearest to it.
 
-Examples and texts are TF-IDF vectors over the words whose presence goes with
-the label. The examples lie in an inverted index cut into blocks; for every
+Examples and texts are TF-IDF vectors over all words of the examples, and the more
+a word's presence goes with the label, the more it weighs. The examples lie in an inverted index cut into blocks; for every
 word and block the index knows the largest weight, so a search visits blocks in
 order of the most they could score and stops, exactly, once no other block can
 hold a nearer example. The neighbours' votes, weighted by distance and
@@ -23,10 +23,12 @@ from tripyard.llm.text import HashSet, Words, chunks, words
 
 # The most labelled documents of each class that become examples.
 MAX_EXAMPLES = 4096
-# Chi-square of a word's presence against the label from which it becomes part of the index.
-MIN_ASSOCIATION = 40.0
+# Chi-square of a word's presence against the label at which it has about a quarter of its full weight.
+HALF_ASSOCIATION = 40.0
 NEIGHBOURS = 16
-BLOCK = 64
+BLOCK = 256
+# So many blocks are searched before the others are judged by what was found.
+FIRST_BLOCKS = 4
 
 TOXICITY_TYPE = "struct<score:double,evidence:array<struct<doc_id:string,toxic:double,similarity:double>>>"
 ARROW_TYPE = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct(
@@ -42,9 +44,10 @@ def _counts(found: Words, places: tuple[np.ndarray, np.ndarray], terms: int) ->
 
 @dataclass
 class BlockMaxIndex:
-    """Unit vectors as postings by term, cut into blocks of examples."""
+    """Unit vectors as postings by term and row, cut into blocks of examples."""
 
-    postings: list[tuple[np.ndarray, np.ndarray]]
+    rows: np.ndarray
+    weights: np.ndarray
     begins: np.ndarray
     highest: np.ndarray
     size: int
@@ -58,31 +61,33 @@ class BlockMaxIndex:
         highest = np.zeros((terms, blocks))
         np.maximum.at(highest, (term, rows // BLOCK), weight)
         order = np.lexsort((rows, term))
-        cuts = np.searchsorted(term[order], np.arange(terms + 1))
-        postings = [(rows[order[a:b]], weight[order[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
-        begins = np.array([np.searchsorted(r, np.arange(blocks + 1) * BLOCK) for r, _ in postings]).reshape(terms, blocks + 1)
-        return cls(postings, begins, highest, len(vectors))
+        held = np.bincount(term * blocks + rows // BLOCK, minlength=terms * blocks)
+        return cls(rows[order].astype(np.int32), weight[order], np.append(0, np.cumsum(held)).astype(np.int32), highest, len(vectors))
+
+    def _scores(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine with every row of some blocks; 0 for all other rows."""
+        cell = (terms[:, None] * self.highest.shape[1] + blocks).ravel()
+        begin, count = self.begins[cell], self.begins[cell + 1] - self.begins[cell]
+        at = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+        return np.bincount(self.rows[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), count), self.size)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the largest cosine above zero, nearest first, ties to the smaller row."""
         bound = weights @ self.highest[terms]
-        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
+        order = np.argsort(-bound, kind="stable")
+        scores = self._scores(terms, weights, order[:FIRST_BLOCKS])
+        rest = order[FIRST_BLOCKS:]
+        if len(rest):
+            least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
             # The margin keeps examples that tie with the last neighbour but for rounding.
-            if bound[block] <= 0 or len(rows) >= k and bound[block] < least - 1e-9:
-                break
-            own = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                a, b = self.begins[term, block], self.begins[term, block + 1]
-                if a < b:
-                    found, held = self.postings[term]
-                    own[found[a:b] - block * BLOCK] += weight * held[a:b]
-            near = np.flatnonzero(own > 0)
-            rows, scores = np.append(rows, near + block * BLOCK), np.append(scores, own[near])
-            order = np.lexsort((rows, -np.round(scores, 12)))[:k]
-            rows, scores = rows[order], scores[order]
-            least = scores[-1] if len(rows) else 0.0
-        return rows, scores
+            rest = rest[(bound[rest] > 0) & (bound[rest] >= least - 1e-9)]
+            if len(rest):
+                scores += self._scores(terms, weights, rest)
+        rows = np.flatnonzero(scores > 0)
+        if len(rows) > k:
+            rows = rows[scores[rows] >= np.partition(scores[rows], -k)[-k] - 1e-9]
+        rows = rows[np.lexsort((rows, -np.round(scores[rows], 12)))[:k]]
+        return rows, scores[rows]
 
 
 @dataclass
@@ -90,7 +95,7 @@ class ToxicityModel:
     """The index over distinct example vectors, how many examples of each class share each, and the calibration."""
 
     terms: HashSet
-    idf: np.ndarray
+    weight: np.ndarray
     index: BlockMaxIndex
     total: np.ndarray
     toxic: np.ndarray
@@ -102,7 +107,7 @@ class ToxicityModel:
     known: dict = field(default_factory=dict)
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.weight[terms]
         return weights / np.sqrt(weights @ weights)
 
     def vote(self, terms: np.ndarray, counts: np.ndarray, without: tuple[int, float, float] | None = None):
@@ -121,7 +126,7 @@ class ToxicityModel:
             return {"score": self.plain, "evidence": []}
         key = terms.tobytes() + counts.tobytes()
         if key not in self.known:
-            if len(self.known) >= 50_000:
+            if len(self.known) >= 5_000:
                 self.known.clear()
             odds, rows, similarity = self.vote(terms, counts)
             self.known[key] = {
@@ -156,8 +161,9 @@ def document_frequency(documents: DataFrame, terms: HashSet, text: str = "text")
         yield pa.record_batch([pa.array(np.arange(-1, len(held))), pa.array(np.append(texts, held))], names=["term", "n"])
 
     counted = documents.select(F.col(text).cast("string")).mapInArrow(count, "term long, n long")
-    rows = dict(counted.groupBy("term").agg(F.sum("n")).collect())
-    return np.array([rows.get(i, 0) for i in range(len(terms.values))], dtype=np.int64), rows.get(-1, 0)
+    rows, total = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow(), np.zeros(len(terms.values) + 1, dtype=np.int64)
+    total[rows["term"].to_numpy() + 1] = rows["n"].to_numpy()
+    return total[1:], int(total[0])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -206,10 +212,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "do
     spread = held * (n - held) * n_toxic * (n - n_toxic)
     gap = with_label * n - held * n_toxic
     association = np.divide(n * gap ** 2, spread * 1.0, out=np.zeros(len(every)), where=spread > 0) if len(every) else held
-    terms = HashSet(every[association >= MIN_ASSOCIATION])
+    terms = HashSet(every)
 
     frequency, texts = document_frequency(documents, terms, text)
     idf = np.log((texts + 1) / (frequency + 1)) + 1
+    # No word weighs nothing: one that is rare among the examples decides where no stronger one occurs.
+    strength = ((association + 1) / (association + 1 + HALF_ASSOCIATION)) ** 2
     counts = examples["counts"].combine_chunks().flatten().to_numpy()
     at, term = terms.find(every[place])
     own = [slice(a, b) for a, b in zip(*(np.searchsorted(row[at], np.arange(n) + i) for i in (0, 1)), strict=True)]
@@ -219,11 +227,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "do
     for i, (t, c) in enumerate(bags):
         if len(t):
             distinct.setdefault((t.tobytes(), c.tobytes()), []).append(i)
-    groups = sorted(distinct.values(), key=lambda g: (bags[g[0]][0].tolist(), bags[g[0]][1].tolist()))
+    groups = [distinct[key] for key in sorted(distinct)]
     bare = np.array([not len(t) for t, _ in bags], dtype=bool)
     base = float(np.average(toxic, weights=weight)) if n else 0.0
     plain = float((weight[bare] @ toxic[bare] + base) / (weight[bare].sum() + 1)) if n else 0.0
-    model = ToxicityModel(terms, idf, BlockMaxIndex.build([], len(terms.values)),
+    model = ToxicityModel(terms, idf * strength, BlockMaxIndex.build([], len(terms.values)),
                           np.array([weight[g].sum() for g in groups]), np.array([weight[g] @ toxic[g] for g in groups]),
                           [ids[g[0]] for g in groups], base, plain)
     model.index = BlockMaxIndex.build([(bags[g[0]][0], model.vector(*bags[g[0]])) for g in groups], len(terms.values))
@@ -247,7 +255,7 @@ def toxicity(text: Column, model: Broadcast) -> Column:
         known, out = model.value, []
         for chunk in chunks(texts):
             found = words(chunk)
-            row, term, count = _counts(found, known.terms.find(found.hash), len(known.idf))
+            row, term, count = _counts(found, known.terms.find(found.hash), len(known.weight))
             cuts = np.searchsorted(row, np.arange(len(chunk) + 1))
             out += [known.score(term[a:b], count[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
         return pa.array(out, ARROW_TYPE)
