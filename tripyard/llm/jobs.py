@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontaminate import with_benchmark_overlap
+from tripyard.llm.dialogue import conversation_hashes, repair_conversations
 from tripyard.llm.licenses import license_notices
+from tripyard.llm.main_text import main_text
 from tripyard.llm.mixture import mix_sources
 from tripyard.llm.nearest import nearest_vectors
 from tripyard.llm.quality import quality, train_quality
@@ -26,6 +28,7 @@ from tripyard.llm.simhash import near_duplicates
 from tripyard.llm.text import free_name, word_count
 from tripyard.llm.token_files import read_token_files, write_token_files
 from tripyard.llm.toxicity import toxicity, train_toxicity
+from tripyard.llm.word_runs import repeated_phrases
 from tripyard.session import shared_folder
 from tripyard.sources.tables import read_table
 
@@ -129,3 +132,33 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = free_name(documents, "kept")
     return (without_repeated_bytes(documents, kept).select("doc_id", F.col(kept).alias("k"))
             .select("doc_id", "k.n_bytes", "k.n_removed", "k.n_spans", F.sha2("k.kept", 256).alias("kept_sha256")))
+
+
+def conversation_repair(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and the hash of the repaired turns for every id in ``conversations``, also those without turns."""
+    report, repaired = repair_conversations(turns)
+    hashes = conversation_hashes(repaired)
+    ids = conversations.select(F.col("conv_id").alias("id")).distinct()
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (ids.join(report, F.col("id").eqNullSafe(report["conv_id"]), "left").drop("conv_id")
+            .join(hashes, F.col("id").eqNullSafe(hashes["conv_id"]), "left")
+            .select(F.col("id").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
+def repeated_phrase_report(documents: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: their number, the longest one, and hashes of all and of the text without them."""
+    longest = F.array_max(F.transform("r.runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("r.runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (documents.select("doc_id", repeated_phrases(F.col("text")).alias("r")).withColumn("longest", longest)
+            .select("doc_id", F.size("r.runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+                    (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("r.collapsed", 256).alias("collapsed_sha256")))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return (read_table(spark, source_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
