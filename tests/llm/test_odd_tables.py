@@ -123,14 +123,17 @@ def test_a_mixture_meets_the_budget_of_every_source(spark):
         assert max(copies) - min(copies) <= 1
 
 
-def test_block_index_finds_what_a_full_comparison_finds():
+@pytest.mark.parametrize("terms", [40, 30_000])
+def test_block_index_finds_what_a_full_comparison_finds(terms):
+    # Made-up vectors; the larger vocabulary has terms that every vector has, and mostly rare ones.
     rng = np.random.default_rng(2)
-    dense = rng.random((500, 40)) * (rng.random((500, 40)) < 0.1)
+    share = np.minimum(1, 4 / np.arange(1, terms + 1)) if terms > 40 else np.full(terms, 0.1)
+    dense = rng.random((500, terms)) * (rng.random((500, terms)) < share)
     dense = dense[dense.any(1)]
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    index = BlockMaxIndex.build([(np.flatnonzero(x), x[x > 0]) for x in dense], 40)
-    for x in dense[:60]:
-        rows, scores = index.nearest(np.flatnonzero(x), x[x > 0], 7)
+    vectors = [(np.flatnonzero(x), x[x > 0]) for x in dense]
+    index = BlockMaxIndex.build(vectors, terms)
+    for x, (rows, scores) in zip(dense, index.nearest(vectors[:100], 7), strict=False):
         every = np.round(dense @ x, 12)
         expected = [r for r in np.lexsort((np.arange(len(dense)), -every))[:7] if every[r] > 0]
         assert rows.tolist() == expected and scores == pytest.approx(every[expected])
