@@ -142,6 +142,26 @@ def test_nearest_vectors_rank_copies_by_id(spark):
     assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(0, 1.0), (2, 1.0), (6, 0.0)]
 
 
+def test_repeated_rows_and_stray_lengths_change_no_neighbours(spark):
+    # Made-up vectors: one row eight times, and one vector of another length.
+    rows = [(1, [1.0, 0.0])] * 8 + [(i, [1.0, 0.0]) for i in (2, 3, 4)] + [(5, [0.0, 1.0, 0.0])]
+    vectors = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, rank int").coalesce(1)
+    found = nearest_vectors(vectors, F.col("vec_id").isin(4, 5), 3)
+    assert [(r.query_id, r.vec_id) for r in found.orderBy("rank").collect()] == [(4, 1), (4, 2), (4, 3)]
+
+
+def test_most_true_neighbours_are_found(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + rng.normal(size=(3000, 16)) * 0.4
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(df, F.col("vec_id") % 30 == 0, 5).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::30] @ unit.T
+    scores[np.arange(100), np.arange(0, 3000, 30)] = -2
+    true = {(30 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:5]}
+    assert len(found) == 500 and len(found & true) >= 0.9 * len(true)
+
+
 def test_toxicity_without_examples_scores_zero(spark, documents):
     model = train_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.s for r in documents.select(toxicity(F.col("text"), model)["score"].alias("s")).collect()} == {0.0}

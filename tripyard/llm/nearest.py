@@ -165,7 +165,7 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 5, *, vec_i
 
     The score is the cosine in double precision; ties go to the smaller id.
     Vectors that are null, zero, hold a null or non-finite component, or have
-    another length than the first one of the sample, take no part. ``partitions``
+    another length than most rows, take no part. ``partitions``
     is a power of two, and is halved while the sample has fewer than eight vectors for each. Each query
     visits as many partitions as the sample says that ``recall`` needs: few if the
     vectors form groups, over half of them if they point anywhere.
@@ -194,18 +194,22 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 5, *, vec_i
         for batch in batches:
             held: dict[bytes, list[int]] = {}
             for vector, i in sorted(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True), key=lambda x: x[1]):
-                if len(own := held.setdefault(vector, [])) <= k:
+                own = held.setdefault(vector, [])
+                # Ids come in ascending order, so a repeated row follows its first one.
+                if len(own) <= k and i not in own[-1:]:
                     own.append(i)
             yield pa.record_batch([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.list_(pa.int64()))],
                                   names=["vector", "ids"])
 
     entries = (rows.select("vector", "id").mapInArrow(smallest, "vector binary, ids array<long>").groupBy("vector")
                .agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, k + 1).alias("ids")).checkpoint())
-    chosen = [r.vector for r in entries.orderBy(F.xxhash64("vector"), "vector").select("vector").limit(sample).collect()]
-    if not chosen:
+    size = F.octet_length("vector")
+    usual = rows.groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if not usual:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(chosen[0]) // 8
-    unit = _unit(pa.array([v for v in chosen if len(v) == 8 * width]), width)
+    width = usual["size"] // 8
+    same = entries.where(size == 8 * width)
+    unit = _unit(pa.array([r.vector for r in same.orderBy(F.xxhash64("vector"), "vector").select("vector").limit(sample).collect()]), width)
     held = np.arange(len(unit)) % 8 == 7
     fitted = fit_router(unit[~held], partitions)
     probes = probes_for(fitted, unit[~held], unit[held], k, recall)
@@ -237,11 +241,10 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 5, *, vec_i
                     yield pa.record_batch([pa.array([vector.tobytes()] * len(found)), pa.array([s for s, _ in found]),
                                            pa.array([i for _, i in found])], names=["vector", "score", "vec_id"])
 
-    same = entries.where(F.octet_length("vector") == 8 * width)
     shape = "vector binary, ids array<long>, parts array<int>"
     filed = _tiles(same.mapInArrow(routed(1), shape).select(
         F.col("parts")[0].alias("part"), F.pmod(F.xxhash64("vector"), F.lit(DEALS)).cast("int").alias("deal"), "vector", "ids"), "filed")
-    asked = rows.where("asked").select("vector").distinct().where(F.octet_length("vector") == 8 * width)
+    asked = rows.where("asked").select("vector").distinct().where(size == 8 * width)
     asked = _tiles(asked.withColumn("ids", F.array().cast("array<long>")).mapInArrow(routed(probes), shape)
                    .select(F.explode("parts").alias("part"), F.lit(0).alias("deal"), "vector", "ids"), "asked")
     asked = asked.withColumn("deal", F.explode(F.array(*[F.lit(i) for i in range(DEALS)])))
