@@ -10,12 +10,14 @@ read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import analytics, deliveries, feed_reports, models, network, pipeline, quality_reports
+from tripyard.plans import (analytics, deliveries, feed_reports, key_extensions, location_history, models, network,
+                            pipeline, quality_reports, sketches)
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
 from tripyard.schemas import MARTS, TRIP_KEY
@@ -50,9 +52,13 @@ def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
 # ---- loads -------------------------------------------------------------------
 
 def _loaded(spark: SparkSession, source_dir: str, *specs: FeedSpec) -> Warehouse:
-    """A new warehouse with the location dimension and a fact of the given feeds, checked and published."""
+    """A new warehouse with a fact of the given feeds, checked and published.
+
+    The whole fact is loaded after the location dimension, which must hold every location id; a single feed stands alone.
+    """
     src, wh = _sources(spark, source_dir), _new_warehouse(spark, "trips-fact")
-    pipeline.load_locations(wh, src["taxi_zone"])
+    if len(specs) > 1:
+        pipeline.load_locations(wh, src["taxi_zone"])
     pipeline.load_feeds(spark, wh, [(spec, src[spec.table]) for spec in specs])
     return wh
 
@@ -107,6 +113,17 @@ def reload_location_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_locations(wh, src["zone_revision"])
 
 
+# From when on the later zone edition holds.
+REVISION_DATE = dt.date(2023, 1, 16)
+
+
+def load_location_history(spark: SparkSession, source_dir: str, since: dt.date = REVISION_DATE) -> DataFrame:
+    """The published names of every location with the dates they were valid, from both editions of the zone lookup."""
+    src, wh = _sources(spark, source_dir), _new_warehouse(spark, "location-history")
+    location_history.load_edition(wh, src["taxi_zone"], None)
+    return location_history.load_edition(wh, src["zone_revision"], since)
+
+
 def date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The default calendar, 2023-01-01 to 2023-02-01."""
     return star.build_date_dim(spark)
@@ -192,6 +209,17 @@ def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.peak_trips_under_way(_fact(spark, source_dir), _location_dim(spark, source_dir))
 
 
+def takings_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, fares and tips from the whole fact down to day and zone, under the names of the time."""
+    return location_history.takings_by_level(_fact(spark, source_dir), load_location_history(spark, source_dir))
+
+
+def pair_double_records(spark: SparkSession, source_dir: str, seconds: int = 300) -> DataFrame:
+    """Medallion trips paired one to one with the high-volume trips that record them again: the takings counted twice."""
+    src = _sources(spark, source_dir)
+    return analytics.pair_double_records(*[feed_reports.cleaned_feed(spec, src[spec.table]) for spec in (YELLOW, FHVHV)], seconds)
+
+
 def double_recorded_trips(spark: SparkSession, source_dir: str, seconds: int = 300) -> DataFrame:
     """Medallion trips that the high-volume feed records too, so that takings may be counted twice."""
     src = _sources(spark, source_dir)
@@ -461,11 +489,30 @@ def ingest_with_schema_gate(spark: SparkSession, source_dir: str,
     return deliveries.stage_matching_deliveries(_new_warehouse(spark, "gate"), _sources(spark, source_dir), delivered)
 
 
+def delivery_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per numeric column, how far the values of the later deliveries have shifted from those of their feeds."""
+    src = _sources(spark, source_dir)
+    return sketches.value_shifts(src["yellow_reissue"], src["yellow_trips"], "yellow_reissue").unionByName(
+        sketches.value_shifts(src["fhvhv_landed"], src["fhvhv_trips"], "fhvhv_landed"))
+
+
+def trip_key_extensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest sets of further columns that keep apart the different records sharing a trip key, per feed."""
+    return key_extensions.trip_key_extensions(star.fact_feeds(_sources(spark, source_dir)))
+
+
 def merge_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each landed file of the high-volume feed inserted into and updated in the stored fact."""
     return deliveries.merge_landed_files(_new_warehouse(spark, "landed"), _sources(spark, source_dir)["fhvhv_landed"])
 
 
+def weekly_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five marts as they stood after each week's high-volume files were merged."""
+    src, wh = _sources(spark, source_dir), _new_warehouse(spark, "weekly")
+    pipeline.load_warehouse(spark, wh, src, src["taxi_zone"], feeds=(GREEN, YELLOW, FHV))
+    return deliveries.refresh_marts_weekly(wh, src["fhvhv_landed"])
+
+
 def republish_after_reissue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every mart value that changes once the reissued medallion file is merged and the marts are replaced."""
     src, wh = _sources(spark, source_dir), _new_warehouse(spark, "republish")
@@ -493,6 +540,15 @@ def approx_distinct_trip_keys(spark: SparkSession, source_dir: str) -> DataFrame
     return feed_reports.approx_distinct_trip_keys(star.fact_feeds(_sources(spark, source_dir)))
 
 
+def distinct_trips_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct trips per feed, and shared between feeds, for every week of the calendar and all of it."""
+    summaries = sketches.store_trip_summaries(_new_warehouse(spark, "trip-summaries"), star.fact_feeds(_sources(spark, source_dir)))
+    days = star.build_date_dim(spark)
+    bounds = (F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    periods = days.groupBy(F.date_sub("date", F.weekday("date"))).agg(*bounds).select("first_day", "last_day").unionByName(days.agg(*bounds))
+    return sketches.distinct_trips(summaries, periods)
+
+
 def approx_top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup locations with at least 2% of high-volume rows."""
     return feed_reports.approx_top_pickup_zones(_sources(spark, source_dir)["fhvhv_trips"])

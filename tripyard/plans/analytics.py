@@ -7,6 +7,8 @@ ignoring case and trailing blanks, labelled with their smallest spelling.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tripyard.functions.columns import hour_start, minutes_between, name_key, wa
 from tripyard.operators.joins import broadcast_if_small
 from tripyard.operators.ranking import top_k
 from tripyard.schemas import TRIP_KEY
+from tripyard.session import stored
 
 
 def _count() -> F.Column:
@@ -143,7 +146,40 @@ def peak_trips_under_way(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def double_recorded_trips(trips: DataFrame, others: DataFrame, seconds: int = 300) -> DataFrame:
-    """Trips that another cleaned feed records too: same locations, both times at most ``seconds`` apart.
+    """Trips that another cleaned feed records too: same locations, both times at most ``seconds`` apart."""
+    nearest = F.min(F.struct("apart", "other_pickup_datetime", "other_dropoff_datetime", "other_total_amount"))
+    return (_double_records(trips, others, seconds).groupBy(*TRIP_KEY).agg(_count().alias("matches"), nearest.alias("_o"))
+            .select(*TRIP_KEY, "matches", "_o.other_pickup_datetime", "_o.other_dropoff_datetime", "_o.other_total_amount"))
+
+
+def pair_double_records(trips: DataFrame, others: DataFrame, seconds: int = 300) -> DataFrame:
+    """Double records paired one to one, the closest in time first.
+
+    ``gap_seconds`` adds up how far apart the pickups and the dropoffs are. Taking
+    the closest match left, again and again, pairs exactly the trips that are each
+    other's closest, so each round forms all such pairs at once; matches of paired
+    trips go, and the next round looks at what is left. Ties go to the earliest
+    pickup, then dropoff, of the first feed's trip, then of the other.
+    """
+    places = ["pickup_location_id", "dropoff_location_id"]
+    ends = [Window.partitionBy(*places, "pickup_datetime", "dropoff_datetime"),
+            Window.partitionBy(*places, "other_pickup_datetime", "other_dropoff_datetime")]
+    rank = F.struct("apart", "pickup_datetime", "dropoff_datetime", "other_pickup_datetime", "other_dropoff_datetime")
+    left, pairs = stored(_double_records(trips, others, seconds), "double-records"), []
+    while not pairs or not left.isEmpty():
+        closest = (left.withColumn("_best0", F.min(rank).over(ends[0])).withColumn("_best1", F.min(rank).over(ends[1]))
+                   .withColumn("_pair", (F.col("_best0") == rank) & (F.col("_best1") == rank)).drop("_best0", "_best1"))
+        judged = stored(closest.withColumn("_taken1", F.max("_pair").over(ends[1])).withColumn("_taken0", F.max("_pair").over(ends[0])),
+                        "paired-records")
+        pairs.append(judged.where("_pair"))
+        left = judged.where("NOT _taken0 AND NOT _taken1").drop("_pair", "_taken0", "_taken1")
+    return reduce(DataFrame.unionByName, pairs).select(
+        *TRIP_KEY, "total_amount", "other_pickup_datetime", "other_dropoff_datetime", "other_total_amount",
+        (F.col("apart") / 1e6).alias("gap_seconds"))
+
+
+def _double_records(trips: DataFrame, others: DataFrame, seconds: int) -> DataFrame:
+    """Every match of a trip with one of the other feed, and how many microseconds they are ``apart`` at both ends.
 
     Pickup times are cut into slots of that length; a trip meets the others of
     its own slot and the two beside it, so the join is by equality on locations and slot.
@@ -155,14 +191,12 @@ def double_recorded_trips(trips: DataFrame, others: DataFrame, seconds: int = 30
     limit = int(seconds) * 1_000_000
     slot = F.floor(F.col("_from") / max(limit, 1))
     places = ["pickup_location_id", "dropoff_location_id"]
-    mine = timed(trips).withColumn("_slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+    mine = timed(trips, "total_amount").withColumn("_slot", F.explode(F.array(slot - 1, slot, slot + 1)))
     theirs = timed(others, "total_amount").select(
         *places, slot.alias("_slot"), F.col("_from").alias("_from2"), F.col("_to").alias("_to2"),
         F.col("pickup_datetime").alias("other_pickup_datetime"), F.col("dropoff_datetime").alias("other_dropoff_datetime"),
         F.col("total_amount").alias("other_total_amount"))
     apart = [F.abs(F.col("_from") - F.col("_from2")), F.abs(F.col("_to") - F.col("_to2"))]
-    nearest = F.min(F.struct((apart[0] + apart[1]).alias("apart"), "other_pickup_datetime", "other_dropoff_datetime",
-                             "other_total_amount"))
     return (mine.join(theirs, [*places, "_slot"]).where((apart[0] <= limit) & (apart[1] <= limit))
-            .groupBy(*TRIP_KEY).agg(_count().alias("matches"), nearest.alias("_o"))
-            .select(*TRIP_KEY, "matches", "_o.other_pickup_datetime", "_o.other_dropoff_datetime", "_o.other_total_amount"))
+            .select(*TRIP_KEY, "total_amount", "other_pickup_datetime", "other_dropoff_datetime", "other_total_amount",
+                    (apart[0] + apart[1]).alias("apart")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,25 @@ def merge_landed_files(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec =
     return warehouse.read_entry(log)
 
 
+def refresh_marts_weekly(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec = FHVHV, arrival: str = "landed_at") -> DataFrame:
+    """Merge each week's landed files (Monday to Sunday) and bring the marts up to date after each; the marts of every week.
+
+    Each week's marts are published together with a copy under its Monday
+    (``weekly_marts``). A week that has one is done, so a restart goes on where the
+    last run stopped; a merge that was published is not repeated, as its files are in the log.
+    """
+    weeks = landed.select(F.date_sub(F.to_date(arrival), F.weekday(arrival)).cast("string").alias("week")).distinct().where("week IS NOT NULL")
+    for (week,) in sorted(weeks.collect()):
+        done = warehouse.tables().get("weekly_marts")
+        if done is None or week not in done["partitions"]:
+            merge_landed_files(warehouse, landed.where(F.to_date(arrival) < F.date_add(F.lit(week).cast("date"), 7)), spec, arrival)
+            repeat_on_conflict(pipeline.refresh_changed_marts)(warehouse, snapshot=("weekly_marts", week))
+    done = warehouse.tables()["weekly_marts"]
+    parts = [warehouse.read_entry(done, partitions={week}).select(F.lit(week).cast("date").alias("week_start"), "*")
+             for week in sorted(done["partitions"])]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def republish_after(spark: SparkSession, warehouse: Warehouse, spec: FeedSpec, delivery: DataFrame) -> DataFrame:
     """Merge a later delivery into the published fact, replace the five marts, and list every mart value that changed.
 

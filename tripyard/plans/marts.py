@@ -33,15 +33,20 @@ def daily_trip_totals(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
     Trips outside the calendar count in no row.
     """
-    per_day = (fact.groupBy(F.to_date("pickup_datetime").alias("date"))
-               .agg(F.count(F.lit(1)).alias("_n")))
+    return _daily_totals(fact.groupBy(F.to_date("pickup_datetime").alias("date")).agg(F.count(F.lit(1)).alias("_n")), dates)
+
+
+def _daily_totals(per_day: DataFrame, dates: DataFrame) -> DataFrame:
     return (dates.select("date").join(per_day, "date", "left")
             .select("date", F.coalesce("_n", F.lit(0)).cast("int").alias("total_trips")))
 
 
 def top_zone_fare(fact: DataFrame, locations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` pickup zone names with the largest total fare; ties by name."""
-    per_id = fact.groupBy("pickup_location_id").agg(F.sum("fare_amount").alias("_fare"))
+    return _top_fares(fact.groupBy("pickup_location_id").agg(F.sum("fare_amount").alias("_fare")), locations, k)
+
+
+def _top_fares(per_id: DataFrame, locations: DataFrame, k: int = 5) -> DataFrame:
     named = _by_name(per_id, locations, "pickup_location_id", "zone")
     grouped = named.groupBy("_name_key").agg(F.min("zone").alias("zone"),
                                             F.sum("_fare").alias("total_fare"))
@@ -54,8 +59,11 @@ def avg_trip_dist(fact: DataFrame, locations: DataFrame,
     """Mean trip distance per pickup borough, without NULL distances or the excluded ids."""
     kept = fact.where(F.col("trip_distance").isNotNull()
                       & ~F.col("pickup_location_id").isin(*excluded_ids))
-    per_id = kept.groupBy("pickup_location_id").agg(F.sum("trip_distance").alias("_sum"),
-                                                   F.count("trip_distance").alias("_n"))
+    return _mean_distances(kept.groupBy("pickup_location_id").agg(F.sum("trip_distance").alias("_sum"),
+                                                                  F.count("trip_distance").alias("_n")), locations)
+
+
+def _mean_distances(per_id: DataFrame, locations: DataFrame) -> DataFrame:
     named = _by_name(per_id, locations, "pickup_location_id", "borough")
     return (named.groupBy("_name_key")
             .agg(F.min("borough").alias("borough"),
@@ -72,7 +80,10 @@ def common_locations(fact: DataFrame, locations: DataFrame, k: int = 10) -> Data
     roles = fact.select(F.inline(F.array(
         F.struct(F.lit("pickup").alias("location_type"), F.col("pickup_location_id").alias("_id")),
         F.struct(F.lit("dropoff").alias("location_type"), F.col("dropoff_location_id").alias("_id")))))
-    per_id = roles.groupBy("location_type", "_id").agg(F.count(F.lit(1)).alias("_n"))
+    return _busiest(roles.groupBy("location_type", "_id").agg(F.count(F.lit(1)).alias("_n")), locations, k)
+
+
+def _busiest(per_id: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     named = _by_name(per_id, locations, "_id", "zone")
     grouped = (named.groupBy("location_type", "_name_key")
                .agg(F.min("zone").alias("zone"), F.sum("_n").cast("bigint").alias("trip_count")))
@@ -99,6 +110,39 @@ def build_marts(fact: DataFrame, locations: DataFrame, dates: DataFrame) -> dict
     }
 
 
+def daily_sums(fact: DataFrame) -> DataFrame:
+    """What the five marts are made of, per day: sums by pickup location, by dropoff location and by passenger count.
+
+    ``pickup_datetime`` is the day at 00:00, ``role`` is pickup, dropoff or
+    passengers, and ``id`` the location id or passenger count. One scan and one shuffle.
+    """
+    keys = {"pickup": "pickup_location_id", "dropoff": "dropoff_location_id", "passengers": "passenger_count"}
+    days = fact.withColumn("day", F.to_date("pickup_datetime").cast("timestamp_ntz"))
+    sums = days.groupingSets([["day", key] for key in keys.values()], "day", *keys.values()).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare"), F.sum("tip_amount").alias("tip"),
+        F.sum("trip_distance").alias("distance"), F.count("trip_distance").alias("distances"),
+        *[F.grouping(key).alias(f"_{role}") for role, key in keys.items()])
+    return sums.select(F.col("day").alias("pickup_datetime"), F.coalesce(*[F.when(F.col(f"_{role}") == 0, role) for role in keys]).alias("role"),
+                       F.coalesce(*keys.values()).cast("int").alias("id"), "trips", "fare", "tip", "distance", "distances")
+
+
+def marts_from_sums(sums: DataFrame, locations: DataFrame, dates: DataFrame,
+                    excluded_ids: tuple[int, ...] = UNKNOWN_LOCATION_IDS) -> dict[str, DataFrame]:
+    """All five marts from the sums of :func:`daily_sums`, without the trips."""
+    pickups = sums.where("role = 'pickup'")
+    by_id = pickups.groupBy(F.col("id").alias("pickup_location_id"))
+    with_distance = pickups.where((F.col("distances") > 0) & ~F.col("id").isin(*excluded_ids))
+    return {
+        "daily_trip_totals": _daily_totals(pickups.groupBy(F.to_date("pickup_datetime").alias("date")).agg(F.sum("trips").alias("_n")), dates),
+        "top_zone_fare": _top_fares(by_id.agg(F.sum("fare").alias("_fare")), locations),
+        "avg_trip_dist": _mean_distances(with_distance.groupBy(F.col("id").alias("pickup_location_id")).agg(
+            F.sum("distance").alias("_sum"), F.sum("distances").alias("_n")), locations),
+        "common_locations": _busiest(sums.where("role <> 'passengers'").groupBy(F.col("role").alias("location_type"), F.col("id").alias("_id"))
+                                     .agg(F.sum("trips").alias("_n")), locations),
+        "total_tip_passenger": sums.where("role = 'passengers' AND id > 0").groupBy(F.col("id").alias("passenger_count")).agg(F.sum("tip").alias("total_tip")),
+    }
+
+
 def marts_long(marts: dict[str, DataFrame]) -> DataFrame:
     """Every mart row in one table: mart, group_1, group_2, value (double)."""
     null = F.lit(None).cast("string")

@@ -14,6 +14,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -285,6 +286,40 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse) -> dict[str, str]:
     return versions
 
 
+def refresh_changed_marts(warehouse: Warehouse, snapshot: tuple[str, str] | None = None) -> set[str]:
+    """Bring the five marts up to date by reading only the pickup dates of the fact that changed since; returns these dates.
+
+    The sums that the marts are made of are stored per pickup date (``mart_sums``),
+    with the fact's folder that each date was summed from. A date whose folder is
+    still the same is not read again. ``snapshot`` names a partitioned table, and
+    the value under which it also keeps the new marts, as :func:`marts_long` gives them.
+    Everything is published together.
+    """
+    tables = warehouse.tables()
+    fact, current = tables["trips_fact"], tables.get("mart_sums")
+    folders, known = fact["partitions"], current["summed_from"] if current else {}
+    changed = {date for date, folder in folders.items() if known.get(date) != folder}
+    sums = mart_plans.daily_sums(warehouse.read_entry(fact, partitions=changed))
+    entry = warehouse.write_version("mart_sums", star.with_fact_partition(sums), star.FACT_PARTITION)
+    kept = {date: folder for date, folder in (current["partitions"] if current else {}).items() if date in folders and date not in changed}
+    entry = {**entry, "partitions": {**kept, **entry["partitions"]}, "summed_from": folders}
+
+    built = mart_plans.marts_from_sums(warehouse.read_entry(entry), *(warehouse.read_entry(tables[n]) for n in ("location_dim", "date_dim")))
+    # The marts are small, so their jobs run side by side.
+    with ThreadPoolExecutor(len(built)) as pool:
+        versions = dict(zip(built, pool.map(warehouse.write_version, built.keys(), built.values()), strict=True))
+    written = {name: warehouse.read_entry(version) for name, version in versions.items()}
+    require_clean(written)
+    replaces = {"trips_fact": fact, "mart_sums": current}
+    if snapshot:
+        name, value = snapshot
+        replaces[name] = tables.get(name)
+        rows = warehouse.write_version(name, mart_plans.marts_long(written).withColumn("_snapshot", F.lit(value)), "_snapshot")
+        versions[name] = warehouse.replace_partitions(tables.get(name), rows)
+    warehouse.publish({**versions, "mart_sums": entry}, replaces=replaces)
+    return changed
+
+
 def published_marts_long(warehouse: Warehouse) -> DataFrame:
     """All published marts in one long table (mart, group_1, group_2, value)."""
     return mart_plans.marts_long({name: warehouse.read(name) for name in MARTS})
@@ -346,7 +381,8 @@ def merge_into_fact(warehouse: Warehouse, feeds: Sequence[tuple[FeedSpec, DataFr
     date list, one row per day), not from file names, so late or early trips
     land in their own dates. Only those date partitions of the old fact take
     part in the merge; every other partition is carried over untouched.
-    Every location id must be in ``locations``, by default the published dimension. Returns
+    Every location id must be in ``locations``, by default the published dimension; ids are
+    not checked where there is none. Returns
     the new (unpublished) fact entry, the one it was built from, and the clean
     rows, inserted and updated keys per feed, counted by the tasks that write.
     """
@@ -360,8 +396,9 @@ def merge_into_fact(warehouse: Warehouse, feeds: Sequence[tuple[FeedSpec, DataFr
     merged = star.fact_merge(feeds, target=old)
     rows = star.with_fact_partition(star.fact_rows(merged, keep=list(merged.flags.values())))
     entry, totals = _write_merged(warehouse, "trips_fact", merged, rows, star.FACT_PARTITION)
-    require_clean({"trips_fact": warehouse.read_entry(entry)},
-                  locations=warehouse.read("location_dim") if locations is None else locations)
+    if locations is None and warehouse.exists("location_dim"):
+        locations = warehouse.read("location_dim")
+    require_clean({"trips_fact": warehouse.read_entry(entry)}, locations=locations)
     audit = star.fact_merge_audit(merged, totals)
     return warehouse.replace_partitions(current, entry), current, audit
 

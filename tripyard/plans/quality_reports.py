@@ -237,20 +237,19 @@ def zone_name_collisions(zones: DataFrame) -> DataFrame:
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Per column: declared Spark type, rows, NULLs (NaN counts as NULL) and exact distinct values."""
-    fields = df.schema.fields
-    aggs = [_count().alias("_rows")]
-    for i, f in enumerate(fields):
+    parts = []
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
             c = F.nanvl(c, F.lit(None).cast(f.dataType))
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-    totals = df.agg(*aggs)
-    return totals.select(F.inline(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-                 F.lit(i + 1).cast("int").alias("ordinal"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col("_rows").cast("bigint").alias("row_count"), F.col(f"n{i}").cast("bigint").alias("null_count"),
-                 F.col(f"d{i}").cast("bigint").alias("distinct_count"))
-        for i, f in enumerate(fields)])))
+        # Each column is read and counted by value on its own, so that no row is copied and tasks send a value once.
+        values = df.select(c.alias("value")).groupBy("value").agg(_count().alias("n"))
+        parts.append(values.agg(
+            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i + 1).cast("int").alias("ordinal"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+            F.count("value").cast("bigint").alias("distinct_count")))
+    return _union(parts)
 
 
 def profile_raw_feeds(tables: Mapping[str, DataFrame]) -> DataFrame:
