@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontaminate import with_benchmark_overlap
-from tripyard.llm.licenses import license_notices
+from tripyard.llm.licenses import TEMPLATES, compile_template, license_notices, word_hashes
 from tripyard.llm.mixture import leaf_budgets
 from tripyard.llm.nearest import nearest_vectors
 from tripyard.llm.repeated_bytes import without_repeated_bytes
@@ -121,6 +121,26 @@ def test_license_automata_accept_exact_wording_only(spark):
     assert found[4].l.first_word == found[4].l.last_word == 9 and found[0].l.score == 1
 
 
+def test_a_licence_needs_every_mandatory_word():
+    for label, texts in TEMPLATES.items():
+        for template in texts:
+            automaton = compile_template(template)
+            for text in (re.sub(r"\[.*?\]|\{\d+\}", " ", template), re.sub(r"\{\d+\}", "acme", re.sub(r"[\[\]]", "", template))):
+                own = word_hashes(text).tolist()
+                assert automaton.longest(own) == len(own), label
+            plain = word_hashes(re.sub(r"\[.*?\]|\{\d+\}", " ", template)).tolist()
+            for at in range(2, len(plain)):
+                assert automaton.longest([*plain[:at], 1, *plain[at + 1:]]) < len(plain) - 1, (label, at)
+
+
+def test_a_changed_licence_is_not_accepted(spark):
+    # A real licence's first sentence with a made-up restriction, and the whole licence.
+    full = re.sub(r"\[.*?\]|\{\d+\}", "", TEMPLATES["mit"][1])
+    rows = [full.replace("free of charge", "free of charge,").upper(), full[:200] + " except that commercial use is forbidden"]
+    found = spark.createDataFrame([(t,) for t in rows], "t string").select(license_notices(F.col("t"))["labels"].alias("l")).collect()
+    assert [r.l for r in found] == [["mit"], []]
+
+
 def test_budgets_go_to_siblings_before_other_branches(spark):
     supply = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "z", 100.0)], "p string, q string, supply double")
     budgets = {r.q: r.budget for r in leaf_budgets(supply, ["p", "q"], {("a",): 1.0}, budget=100, max_epochs=1).collect()}

@@ -23,25 +23,62 @@ from tripyard.llm.text import Chunk, chunks, words
 # Phrases whose mere presence is reported, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices by label. Versions such as 2.0 are two words.
+# The wording of whole licences, file headers and short notices, by label. Versions such as 2.0 are two words.
 TEMPLATES = {
     "apache-2.0": ["licensed under the apache license version 2 0"],
     "apache": ["licensed under the apache license [version {2}]"],
-    "mit": ["released under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "[and associated documentation files] {3} to deal in the software without restriction"],
-    "gpl-notice": ["this work is licensed under the gnu general public license [version {2}]",
-                   "this program is free software you can redistribute it and or modify it under the terms of the "
-                   "gnu [lesser] general public license as published by the free software foundation"],
+    "apache-2.0-header": [
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license "
+        "you may obtain a copy of the license at {9} unless required by applicable law or agreed to in writing software distributed "
+        "under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied "
+        "see the license for the specific language governing permissions and limitations under the license"],
+    "mit": [
+        "released under the mit license",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+        "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+        "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+        "furnished to do so subject to the following conditions the above copyright notice and this permission notice [including the "
+        "next paragraph] shall be included in all copies or substantial portions of the software the software is provided as is "
+        "without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for "
+        "a particular purpose and noninfringement in no event shall {8} be liable for any claim damages or other liability whether "
+        "in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+        "dealings in the software"],
+    "gpl-notice": [
+        "this work is licensed under the gnu general public license [version {2}]",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu [lesser] general public "
+        "license as published by the free software foundation [either] version {2} [of the license] [or at your option any later "
+        "version] this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+        "warranty of merchantability or fitness for a particular purpose see the gnu [lesser] general public license for more details"],
     "cc-by-nc": ["licensed under cc by nc [{2}]",
                  "licensed under [a] creative commons attribution noncommercial [{2}] [international] license"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met"],
-    "isc": ["permission to use copy modify and [or] distribute this software for any purpose with or without fee "
-            "is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
-    "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "isc": [
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies the software is provided as is "
+        "and {8} disclaims all warranties with regard to this software including all implied warranties of merchantability and "
+        "fitness in no event shall {8} be liable for any special direct indirect or consequential damages or any damages whatsoever "
+        "resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising "
+        "out of or in connection with the use or performance of this software"],
+    "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+                "distributed with this file you can obtain one at"],
 }
 
+# The licences with two and with three conditions share all but the third one.
+_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+    "the following disclaimer in the documentation and or other materials provided with the distribution")
+_NO_ENDORSEMENT = ("[3] neither the name of {10} nor the names of its contributors may be used to endorse or promote products derived "
+                   "from this software without specific prior written permission")
+_DISCLAIMER = (
+    "this software is provided by {10} as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {10} be liable for any "
+    "direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute "
+    "goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in "
+    "contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if "
+    "advised of the possibility of such damage")
+TEMPLATES |= {"bsd-2-clause": [f"{_CONDITIONS} {_DISCLAIMER}"], "bsd-3-clause": [f"{_CONDITIONS} {_NO_ENDORSEMENT} {_DISCLAIMER}"]}
+
 NOTICE_TYPE = ("struct<n_words:long,n_base:long,first_word:long,last_word:long,base_labels:array<string>,"
                "labels:array<string>,score:double>")
 ARROW_TYPE = pa.struct([(c, pa.int64()) for c in ("n_words", "n_base", "first_word", "last_word")]
