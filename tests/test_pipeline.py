@@ -106,6 +106,20 @@ def test_failed_check_publishes_nothing(spark, warehouse):
     assert warehouse.tables() == before
 
 
+def test_every_fault_planted_in_a_fact_is_reported(spark):
+    zones = _zones(spark)
+    fact = star.build_trips_fact([(YELLOW, _yellow(spark, [("2023-01-02 10:00", 4, 56, 30.0), ("2023-01-02 11:00", 56, 4, 9.0)]))])
+    locations = star.zone_rows(zones)
+    assert pipeline.violations({"trips_fact": fact}, locations) == []
+    first = fact.where("total_amount = 30")
+    other = F.lit("another")
+    for rows, problem in ((fact.unionByName(first), "trips_fact: key (trip_id) is not unique"),
+                          (fact.unionByName(first.withColumn("trip_id", other)), "trips_fact.trip_id: 1 ids that do not follow"),
+                          (fact.withColumn("trip_id", F.lit(None).cast("string")), "trips_fact.trip_id: 2 NULL values"),
+                          (fact.withColumn("dropoff_location_id", F.lit(998)), "trips_fact.dropoff_location_id: 2 rows with unknown")):
+        assert any(found.startswith(problem) for found in pipeline.violations({"trips_fact": rows}, locations))
+
+
 def test_repeated_zone_id_refuses_merge(spark):
     zones = _zones(spark, extra=[{"LocationID": 4, "Borough": "North", "Zone": "Harbor 2", "service_zone": "Core"}])
     with pytest.raises(DuplicateKeyError):

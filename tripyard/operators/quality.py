@@ -12,8 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import broadcast_if_small
-
 
 class QualityError(RuntimeError):
     """A table failed a check and must not be published."""
@@ -53,18 +51,6 @@ def length_report(df: DataFrame, table: str, limits: Mapping[str, int]) -> DataF
     return agg.select(F.inline(rows))
 
 
-def orphan_ids(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Non-null values of ``child.column`` missing from ``parent.parent_key``, with row counts.
-
-    The child is first reduced to its distinct ids (a partial aggregation), so
-    only those meet the parent in the anti join.
-    """
-    used = (child.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("rows")))
-    known = broadcast_if_small(parent.select(F.col(parent_key).alias("_id")).distinct())
-    return used.join(known, "_id", "left_anti")
-
-
 def key_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """total_rows, null_key_rows, distinct_keys and repeated_keys of a key over a table.
 

@@ -21,14 +21,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import trip_id_sql
+from tripyard.operators.joins import broadcast_if_small
 from tripyard.operators.merge import MergeResult, audit_counts, merge_audit
-from tripyard.operators.quality import QualityError, length_report, null_counts, orphan_ids, repeated_keys
+from tripyard.operators.quality import QualityError, repeated_keys
 from tripyard.plans import marts as mart_plans
 from tripyard.plans import star
 from tripyard.plans.feeds import FACT_FEEDS, FeedSpec, candidate_rows, map_feed
 from tripyard.plans.quality_reports import quarantine_rejected_rows, schema_differences
-from tripyard.schemas import (FOREIGN_KEYS, MARTS, MAX_LENGTHS, PRIMARY_KEYS, TRIP_KEY, UNIQUE_KEYS,
-                              required_columns, staging_schema)
+from tripyard.schemas import FOREIGN_KEYS, MARTS, MAX_LENGTHS, PRIMARY_KEYS, TRIP_KEY, required_columns, staging_schema
 from tripyard.sources.tables import read_zone_csv
 from tripyard.sources.warehouse import PublishConflict, Warehouse, repeat_on_conflict
 
@@ -158,41 +159,52 @@ def create_tables(spark: SparkSession, warehouse: Warehouse, names: Sequence[str
 
 # ---- checks ---------------------------------------------------------------------
 
+def row_checks(df: DataFrame, name: str, locations: DataFrame | None = None) -> DataFrame:
+    """Missing values, overlong strings, ids that don't follow from their trip and unknown locations, all in one scan.
+
+    Columns as in :func:`violation_counts`. The counts are taken per combination of location
+    ids, so that only these few combinations meet the dimension.
+    """
+    counts = {("not_null", c): (f"`{c}` IS NULL", None) for c in required_columns(name)}
+    counts |= {("max_length", c): (f"char_length(`{c}`) > {n}", str(n)) for c, n in MAX_LENGTHS.get(name, {}).items()}
+    if name == "trips_fact":
+        counts["derived_id", "trip_id"] = (f"NOT trip_id <=> {trip_id_sql()}", None)
+    links = FOREIGN_KEYS.get(name, ()) if locations is not None else ()
+    rows = df.groupBy(*[column for column, *_ in links]).agg(
+        F.count("*").alias("_rows"), *[F.count_if(F.expr(wrong)).alias(f"_c{i}") for i, (wrong, _) in enumerate(counts.values())])
+    found = [(check, column, F.coalesce(F.sum(f"_c{i}"), F.lit(0)), F.lit(limit).cast("string"))
+             for i, ((check, column), (_, limit)) in enumerate(counts.items())]
+    if links:
+        known = broadcast_if_small(locations.select(links[0][2]).distinct())
+        for i, (column, _parent, parent_key) in enumerate(links):
+            rows = rows.join(known.select(F.col(parent_key).alias(f"_known{i}")), F.col(column) == F.col(f"_known{i}"), "left")
+            unknown = F.when(F.col(f"_known{i}").isNull(), F.col(column))
+            found.append(("known_location", column, F.coalesce(F.sum(F.when(unknown.isNotNull(), F.col("_rows"))), F.lit(0)),
+                          F.concat_ws(" to ", F.array_distinct(F.array(F.min(unknown), F.max(unknown))).cast("array<string>"))))
+    totals = rows.agg(*[x for i, (_, _, bad, examples) in enumerate(found) for x in (bad.alias(f"b{i}"), examples.alias(f"e{i}"))])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+                 F.col(f"b{i}").cast("bigint").alias("bad_rows"), F.col(f"e{i}").alias("examples"))
+        for i, (check, column, _, _) in enumerate(found)])))
+
+
 def violation_counts(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> DataFrame:
     """Every constraint check of the given warehouse or mart tables as one DataFrame.
 
-    Rows: table_name, check_name (``unique``, ``not_null``, ``max_length``,
+    Rows: table_name, check_name (``unique``, ``not_null``, ``max_length``, ``derived_id``,
     ``known_location``), column_name, bad_rows and what they exceed or range over.
-    All checks are unioned into one plan, so they run as a single job.
+    A table takes one grouped count of its primary key and one more scan. The trip key
+    needs no count of its own: each trip's id is checked to follow from its key, so
+    a repeated key is a repeated id. All checks run as a single job.
     """
     parts = []
     for name, df in tables.items():
-        for key in (PRIMARY_KEYS.get(name, ()),) + UNIQUE_KEYS.get(name, ()):
-            if key:
-                parts.append(repeated_keys(df, list(key)).agg(
-                    F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"),
-                    F.lit(", ".join(key)).alias("column_name"), F.count(F.lit(1)).alias("bad_rows"),
-                    F.lit(None).cast("string").alias("examples")))
-        required = required_columns(name)
-        if required:
-            parts.append(null_counts(df, name, required).select(
-                "table_name", F.lit("not_null").alias("check_name"), "column_name",
-                F.col("null_rows").alias("bad_rows"), F.lit(None).cast("string").alias("examples")))
-        if name in MAX_LENGTHS:
-            parts.append(length_report(df, name, MAX_LENGTHS[name]).select(
-                "table_name", F.lit("max_length").alias("check_name"), "column_name",
-                F.col("over_rows").alias("bad_rows"), F.col("max_length").cast("string").alias("examples")))
-        if locations is not None:
-            for column, _parent, parent_key in FOREIGN_KEYS.get(name, ()):
-                parts.append(orphan_ids(df, column, locations, parent_key).agg(
-                    F.lit(name).alias("table_name"), F.lit("known_location").alias("check_name"),
-                    F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("bad_rows"),
-                    F.concat_ws(" to ", F.array_distinct(F.array(F.min("_id"), F.max("_id"))).cast("array<string>"))
-                    .alias("examples")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("bad_rows", F.col("bad_rows").cast("bigint"))
+        key = PRIMARY_KEYS[name]
+        parts.append(repeated_keys(df, key).agg(
+            F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"), F.lit(", ".join(key)).alias("column_name"),
+            F.count("*").alias("bad_rows"), F.lit(None).cast("string").alias("examples")))
+        parts.append(row_checks(df, name, locations))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def violations(tables: Mapping[str, DataFrame], locations: DataFrame | None = None) -> list[str]:
@@ -205,8 +217,10 @@ def violations(tables: Mapping[str, DataFrame], locations: DataFrame | None = No
             problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} NULL values in a required column")
         elif r.check_name == "max_length":
             problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} values over {r.examples} characters")
+        elif r.check_name == "derived_id":
+            problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} ids that do not follow from their trip key")
         else:
-            problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} unknown location ids [{r.examples}]")
+            problems.append(f"{r.table_name}.{r.column_name}: {r.bad_rows} rows with unknown location ids [{r.examples}]")
     return sorted(problems)
 
 

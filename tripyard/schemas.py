@@ -91,11 +91,6 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 # The trip key: one fact row per value, and the merge key of every feed.
 TRIP_KEY = ("pickup_datetime", "pickup_location_id", "dropoff_datetime", "dropoff_location_id")
 
-# Unique keys beyond the primary keys.
-UNIQUE_KEYS: dict[str, tuple[tuple[str, ...], ...]] = {
-    "trips_fact": (TRIP_KEY,),
-}
-
 # Declared maximum lengths, in characters, of the limited string columns.
 MAX_LENGTHS: dict[str, dict[str, int]] = {
     "date_dim": {"weekday": 10},
