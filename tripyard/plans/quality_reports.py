@@ -81,21 +81,23 @@ def quarantined_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     has_money = spec.kind != FOR_HIRE
     fare = F.col("fare_amount") if has_money else F.lit(None)
     total = F.col("total_amount") if has_money else F.lit(None)
-    parts = [_quarantine_shape(mapped.where(~F.col("_keyed")), spec.table, "null_key", fare, total)]
-    if spec.kind == METERED:
-        parts.append(_quarantine_shape(mapped.where(F.col("_keyed") & ~F.col("_amount_ok")),
-                                       spec.table, "bad_amount", fare, total))
+    passed = F.col("_keyed") & F.col("_amount_ok") if spec.kind == METERED else F.col("_keyed")
+    parts = [_quarantine_shape(mapped.where(~passed), spec.table,
+                               F.when(F.col("_keyed"), "bad_amount").otherwise("null_key"), fare, total)]
 
     rows = candidate_rows(spec, mapped)
     payload = ["fare_amount", "total_amount", "tip_amount", "trip_distance"] if has_money else []
     fields = [*order_fields(ranking(spec)), *[(c, f"`{c}`", "double") for c in payload]]
     variant = F.expr(struct_sql(fields)[0]) if fields else F.lit(0)
     groups = rows.groupBy(*TRIP_KEY, variant.alias("_v")).agg(_count().alias("_n"))
-    best = groups.groupBy(*TRIP_KEY).agg(F.min("_v").alias("_best"))
+    # Few trips lose a row: only those with several rows, or whose best row is rejected, are joined to their rows.
+    accept = accept_rule(spec)
+    rejected = f"NOT coalesce({accept.format(row='{row}')}, false)" if accept else "false"
+    best = (groups.groupBy(*TRIP_KEY).agg(F.min("_v").alias("_best"), F.sum("_n").alias("_rows"))
+            .where(f"_rows > 1 OR {rejected.format(row='_best')}").drop("_rows"))
     judged = groups.join(best, list(TRIP_KEY))
     is_best = F.col("_v").eqNullSafe(F.col("_best"))
-    accept = accept_rule(spec)
-    rejected_best = is_best & ~F.expr(f"coalesce({accept.format(row='_v')}, false)") if accept else F.lit(False)
+    rejected_best = is_best & F.expr(rejected.format(row="_v"))
     counted = judged.select(
         *TRIP_KEY, F.col("_v"),
         F.inline(F.array(
