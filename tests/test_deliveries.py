@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripyard import jobs
+from tripyard.operators.quality import QualityError
 from tripyard.plans import deliveries, pipeline
 from tripyard.plans.feed_reports import cleaned_feed
-from tripyard.plans.feeds import FHVHV, YELLOW_REISSUE
+from tripyard.plans.feeds import FHVHV, GREEN, YELLOW_REISSUE
 from tripyard.schemas import TRIP_KEY
 from tripyard.sources.tables import Sources
 from tripyard.sources.warehouse import Warehouse
@@ -46,6 +47,43 @@ def test_landed_files_merged_in_parts_equal_merging_each_in_turn(spark, source,
     assert {tuple(r[k] for k in TRIP_KEY): r.total_amount for r in wh.read("trips_fact").collect()} == fact
 
 
+def test_withdrawn_files_leave_the_fact_as_if_never_merged(spark, source, tmp_path):
+    since, until = jobs.WITHDRAWN_WEEK
+    landed = source["fhvhv_landed"]
+    # Made-up repeats: trips of the withdrawn week sent again after it, and earlier ones sent again within it.
+    for day, again in (("2023-01-17", "2023-01-25 03:00:00"), ("2023-01-10", "2023-01-18 03:00:00")):
+        repeats = source["fhvhv_landed"].where(F.to_date("landed_at") == day).orderBy("pickup_datetime").limit(9)
+        landed = landed.unionByName(repeats.withColumn("landed_at", F.lit(again).cast("timestamp_ntz")).withColumn("tips", F.col("tips") + 7))
+    others = landed.where("landed_at < TIMESTAMP_NTZ'2023-01-16' OR landed_at >= TIMESTAMP_NTZ'2023-01-23'")
+
+    def state(wh):
+        return ({tuple(r[k] for k in TRIP_KEY): tuple(r) for r in wh.read("trips_fact").collect()},
+                {tuple(r) for r in wh.read("landed_files").collect()})
+
+    wh, expected = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "expected"))
+    deliveries.merge_landed_files(wh, landed)
+    deliveries.merge_landed_files(expected, others)
+    before, after = state(wh), state(expected)
+    changes = {tuple(r)[:4]: tuple(r)[4:] for r in deliveries.withdraw_landed_files(wh, landed, since, until).collect()}
+    assert state(wh) == after
+    total = list(wh.read("trips_fact").columns).index("total_amount")
+    assert changes == {k: ("restored" if k in after[0] else "removed", row[total], after[0][k][total] if k in after[0] else None)
+                       for k, row in before[0].items() if after[0].get(k) != row}
+    assert {c[0] for c in changes.values()} == {"removed", "restored"}
+
+    assert deliveries.withdraw_landed_files(wh, landed, since, until).count() == 0
+    deliveries.merge_landed_files(wh, landed)
+    assert state(wh) == after
+
+
+def test_files_are_not_withdrawn_from_a_fact_of_other_feeds(spark, source, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    pipeline.load_feeds(spark, wh, [(GREEN, source[GREEN.table])])
+    deliveries.merge_landed_files(wh, source["fhvhv_landed"].where("landed_at < '2023-01-09'"))
+    with pytest.raises(QualityError):
+        deliveries.withdraw_landed_files(wh, source["fhvhv_landed"], *jobs.WITHDRAWN_WEEK)
+
+
 def test_the_gate_stages_matching_deliveries_only(spark, source, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     report = {(r.delivery, r.feed): r for r in deliveries.stage_matching_deliveries(wh, source, jobs.DELIVERIES).collect()}

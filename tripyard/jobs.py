@@ -506,6 +506,17 @@ def merge_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.merge_landed_files(_new_warehouse(spark, "landed"), _sources(spark, source_dir)["fhvhv_landed"])
 
 
+# The week whose high-volume files are taken back.
+WITHDRAWN_WEEK = (dt.datetime(2023, 1, 16), dt.datetime(2023, 1, 23))
+
+
+def withdraw_landed_files(spark: SparkSession, source_dir: str, period: tuple[dt.datetime, dt.datetime] = WITHDRAWN_WEEK) -> DataFrame:
+    """The trips that change once the high-volume files landed in a period are taken back out of the stored fact."""
+    landed, wh = _sources(spark, source_dir)["fhvhv_landed"], _new_warehouse(spark, "withdrawn")
+    deliveries.merge_landed_files(wh, landed)
+    return deliveries.withdraw_landed_files(wh, landed, *period)
+
+
 def weekly_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five marts as they stood after each week's high-volume files were merged."""
     src, wh = _sources(spark, source_dir), _new_warehouse(spark, "weekly")
@@ -582,6 +593,11 @@ def daily_zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFram
     return models.daily_zone_demand_forecast(_fact(spark, source_dir))
 
 
+def zone_demand_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a pickup location's daily trips moved to another level and stayed there."""
+    return models.zone_demand_changes(_fact(spark, source_dir), star.build_date_dim(spark))
+
+
 def fare_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips whose fare is unusual for their distance and hour."""
     return models.fare_anomaly_flags(_fact(spark, source_dir))

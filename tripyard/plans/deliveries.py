@@ -1,15 +1,17 @@
-"""Later deliveries: a schema gate before staging, files merged as they land, and marts refreshed after a reissue."""
+"""Later deliveries: a schema gate before staging, files merged as they land or taken back, and marts refreshed after a reissue."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.merge import MergeSource, ordered_merge
+from tripyard.operators.quality import QualityError
 from tripyard.plans import pipeline, star
 from tripyard.plans.feeds import FHVHV, MEASURES, FeedSpec, merge_source
 from tripyard.plans.quality_reports import schema_differences
@@ -42,6 +44,16 @@ def stage_matching_deliveries(warehouse: Warehouse, raw: Mapping[str, DataFrame]
     return warehouse.spark.createDataFrame(report, GATE_SCHEMA)
 
 
+def _clean_by_file(landed: DataFrame, spec: FeedSpec, arrival: str) -> DataFrame:
+    """Trips that survive cleaning in each file, every file cleaned on its own: trip key, ``arrival`` and measures."""
+    source = merge_source(spec, landed)
+    return ordered_merge([replace(source, select=(*source.select, arrival))], [*TRIP_KEY, arrival], MEASURES).rows()
+
+
+def _pickup_dates(trips: DataFrame) -> set[str]:
+    return {r[0] for r in trips.select(F.to_date("pickup_datetime").cast("string")).distinct().collect()}
+
+
 @repeat_on_conflict
 def merge_landed_files(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec = FHVHV, arrival: str = "landed_at") -> DataFrame:
     """Merge the files of a feed that are not in the log yet into the stored fact; returns the whole log.
@@ -50,16 +62,17 @@ def merge_landed_files(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec =
     own, and a trip takes the values of the last file in which it survives. All
     waiting files are merged in one pass, with the result of merging them one
     after the other. Fact and log (``landed_files``) are published together, so a file counts in both or in neither.
+    Files that :func:`withdraw_landed_files` took back are left out.
     """
     tables = warehouse.tables()
     current, logged = tables.get("trips_fact"), tables.get("landed_files")
     earlier = None if logged is None else warehouse.read_entry(logged)
     waiting = landed if earlier is None else landed.join(earlier.select(arrival), arrival, "left_anti")
-    source = merge_source(spec, waiting)
-    per_file = ordered_merge([replace(source, select=(*source.select, arrival))], [*TRIP_KEY, arrival], MEASURES)
-    clean = stored(per_file.rows(), "landed-trips")
+    if "withdrawn_files" in tables:
+        waiting = waiting.join(warehouse.read_entry(tables["withdrawn_files"]), arrival, "left_anti")
+    clean = stored(_clean_by_file(waiting, spec, arrival), "landed-trips")
 
-    dates = {r[0] for r in clean.select(F.to_date("pickup_datetime").cast("string")).distinct().collect()}
+    dates = _pickup_dates(clean)
     latest = clean.groupBy(*TRIP_KEY).agg(F.max_by(F.struct(*MEASURES), arrival).alias("m"), F.min(arrival).alias(arrival))
     sources, known = [], latest.select(*TRIP_KEY).limit(0)
     if current is not None:
@@ -77,10 +90,70 @@ def merge_landed_files(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec =
                .withColumn("updated_rows", F.col("clean_rows") - F.col("inserted_rows")))
     log = warehouse.write_version("landed_files", counted if earlier is None else earlier.unionByName(counted))
     warehouse.publish({"trips_fact": fact if current is None else warehouse.replace_partitions(current, fact), "landed_files": log},
-                      replaces={"trips_fact": current, "landed_files": logged})
+                      replaces={"trips_fact": current, "landed_files": logged, "withdrawn_files": tables.get("withdrawn_files")})
     return warehouse.read_entry(log)
 
 
+@repeat_on_conflict
+def withdraw_landed_files(warehouse: Warehouse, landed: DataFrame, since: dt.datetime, until: dt.datetime,
+                          spec: FeedSpec = FHVHV, arrival: str = "landed_at") -> DataFrame:
+    """Take the files that landed from ``since`` up to, but not including, ``until`` back out of the stored fact.
+
+    Returns the trips that change: ``removed`` if no remaining file holds them, else
+    ``restored`` to the values of the last one that does. Only pickup dates with such trips are
+    written anew. Fact and log are then what merging the other files alone gives, and the
+    withdrawn files are remembered (``withdrawn_files``), so that no later merge brings them back.
+
+    The fact must hold landed files only, as :func:`merge_landed_files` leaves it: values that they
+    overwrote in a fact of other feeds are in none of the files, so ``QualityError`` is raised there.
+    """
+    tables = warehouse.tables()
+    fact, logged, earlier = tables["trips_fact"], tables["landed_files"], tables.get("withdrawn_files")
+    log, stored_fact = warehouse.read_entry(logged), warehouse.read_entry(fact)
+    if log.agg(F.coalesce(F.sum("inserted_rows"), F.lit(0))).first()[0] != stored_fact.count():
+        raise QualityError("the fact holds trips of other feeds, so landed files can't be withdrawn from it")
+
+    since, until = (F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in (since, until))
+    in_period = (F.col(arrival) >= since) & (F.col(arrival) < until)
+    files = landed.where(in_period).select(arrival).distinct()
+    if earlier is not None:
+        files = files.unionByName(warehouse.read_entry(earlier)).distinct()
+    withdrawn = warehouse.write_version("withdrawn_files", files)
+
+    # Other files matter only for the pickup dates of the withdrawn trips.
+    merged = landed.join(log.select(arrival), arrival, "left_semi")
+    dates = _pickup_dates(_clean_by_file(merged.where(in_period), spec, arrival))
+    trips = _clean_by_file(merged.where(F.to_date(spec.pickup).cast("string").isin(dates)), spec, arrival)
+    remaining = F.when(~in_period, F.col(arrival))
+    touched = stored(trips.groupBy(*TRIP_KEY).agg(
+        F.max_by(F.struct(*MEASURES), remaining).alias("new"), F.min(arrival).alias("first"), F.min(remaining).alias(arrival),
+        F.bool_or(in_period).alias("hit")).where("hit"), "withdrawn-trips")
+
+    old = warehouse.read_entry(fact, partitions=dates)
+    same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col("new")[m]) for m in MEASURES])
+    changes = stored(old.join(touched, list(TRIP_KEY)).where(F.col("new").isNull() | ~same).select(
+        *TRIP_KEY, F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("change"),
+        F.col("total_amount").alias("old_total_amount"), F.col("new.total_amount").alias("new_total_amount"), "new"), "withdrawn-changes")
+
+    rewritten = _pickup_dates(changes)
+    kept = warehouse.read_entry(fact, partitions=rewritten).join(changes.select(*TRIP_KEY, "change", "new"), list(TRIP_KEY), "left")
+    values = [F.when(F.col("change").isNull(), F.col(m)).otherwise(F.col("new")[m]).alias(m) for m in MEASURES]
+    rows = kept.where("change IS NULL OR change = 'restored'").select("trip_id", *TRIP_KEY, *values).select(*star.FACT_COLUMNS)
+    entry = warehouse.write_version("trips_fact", star.with_fact_partition(rows), star.FACT_PARTITION)
+    pipeline.require_clean({"trips_fact": warehouse.read_entry(entry)})
+    folders = {date: folder for date, folder in fact["partitions"].items() if date not in rewritten}
+
+    # A trip that a withdrawn file had brought first is now inserted by the first remaining file that holds it.
+    moved = touched.where(F.col("first") < F.col(arrival)).groupBy(arrival).agg(F.count("*").alias("moved"))
+    log = (log.where(~in_period).join(moved, arrival, "left").na.fill(0, ["moved"])
+           .select(arrival, "raw_rows", "clean_rows", (F.col("inserted_rows") + F.col("moved")).alias("inserted_rows"),
+                   (F.col("updated_rows") - F.col("moved")).alias("updated_rows")))
+    warehouse.publish({"trips_fact": {**entry, "partitions": {**folders, **entry["partitions"]}}, "withdrawn_files": withdrawn,
+                       "landed_files": warehouse.write_version("landed_files", log)},
+                      replaces={"trips_fact": fact, "landed_files": logged, "withdrawn_files": earlier})
+    return changes.drop("new")
+
+
 def refresh_marts_weekly(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec = FHVHV, arrival: str = "landed_at") -> DataFrame:
     """Merge each week's landed files (Monday to Sunday) and bring the marts up to date after each; the marts of every week.
 

@@ -1,5 +1,5 @@
 """Learned and statistical views of the trips: tip and duration models, demand
-profiles, a next-day forecast and fare anomaly flags.
+profiles and level changes, a next-day forecast and fare anomaly flags.
 
 Models are Spark ML pipelines: features are assembled with built-in column
 expressions and the fits run as distributed aggregations (normal equations
@@ -63,7 +63,7 @@ def tip_amount_model(card_trips: DataFrame) -> DataFrame:
                        F.coalesce(F.nanvl("trip_distance", F.lit(0.0)), F.lit(0.0)).alias("_dist"),
                        F.coalesce(F.col("passenger_count").cast("double"), F.lit(0.0)).alias("_pax"),
                        F.col("passenger_count").isNull().cast("double").alias("_pax_missing"))
-    train, held_out = _split(rows)
+    train, held_out = _split(stored(rows, "card-trips"))
     model = _linear_pipeline(["_fare", "_dist", "_pax", "_pax_missing"], "tip_amount").fit(train)
     return (model.transform(held_out)
             .select(*TRIP_KEY, "tip_amount", F.col("_prediction").alias("predicted_tip")))
@@ -159,6 +159,48 @@ def daily_zone_demand_forecast(fact: DataFrame, history_days: int = 7) -> DataFr
                          F.when(F.col("day") <= last, F.col("n")).alias("actual_trips"))
 
 
+def zone_demand_changes(fact: DataFrame, dates: DataFrame, min_days: int = 7, threshold: float = 20.0) -> DataFrame:
+    """Days on which a pickup location's daily trips moved to another level and stayed there.
+
+    A location's calendar days, those without trips counting 0, are split where two means fit
+    them best by least squares. A split stands if it explains over ``threshold`` times the
+    variance of a day, taken from the differences between neighbouring days, which other changes of level
+    hardly touch; its two sides are then split in the same way. A level lasts at least
+    ``min_days``, a week by default, so that weekends are no change. Returns
+    pickup_location_id, changed_on (first day of the new level) and the mean trips per day of the
+    levels before and after.
+
+    Trips are counted by location and day first; all that follows works on these counts.
+    """
+    place, day = "pickup_location_id", "date"
+    first, last = (dates.agg(bound("date")).scalar() for bound in (F.min, F.max))
+    counted = stored(fact.groupBy(place, F.to_date("pickup_datetime").alias(day)).agg(F.count("*").alias("trips")), "zone-days")
+    idle = counted.select(place).distinct().select(place, F.explode(F.sequence(first, last)).alias(day), F.lit(0).cast("bigint").alias("trips"))
+    days = stored(counted.where(F.col(day).between(first, last)).unionByName(idle).groupBy(place, day).agg(F.sum("trips").alias("trips"))
+                  .withColumn("since", first), "demand-levels")
+    level = Window.partitionBy(place, "since")
+    before = level.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        moves = days.withColumn("move", F.col("trips") - F.lag("trips").over(level.orderBy(day)))
+        sums = moves.select(place, "since", day, F.count("*").over(before).alias("i"), F.sum("trips").over(before).alias("part"),
+                           F.count("*").over(level).alias("n"), F.sum("trips").over(level).alias("total"),
+                           (F.avg(F.col("move") * F.col("move")).over(level) / 2).alias("noise"))
+        gains = sums.where(f"i >= {min_days} AND n - i >= {min_days}").selectExpr(
+            place, "since", "noise",
+            f"struct(pow(n * part - i * total, 2) / (n * i * (n - i)) AS gain, {day} AS split) AS cut")
+        splits = stored(gains.groupBy(place, "since").agg(F.max("cut").alias("cut"), F.first("noise").alias("noise"))
+                        .where(f"cut.gain > {threshold} * noise").select(place, "since", "cut.split"),
+                        "demand-splits")
+        if splits.isEmpty():
+            break
+        days = stored(days.join(splits, [place, "since"], "left").withColumn(
+            "since", F.when(F.col(day) >= F.col("split"), F.col("split")).otherwise(F.col("since"))).drop("split"), "demand-levels")
+    means = days.groupBy(place, "since").agg(F.avg("trips").alias("trips_after"))
+    earlier = F.lag("trips_after").over(Window.partitionBy(place).orderBy("since"))
+    return (means.withColumn("trips_before", earlier).where("trips_before IS NOT NULL")
+            .select(place, F.col("since").alias("changed_on"), "trips_before", "trips_after"))
+
+
 # What a fare is compared with: the first of these groups that holds enough trips.
 FARE_GROUPS = (("pickup_location_id", "dropoff_location_id", "distance_band", "pickup_hour"),
                ("pickup_location_id", "dropoff_location_id", "distance_band"),
