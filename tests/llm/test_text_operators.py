@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tripyard.llm.decontaminate import with_benchmark_overlap
 from tripyard.llm.licenses import TEMPLATES, compile_template, license_notices, word_hashes
 from tripyard.llm.mixture import leaf_budgets
 from tripyard.llm.nearest import nearest_vectors
-from tripyard.llm.repeated_bytes import without_repeated_bytes
+from tripyard.llm.repeated_bytes import _suffixes, without_repeated_bytes
 from tripyard.llm.sentence_spans import without_repeated_spans
 from tripyard.llm.simhash import keep_one_of_each_group, near_duplicates
 from tripyard.llm.token_files import Codec, frequencies
@@ -83,7 +84,7 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert sorted(r.doc_id for r in keep_one_of_each_group(documents).collect()) == sorted(set(group))
 
 
-def test_repeated_bytes_equal_a_search_for_every_string(documents, texts):
+def check_repeated_bytes(documents):
     first: dict[bytes, int] = {}
     for row in sorted(without_repeated_bytes(documents, "k").collect(), key=lambda r: r.doc_id):
         data = (row.text or "").encode()
@@ -95,6 +96,28 @@ def test_repeated_bytes_equal_a_search_for_every_string(documents, texts):
         assert (row.k.n_removed, row.k.n_spans) == (sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_repeated_bytes_equal_a_search_for_every_string(documents):
+    check_repeated_bytes(documents)
+
+
+def test_repeated_bytes_of_texts_that_go_on_repeating_themselves(spark):
+    # Made-up texts: rules of one sign, repeated lines and syllables of every period around the threshold, between random letters.
+    rng = random.Random(8)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefgh", k=n))
+
+    units = ["=", "-", "ab", "-----\n", *(letters(n) for n in (19, 20, 21, 30, 31, 32, 49, 50, 51, 80))]
+    texts = [letters(rng.randrange(60)) + unit * rng.randint(2, 400 // len(unit) + 2) + letters(rng.randrange(60))
+             + rng.choice(units) * rng.randint(1, 30) for unit in units * 5]
+    check_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5))
+
+
+def test_a_long_rule_of_one_sign_enters_as_a_few_rows():
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["=" * 100_000, "x" + "ab" * 50_000]), pa.array([0, 0])], names=["doc", "text", "digest"])
+    assert sum(found.num_rows for found in _suffixes(50, 20)([batch])) < 200
+
+
 def test_sentence_spans_remove_a_shared_passage_once(documents, texts):
     kept = {r.doc_id: r.k for r in without_repeated_spans(documents, "k").collect()}
     assert kept[30].n_removed == 0 and all(kept[i].n_removed > 0 for i in (31, 32, 33))

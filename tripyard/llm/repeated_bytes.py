@@ -12,6 +12,9 @@ what is alone leaves. Digits are hashes:
    covers at least half of the rest on one side of the gram. Suffixes that agree on neither half leave.
 4. Around what is left, the strings of exactly the threshold length are compared one by one.
    Equal groups are the repeated strings.
+
+Text that goes on repeating itself, such as a line of dashes, has the same suffix at place after
+place. Such places go on as one row from the first to the last, so that no group grows with their number.
 """
 
 from __future__ import annotations
@@ -30,10 +33,20 @@ GRAM = 20
 KEPT_TYPE = "struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>"
 
 
+def _stretches(at: np.ndarray, row: np.ndarray, gap: int, *equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each stretch of equal places in one text, none more than ``gap`` after the one before, and how far the last lies from it."""
+    goes_on = (row[1:] == row[:-1]) & (at[1:] - at[:-1] <= gap)
+    for values in equal:
+        goes_on &= values[1:] == values[:-1]
+    first = np.flatnonzero(np.append(True, ~goes_on)[:len(at)])
+    return first, at[np.append(first[1:], len(at))[:len(first)] - 1] - at[first]
+
+
 def _suffixes(length: int, gram: int):
-    """(gram, around, doc, digest, place) of the suffixes that enter; ``around`` is 0 if this batch has it in a smaller doc.
+    """(gram, around, doc, digest, place, more) of the suffixes that enter; ``around`` is 0 if this batch has it in a smaller doc.
 
     ``place`` holds the byte position of the gram and 16 bits of a hash of half the rest to its left and right.
+    The same suffix goes on up to ``more`` bytes later.
     """
     rest, half = length - gram, (length - gram + 1) // 2
 
@@ -59,19 +72,22 @@ def _suffixes(length: int, gram: int):
                 left = hashed.of(np.maximum(at - half, begin), at) >> np.uint64(48)
                 right = hashed.of(at + gram, np.minimum(at + gram + half, end)) >> np.uint64(48)
                 place = ((at - begin).astype(np.uint64) << np.uint64(32)) | (left << np.uint64(16)) | right
-                found.append((grams[at], around, docs[chunk.first + row], digests[chunk.first + row], place))
+                one, more = _stretches(at, row, rest + 1, grams[at], around, place & np.uint64(0xFFFFFFFF))
+                owner = chunk.first + row[one]
+                found.append((grams[at[one]], around[one], docs[owner], digests[owner], place[one], more.astype(np.int32)))
             if not found:
                 continue
-            grams, around, doc, digest, place = (np.concatenate(x) for x in zip(*found, strict=True))
+            grams, around, doc, digest, place, more = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.lexsort((doc, around))
-            grams, around, doc, digest, place = (x[order] for x in (grams, around, doc, digest, place))
+            grams, around, doc, digest, place, more = (x[order] for x in (grams, around, doc, digest, place, more))
             groups = np.cumsum(np.append(True, around[1:] != around[:-1])) - 1
             done = doc > doc[np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))][groups]
             # Repeats found here are spread evenly instead of meeting the others of their gram.
             grams = np.where(done, mix(place + around + doc.view(np.uint64)), grams)
             around[done] = 0
             yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(doc),
-                                   pa.array(digest), pa.array(place.view(np.int64))], names=["gram", "around", "doc", "digest", "place"])
+                                   pa.array(digest), pa.array(place.view(np.int64)), pa.array(more)],
+                                  names=["gram", "around", "doc", "digest", "place", "more"])
     return pick
 
 
@@ -85,16 +101,22 @@ def _strings(length: int, gram: int):
                     continue
                 at = np.flatnonzero(_covered(chunk, batch.column(2), length, gram, last=length - 1))
                 hashed = RollingHash(BYTE_CODE[chunk.data]).of(at, at + length)
+                order = np.lexsort((at, hashed))
+                at, hashed = at[order], hashed[order]
                 row = np.searchsorted(chunk.offsets, at, side="right") - 1
-                yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(docs[chunk.first + row]), pa.array(digests[chunk.first + row]),
-                                       pa.array((at - chunk.offsets[row]).astype(np.int32))], names=["string", "doc", "digest", "at"])
+                one, more = _stretches(at, row, length, hashed)
+                at, row = at[one], row[one]
+                yield pa.record_batch([pa.array(hashed[one].view(np.int64)), pa.array(docs[chunk.first + row]), pa.array(digests[chunk.first + row]),
+                                       pa.array((at - chunk.offsets[row]).astype(np.int32)), pa.array(more.astype(np.int32))],
+                                      names=["string", "doc", "digest", "at", "more"])
     return cut
 
 
 def _covered(chunk, marks: pa.Array, length: int, gram: int, last: int = 0) -> np.ndarray:
     """Which bytes of a chunk the marks of their text cover, each without its ``last`` bytes.
 
-    A mark covers the string that starts there, or, if it is ``around`` a gram, all strings that contain the gram.
+    A mark covers the string that starts there, or, if it is ``around`` a gram, all strings that contain the gram;
+    so does every place up to ``more`` bytes later.
     """
     own = marks.slice(chunk.first, len(chunk))
     rows = np.repeat(np.arange(len(chunk)), np.nan_to_num(own.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
@@ -102,7 +124,8 @@ def _covered(chunk, marks: pa.Array, length: int, gram: int, last: int = 0) -> n
     at = begin + values.field("at").to_numpy()
     around = values.field("around").to_numpy(zero_copy_only=False).astype(bool)
     first = np.where(around, np.maximum(at - (length - gram), begin), at)
-    stop = np.where(around, np.minimum(at, end - length), at) + length - last
+    final = at + values.field("more").to_numpy()
+    stop = np.where(around, np.minimum(final, end - length), final) + length - last
     edges = np.zeros(len(chunk.data) + 1, dtype=np.int64)
     np.add.at(edges, first, 1)
     np.add.at(edges, stop, -1)
@@ -150,23 +173,23 @@ def without_repeated_bytes(documents: DataFrame, output: str, *, doc_id: str = "
 
     # One shuffle by gram serves every grouping.
     repeat = F.expr("around = 0 or doc > low")
-    grouped = (source.mapInArrow(_suffixes(length, gram), "gram long, around long, doc long, digest long, place long")
+    grouped = (source.mapInArrow(_suffixes(length, gram), "gram long, around long, doc long, digest long, place long, more int")
                .repartition("gram").withColumn("low", F.min("doc").over(Window.partitionBy("gram", "around")))
                .withColumn("open", differ()).where(repeat | F.col("open"))
                .withColumn("left", F.expr("shiftright(place, 16) & 65535")).withColumn("right", F.expr("place & 65535"))
                .withColumn("open", differ("left")).withColumn("open", F.col("open") | differ("right")))
     found = stored(grouped.where(repeat | F.col("open"))
-                   .select("doc", "digest", F.expr("cast(shiftright(place, 32) as int)").alias("at"), repeat.alias("repeat")), "repeated-bytes")
+                   .select("doc", "digest", F.expr("cast(shiftright(place, 32) as int)").alias("at"), "more", repeat.alias("repeat")), "repeated-bytes")
 
     def by_document(marks: DataFrame) -> DataFrame:
-        return marks.groupBy("doc", "digest").agg(F.collect_list(F.struct("at", "around")).alias("marks"))
+        return marks.groupBy("doc", "digest").agg(F.collect_list(F.struct("at", "around", "more")).alias("marks"))
 
     around = found.withColumn("around", F.lit(True))
     unsure = source.join(by_document(around.where("not repeat")), ["doc", "digest"]).select("doc", "text", "marks", "digest")
-    strings = (unsure.mapInArrow(_strings(length, gram), "string long, doc long, digest long, at int")
+    strings = (unsure.mapInArrow(_strings(length, gram), "string long, doc long, digest long, at int, more int")
                .withColumn("low", F.min("doc").over(Window.partitionBy("string"))).where("doc > low")
-               .select("doc", "digest", "at", F.lit(False).alias("around")))
-    removed = by_document(around.where("repeat").select("doc", "digest", "at", "around").unionByName(stored(strings, "repeated-strings")))
+               .select("doc", "digest", "at", "more", F.lit(False).alias("around")))
+    removed = by_document(around.where("repeat").select("doc", "digest", "at", "more", "around").unionByName(stored(strings, "repeated-strings")))
     owner, version, marks = (free_name(documents, name) for name in ("_marked", "_digest", "_marks"))
     return (documents.join(removed.toDF(owner, version, marks),
                            (F.col(doc_id).cast("long") == F.col(owner)) & (digest == F.col(version)), "left")
