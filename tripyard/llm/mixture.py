@@ -47,7 +47,7 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[tuple[str,
     nodes weigh 1. A node of weight 0 gets nothing.
     """
     spark = supply.sparkSession
-    total = F.lit(float(budget)) if budget is not None else F.sum("supply").over(Window.partitionBy(F.lit(0)))
+    total = F.lit(float(budget)) if budget is not None else supply.agg(F.sum("supply")).scalar()
     nodes = supply.withColumn("given", total.cast("double")).withColumn("capacity", F.col("supply") * float(max_epochs))
     given = nodes.select("given").distinct()
     known = spark.createDataFrame([(list(k), float(v)) for k, v in weights.items()], "path array<string>, weight double")
