@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.decontaminate import with_benchmark_overlap
@@ -205,6 +206,19 @@ def test_most_true_neighbours_are_found(spark):
     assert len(found) == 500 and len(found & true) >= 0.9 * len(true)
 
 
+def test_vectors_are_not_broadcast(spark, monkeypatch, tmp_path):
+    # Made-up vectors in files so small that any join would be broadcast, if it may be.
+    rng, plans, store = np.random.default_rng(4), [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *args: (store(self, *args), plans.append(self._jdf.queryExecution()))[0])
+    spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 8)))],
+                          "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "vectors"))
+    df = spark.read.parquet(str(tmp_path / "vectors"))
+    found = nearest_vectors(df, F.col("vec_id") % 20 == 0, 3)
+    assert found.count() == 30
+    text = "".join(q.executedPlan().toString() for q in [*plans, found._jdf.queryExecution()])
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_toxicity_without_examples_scores_zero(spark, documents):
     model = train_toxicity(documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.s for r in documents.select(toxicity(F.col("text"), model)["score"].alias("s")).collect()} == {0.0}

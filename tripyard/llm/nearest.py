@@ -134,6 +134,43 @@ def probes_for(router: Router, filed: np.ndarray, asked: np.ndarray, k: int, rec
     return int(np.quantile(needed, recall, method="higher")) if needed.size else order.shape[1]
 
 
+class Nearest:
+    """The ``most`` nearest entries found so far for each query of a tile, with ties to the smaller id."""
+
+    def __init__(self, asked: pa.Scalar, numbers: np.ndarray, width: int, most: int):
+        self.asked, self.numbers, self.most = np.frombuffer(asked.as_buffer(), np.float64).reshape(-1, width), numbers, most
+        self.lengths = np.linalg.norm(self.asked, axis=1)
+        # No entry below a query's least score can be among its nearest any more.
+        self.least = np.full(len(numbers), -np.inf)
+        self.query, self.score, self.id = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+
+    def add(self, filed: pa.Scalar, ids: pa.ListArray) -> None:
+        """Compare all queries with a tile of vectors, each of which has one or more ids."""
+        filed = np.frombuffer(filed.as_buffer(), np.float64).reshape(-1, self.asked.shape[1])
+        scores = self.asked @ filed.T
+        scores /= self.lengths[:, None]
+        scores /= np.linalg.norm(filed, axis=1)
+        if not len(self.id) and len(filed) > self.most:
+            self.least = np.partition(scores, -self.most, axis=1)[:, -self.most]
+        query, entry = np.nonzero(scores >= self.least[:, None])
+        counts = ids.value_lengths().to_numpy()
+        copies = np.repeat(np.arange(len(entry)), counts[entry])
+        nth = np.arange(len(copies)) - np.repeat(np.cumsum(counts[entry]) - counts[entry], counts[entry])
+        query, entry = query[copies], entry[copies]
+        found = np.append(self.id, ids.flatten().to_numpy()[(np.cumsum(counts) - counts)[entry] + nth])
+        score, query = np.append(self.score, scores[query, entry]), np.append(self.query, query)
+        order = np.lexsort((found, -score, query))
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        order = order[place < self.most]
+        self.query, self.score, self.id = query[order], score[order], found[order]
+        full = place[place < self.most] == self.most - 1
+        self.least[self.query[full]] = self.score[full]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(self.numbers[self.query]), pa.array(self.score), pa.array(self.id)],
+                               names=["number", "score", "vec_id"])
+
+
 def _tiles(rows: DataFrame, kind: str) -> DataFrame:
     """Pack ``(part, deal, vector, ids)`` into tiles of one part and deal each."""
     def pack(batches):
@@ -209,7 +246,11 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 5, *, vec_i
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = usual["size"] // 8
     same = entries.where(size == 8 * width)
-    unit = _unit(pa.array([r.vector for r in same.orderBy(F.xxhash64("vector"), "vector").select("vector").limit(sample).collect()]), width)
+    # Each task would send the driver a sample of its own; of a large table, only hashes that can be among the smallest are ordered.
+    share, hashed = 2 * sample / max(same.count(), 1), F.xxhash64("vector")
+    few = same.where(hashed < int((share - 0.5) * 2 ** 64)) if share < 1 else same
+    first = few.orderBy(hashed, "vector").select("vector").limit(sample).collect()
+    unit = _unit(pa.array([r.vector for r in first]), width)
     held = np.arange(len(unit)) % 8 == 7
     fitted = fit_router(unit[~held], partitions)
     probes = probes_for(fitted, unit[~held], unit[held], k, recall)
@@ -226,33 +267,36 @@ def nearest_vectors(embeddings: DataFrame, queries: Column, k: int = 5, *, vec_i
         return route
 
     def compare(batches):
+        """The nearest ``k + 1`` of each query in a tile, over all tiles that it meets in a row."""
+        at = None
         for batch in batches:
             for row in range(batch.num_rows):
-                asked, filed = (np.frombuffer(batch.column(i)[row].as_buffer(), np.float64).reshape(-1, width) for i in (0, 1))
-                ids = batch.column(2)[row].as_py()
-                lengths = [np.linalg.norm(x, axis=1) for x in (asked, filed)]
-                scores = asked @ filed.T / lengths[0][:, None] / lengths[1]
-                best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, :k + 1]
-                # Entries that tie with the last one stay as long as they could be among the nearest.
-                least = np.take_along_axis(scores, best, 1).min(1)
-                for q, vector in enumerate(asked):
-                    found = [(float(scores[q, e]), i) for e in np.flatnonzero(scores[q] >= least[q]) for i in ids[e]]
-                    found = sorted(found, key=lambda x: (-x[0], x[1]))[:k + 1]
-                    yield pa.record_batch([pa.array([vector.tobytes()] * len(found)), pa.array([s for s, _ in found]),
-                                           pa.array([i for _, i in found])], names=["vector", "score", "vec_id"])
+                part, deal, asked, numbers, filed, ids = (batch.column(i)[row] for i in range(6))
+                numbers = numbers.values.flatten().to_numpy()
+                if at != (part.as_py(), deal.as_py(), numbers[0]):
+                    if at:
+                        yield best.rows()
+                    at, best = (part.as_py(), deal.as_py(), numbers[0]), Nearest(asked, numbers, width, k + 1)
+                best.add(filed, ids.values)
+        if at:
+            yield best.rows()
 
     shape = "vector binary, ids array<long>, parts array<int>"
     filed = _tiles(same.mapInArrow(routed(1), shape).select(
         F.col("parts")[0].alias("part"), F.pmod(F.xxhash64("vector"), F.lit(DEALS)).cast("int").alias("deal"), "vector", "ids"), "filed")
-    asked = rows.where("asked").select("vector").distinct().where(size == 8 * width)
-    asked = _tiles(asked.withColumn("ids", F.array().cast("array<long>")).mapInArrow(routed(probes), shape)
+    # Queries go by a number, so that what is found for them doesn't carry their vectors.
+    numbered = (rows.where("asked").select("vector").distinct().where(size == 8 * width)
+                .withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    asked = _tiles(numbered.select("vector", F.array("number").alias("ids")).mapInArrow(routed(probes), shape)
                    .select(F.explode("parts").alias("part"), F.lit(0).alias("deal"), "vector", "ids"), "asked")
     asked = asked.withColumn("deal", F.explode(F.array(*[F.lit(i) for i in range(DEALS)])))
-    found = asked.join(filed, ["part", "deal"]).select("asked", "filed", "filed_ids").mapInArrow(
-        compare, "vector binary, score double, vec_id long")
-    nearest = Window.partitionBy("vector").orderBy(F.desc("score"), "vec_id")
+    # The planner takes packed tiles for small rows; without the hints it would broadcast them all through the driver.
+    found = asked.join(filed.hint("merge"), ["part", "deal"]).select("part", "deal", "asked", "asked_ids", "filed", "filed_ids").mapInArrow(
+        compare, "number long, score double, vec_id long")
+    nearest = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")
     top = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).checkpoint()
     own = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (rows.where("asked").select(F.col("id").alias("query_id"), "vector").distinct().join(top, "vector").where("vec_id <> query_id")
+    return (rows.where("asked").select(F.col("id").alias("query_id"), "vector").distinct().join(numbered.hint("merge"), "vector")
+            .join(top.hint("merge"), "number").where("vec_id <> query_id")
             .withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
