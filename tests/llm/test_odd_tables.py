@@ -167,6 +167,13 @@ def test_remembered_pieces_give_the_ids_of_the_tokenizer(tokenizer):
         assert cached.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_with_punctuation_are_cut_into_pieces_once(tokenizer):
+    cached, long = CachedEncoder(tokenizer), "a," * 50
+    ids = cached.encode(f"Stop, stop, {long}")
+    assert "stop," in cached and long not in cached
+    assert ids.tolist() == Tokenizer.from_str(tokenizer).encode(f"Stop, stop, {long}", add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_document_in_order(spark, odd, tokenizer):
     plain, path = Tokenizer.from_str(tokenizer), shared_folder(spark, "test-tokens")
     write_token_files(odd, path, tokenizer, end_id=2)
