@@ -47,6 +47,30 @@ def test_landed_files_merged_in_parts_equal_merging_each_in_turn(spark, source,
     assert {tuple(r[k] for k in TRIP_KEY): r.total_amount for r in wh.read("trips_fact").collect()} == fact
 
 
+def test_late_trips_leave_the_stored_files_of_their_dates_as_they_are(spark, source, tmp_path, monkeypatch):
+    landed = source["fhvhv_landed"].where("landed_at < '2023-01-14'")
+    # Made-up repeats: stored trips sent again twice, each time with a higher tip.
+    repeated = source["fhvhv_landed"].where(F.to_date("landed_at") == "2023-01-04").orderBy("pickup_datetime").limit(9)
+    for time, more in (("2023-01-11 03:00:00", 7), ("2023-01-13 03:00:00", 9)):
+        landed = landed.unionByName(repeated.withColumn("landed_at", F.lit(time).cast("timestamp_ntz")).withColumn("tips", F.col("tips") + more))
+
+    def state(wh):
+        return sorted(map(tuple, wh.read("trips_fact").collect())), sorted(map(tuple, wh.read("landed_files").collect()))
+
+    wh, at_once = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "at_once"))
+    deliveries.merge_landed_files(at_once, landed)
+    before = {}
+    for until, late in (("2023-01-09", 400_000), ("2023-01-12", 400_000), ("2023-01-14", 20)):
+        monkeypatch.setattr(deliveries, "LATE_TRIPS", late)
+        deliveries.merge_landed_files(wh, landed.where(F.col("landed_at") < until))
+        after = wh.tables()["trips_fact"]["partitions"]
+        for date, part in before.items():
+            assert after[date] == part or set(part["rows"] if isinstance(part, dict) else [part]) <= set(after[date]["rows"])
+        before = after
+    assert before["2023-01-04"]["changed"]
+    assert state(wh) == state(at_once)
+
+
 def test_withdrawn_files_leave_the_fact_as_if_never_merged(spark, source, tmp_path):
     since, until = jobs.WITHDRAWN_WEEK
     landed = source["fhvhv_landed"]

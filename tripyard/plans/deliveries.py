@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import trip_id_sql
 from tripyard.operators.merge import MergeSource, ordered_merge
 from tripyard.operators.quality import QualityError
 from tripyard.plans import pipeline, star
@@ -19,6 +20,9 @@ from tripyard.schemas import TRIP_KEY
 from tripyard.session import stored
 from tripyard.sources.warehouse import Warehouse, repeat_on_conflict
 
+# Trip keys of late trips that are sent to the stored trips at most; dates with more new ones are joined by a shuffle.
+LATE_TRIPS = 400_000
+
 GATE_SCHEMA = ("delivery string, feed string, missing_columns array<string>, extra_columns array<string>, "
                "mistyped_columns array<string>, accepted boolean, staged_rows bigint")
 
@@ -50,11 +54,41 @@ def _clean_by_file(landed: DataFrame, spec: FeedSpec, arrival: str) -> DataFrame
     return ordered_merge([replace(source, select=(*source.select, arrival))], [*TRIP_KEY, arrival], MEASURES).rows()
 
 
+def _pickup_date() -> Column:
+    return F.to_date("pickup_datetime").cast("string")
+
+
 def _pickup_dates(trips: DataFrame) -> set[str]:
-    return {r[0] for r in trips.select(F.to_date("pickup_datetime").cast("string")).distinct().collect()}
+    return {r[0] for r in trips.select(_pickup_date()).distinct().collect()}
+
+
+def _waiting(warehouse: Warehouse, tables: Mapping, rows: DataFrame, arrival: str) -> DataFrame:
+    """Rows of files that are neither in the log nor taken back."""
+    for name in ("landed_files", "withdrawn_files"):
+        if name in tables:
+            rows = rows.join(warehouse.read_entry(tables[name]).select(arrival), arrival, "left_anti")
+    return rows
+
+
+def _held_keys(warehouse: Warehouse, fact: Mapping, trips: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """Trip keys of the stored fact that are among ``trips`` too, whose number per pickup date is given.
+
+    Most dates get a few late trips only. The keys of these are sent to the stored
+    trips, so that only dates with many new trips are shuffled.
+    """
+    late, total = set(), 0
+    for date, n in sorted(counts.items(), key=lambda item: item[1]):
+        total += n
+        if total <= LATE_TRIPS:
+            late.add(date)
+    held = []
+    for dates, keys in ((late, F.broadcast(trips.select(*TRIP_KEY).where(_pickup_date().isin(list(late))))),
+                        (set(counts) - late, trips.select(*TRIP_KEY))):
+        if dates:
+            held.append(warehouse.read_entry(fact, partitions=dates).select(*TRIP_KEY).join(keys, list(TRIP_KEY), "left_semi"))
+    return reduce(DataFrame.unionByName, held or [trips.select(*TRIP_KEY).limit(0)])
 
 
-@repeat_on_conflict
 def merge_landed_files(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec = FHVHV, arrival: str = "landed_at") -> DataFrame:
     """Merge the files of a feed that are not in the log yet into the stored fact; returns the whole log.
 
@@ -64,32 +98,42 @@ def merge_landed_files(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec =
     after the other. Fact and log (``landed_files``) are published together, so a file counts in both or in neither.
     Files that :func:`withdraw_landed_files` took back are left out.
     """
+    waiting = _waiting(warehouse, warehouse.tables(), landed, arrival)
+    files = waiting.groupBy(arrival).agg(F.count("*").alias("raw_rows"))
+    return _merge_clean_trips(warehouse, stored(_clean_by_file(waiting, spec, arrival), "landed-trips"), files, arrival)
+
+
+@repeat_on_conflict
+def _merge_clean_trips(warehouse: Warehouse, trips: DataFrame, files: DataFrame, arrival: str) -> DataFrame:
+    """Merge cleaned trips of the given files (``arrival`` and ``raw_rows``) into the fact, without rewriting the trips it has."""
     tables = warehouse.tables()
     current, logged = tables.get("trips_fact"), tables.get("landed_files")
-    earlier = None if logged is None else warehouse.read_entry(logged)
-    waiting = landed if earlier is None else landed.join(earlier.select(arrival), arrival, "left_anti")
-    if "withdrawn_files" in tables:
-        waiting = waiting.join(warehouse.read_entry(tables["withdrawn_files"]), arrival, "left_anti")
-    clean = stored(_clean_by_file(waiting, spec, arrival), "landed-trips")
-
-    dates = _pickup_dates(clean)
-    latest = clean.groupBy(*TRIP_KEY).agg(F.max_by(F.struct(*MEASURES), arrival).alias("m"), F.min(arrival).alias(arrival))
-    sources, known = [], latest.select(*TRIP_KEY).limit(0)
+    trips, files = (_waiting(warehouse, tables, rows, arrival) for rows in (trips, files))
+
+    counts = {r[0]: r[1] for r in trips.groupBy(_pickup_date()).count().collect()}
+    latest = trips.groupBy(*TRIP_KEY).agg(F.max_by(F.struct(*MEASURES), arrival).alias("m"), F.min(arrival).alias(arrival))
+    held = trips.select(*TRIP_KEY).limit(0) if current is None else _held_keys(warehouse, current, trips, counts)
+    latest = stored(latest.join(held.withColumn("held", F.lit(True)), list(TRIP_KEY), "left")
+                    .select(*TRIP_KEY, "m.*", arrival, F.coalesce("held", F.lit(False)).alias("held")), "latest-trips")
+
+    def written(rows: DataFrame):
+        rows = rows.selectExpr(f"{trip_id_sql()} AS trip_id", *star.FACT_COLUMNS[1:])
+        return warehouse.write_version("trips_fact", star.with_fact_partition(rows), star.FACT_PARTITION)
+
+    added, updates = written(latest.where("NOT held")), latest.where("held")
+    sources = [MergeSource("landed", updates, writes=tuple(MEASURES))]
     if current is not None:
-        old = warehouse.read_entry(current, partitions=dates)
-        sources, known = [MergeSource("target", old, writes=tuple(MEASURES))], old.select(*TRIP_KEY)
-    merged = ordered_merge([*sources, MergeSource("landed", latest.select(*TRIP_KEY, "m.*"), writes=tuple(MEASURES))],
-                           TRIP_KEY, MEASURES)
-    fact = warehouse.write_version("trips_fact", star.with_fact_partition(star.fact_rows(merged)), star.FACT_PARTITION)
-    pipeline.require_clean({"trips_fact": warehouse.read_entry(fact)})
-
-    counted = (waiting.groupBy(arrival).agg(F.count("*").alias("raw_rows"))
-               .join(clean.groupBy(arrival).agg(F.count("*").alias("clean_rows")), arrival, "left")
-               .join(latest.join(known, list(TRIP_KEY), "left_anti").groupBy(arrival).agg(F.count("*").alias("inserted_rows")),
-                     arrival, "left").na.fill(0)
+        # Trips that earlier files changed are kept apart in the same way, so the updates are merged into those.
+        earlier = warehouse.read_changed(current, _pickup_dates(updates))
+        sources.insert(0, MergeSource("target", earlier, writes=tuple(MEASURES)))
+    changed = written(ordered_merge(sources, TRIP_KEY, MEASURES).rows())
+    pipeline.require_clean({"trips_fact": warehouse.read_entry(added).unionByName(warehouse.read_entry(changed))})
+
+    counted = (files.join(trips.groupBy(arrival).agg(F.count("*").alias("clean_rows")), arrival, "left")
+               .join(latest.where("NOT held").groupBy(arrival).agg(F.count("*").alias("inserted_rows")), arrival, "left").na.fill(0)
                .withColumn("updated_rows", F.col("clean_rows") - F.col("inserted_rows")))
-    log = warehouse.write_version("landed_files", counted if earlier is None else earlier.unionByName(counted))
-    warehouse.publish({"trips_fact": fact if current is None else warehouse.replace_partitions(current, fact), "landed_files": log},
+    log = warehouse.write_version("landed_files", counted if logged is None else warehouse.read_entry(logged).unionByName(counted))
+    warehouse.publish({"trips_fact": warehouse.with_late_rows(current, added, changed, TRIP_KEY), "landed_files": log},
                       replaces={"trips_fact": current, "landed_files": logged, "withdrawn_files": tables.get("withdrawn_files")})
     return warehouse.read_entry(log)
 
@@ -161,12 +205,21 @@ def refresh_marts_weekly(warehouse: Warehouse, landed: DataFrame, spec: FeedSpec
     (``weekly_marts``). A week that has one is done, so a restart goes on where the
     last run stopped; a merge that was published is not repeated, as its files are in the log.
     """
-    weeks = landed.select(F.date_sub(F.to_date(arrival), F.weekday(arrival)).cast("string").alias("week")).distinct().where("week IS NOT NULL")
-    for (week,) in sorted(weeks.collect()):
-        done = warehouse.tables().get("weekly_marts")
-        if done is None or week not in done["partitions"]:
-            merge_landed_files(warehouse, landed.where(F.to_date(arrival) < F.date_add(F.lit(week).cast("date"), 7)), spec, arrival)
+    week_of = F.date_sub(F.to_date(arrival), F.weekday(arrival)).cast("string").alias("week")
+    weeks = sorted(r[0] for r in landed.select(week_of).distinct().where("week IS NOT NULL").collect())
+    done = warehouse.tables().get("weekly_marts", {"partitions": {}})["partitions"]
+    if set(weeks) - set(done):
+        # All files are cleaned in one pass, and each week then reads its own trips only.
+        waiting = _waiting(warehouse, warehouse.tables(), landed.where(week_of <= max(set(weeks) - set(done))), arrival)
+        trips = stored(_clean_by_file(waiting, spec, arrival).select("*", week_of), "landed-trips", ["week"])
+        files = stored(waiting.groupBy(arrival).agg(F.count("*").alias("raw_rows")).select("*", week_of), "landed-files")
+    merged = ""
+    for week in weeks:
+        if week not in warehouse.tables().get("weekly_marts", {"partitions": {}})["partitions"]:
+            due = (F.col("week") > merged) & (F.col("week") <= week)
+            _merge_clean_trips(warehouse, trips.where(due).drop("week"), files.where(due).drop("week"), arrival)
             repeat_on_conflict(pipeline.refresh_changed_marts)(warehouse, snapshot=("weekly_marts", week))
+            merged = week
     done = warehouse.tables()["weekly_marts"]
     parts = [warehouse.read_entry(done, partitions={week}).select(F.lit(week).cast("date").alias("week_start"), "*")
              for week in sorted(done["partitions"])]

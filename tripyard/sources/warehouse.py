@@ -13,7 +13,9 @@ look at.
 A table may be partitioned (the trips fact is, by pickup date). Its manifest
 entry then lists one folder per partition value, and an incremental load
 rewrites only the partitions it touches: the new entry points the touched
-values at fresh folders and keeps every other folder of the old version.
+values at fresh folders and keeps every other folder of the old version. A few
+late rows need not rewrite their partitions: :meth:`Warehouse.with_late_rows`
+keeps them in folders of their own, which every read takes into account.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works
 on a local folder, HDFS or an object store.
@@ -31,6 +33,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.operators.joins import broadcast_if_small
+
 MANIFEST_DIR = "_manifests"
 VERSION_DIR = "_versions"
 
@@ -51,6 +55,11 @@ def repeat_on_conflict(merge: Callable) -> Callable:
     return run
 
 
+def _layers(part) -> dict:
+    """The folders of one partition value: those that hold its rows, and the one with the latest version of changed rows, if any."""
+    return part if isinstance(part, dict) else {"rows": [part], "changed": None}
+
+
 class Warehouse:
     """Versioned tables under one root folder."""
 
@@ -105,11 +114,22 @@ class Warehouse:
             return self.spark.read.parquet(entry)
         from pyspark.sql.types import StructType
         schema = StructType.fromJson(json.loads(entry["schema"]))
-        parts = entry["partitions"]
-        paths = [parts[v] for v in sorted(parts) if partitions is None or v in partitions]
-        if not paths:
+        parts = [_layers(part) for value, part in sorted(entry["partitions"].items()) if partitions is None or value in partitions]
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        rows = reader.parquet(*[folder for part in parts for folder in part["rows"]])
+        changed = [part for part in parts if part["changed"]]
+        if not changed:
+            return rows
+        latest = reader.parquet(*[part["changed"] for part in changed])
+        key = changed[0]["key"]
+        return rows.join(broadcast_if_small(latest.select(*key)), key, "left_anti").select(*schema.names).unionByName(latest)
+
+    def read_changed(self, entry, partitions) -> DataFrame:
+        """The rows of some partition values that :meth:`with_late_rows` has stored as changed."""
+        folders = {value: _layers(part)["changed"] for value, part in entry["partitions"].items() if value in partitions}
+        return self.read_entry({**entry, "partitions": {value: folder for value, folder in folders.items() if folder}})
 
     def new_version_path(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -156,6 +176,21 @@ class Warehouse:
         parts.update(entry["partitions"])
         return {**entry, "partitions": parts}
 
+    @staticmethod
+    def with_late_rows(current, added: dict, changed: dict, key: Sequence[str]) -> dict:
+        """The entry ``current`` (or None) with the rows of ``added`` beside its own and those of ``changed`` in place of their old versions.
+
+        No row of ``added`` may have a ``key`` (without NULLs) that is stored already. ``changed`` must hold every changed row of
+        its partitions, those of earlier calls (:meth:`read_changed`) included.
+        """
+        parts = dict(current["partitions"]) if current else {}
+        for value in {**added["partitions"], **changed["partitions"]}:
+            part = _layers(parts[value]) if value in parts else {"rows": [], "changed": None}
+            rows = [*part["rows"], *([added["partitions"][value]] if value in added["partitions"] else [])]
+            latest = changed["partitions"].get(value, part["changed"])
+            parts[value] = rows[0] if len(rows) == 1 and not latest else {"rows": rows, "changed": latest, "key": list(key)}
+        return {**added, "partitions": parts}
+
     def was_published(self, name: str, entry) -> bool:
         """Whether any manifest so far named this version of a table."""
         return any(json.loads(self._read_text(f"{self.root}/{MANIFEST_DIR}/{manifest}"))["tables"].get(name) == entry
