@@ -174,6 +174,14 @@ def test_words_with_punctuation_are_cut_into_pieces_once(tokenizer):
     assert ids.tolist() == Tokenizer.from_str(tokenizer).encode(f"Stop, stop, {long}", add_special_tokens=False).ids
 
 
+def test_words_are_remembered_once_their_pieces_are_known(tokenizer):
+    cached, plain = CachedEncoder(tokenizer), Tokenizer.from_str(tokenizer)
+    pieces = {"café", "naïve", "straße", ",", ".", "?", "¿"}
+    for text, words in (("café, naïve. ¿straße?", set()), ("naïve, café. straße?", {"naïve,", "café.", "straße?"})):
+        assert cached.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert set(cached) == pieces | words
+
+
 def test_token_files_hold_every_document_in_order(spark, odd, tokenizer):
     plain, path = Tokenizer.from_str(tokenizer), shared_folder(spark, "test-tokens")
     write_token_files(odd, path, tokenizer, end_id=2)

@@ -45,10 +45,22 @@ _PIECE = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\s0-9{_LETTER
 _CACHED_WORDS, _CACHED_PIECES = 300_000, 600_000
 
 
+class _Symbols(dict):
+    """The symbols that stand for the bytes of a character in the tokenizer's vocabulary, by code point."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        symbols = self[code] = "".join([part for part, _ in self._pre_tokenize(chr(code))])
+        return symbols
+
+
 class CachedEncoder(dict):
     """The ids that a lower-casing tokenizer with word ends gives, with those of common words and their pieces remembered.
 
-    A text is cut at white space, which no piece crosses, and only a word not seen before
+    A text is cut at white space, which no piece crosses, and only a word not remembered
     is cut into pieces. The ids of a word are kept as a string with one character for each,
     so that those of a text are joined and turned into integers at once.
     """
@@ -56,16 +68,20 @@ class CachedEncoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._model = self._tokenizer.model
+        self._tokenize = self._tokenizer.model.tokenize
+        self._symbols = _Symbols(self._tokenizer)
 
     def __missing__(self, word: str) -> str:
         pieces = _PIECE.findall(word)
         if len(pieces) > 1:
-            ids, room = "".join(map(self.__getitem__, pieces)), _CACHED_WORDS
-        else:
-            parts = [word] if word.isascii() else [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word)]
-            ids, room = "".join(chr(token.id) for part in parts for token in self._model.tokenize(part)), _CACHED_PIECES
-        if len(self) < room and len(word) < 50:
+            known = len(self)
+            ids = "".join([self[piece] for piece in pieces])
+            # A word with a piece not seen before is rare too, and is not worth its place.
+            if len(self) == known < _CACHED_WORDS and len(word) < 50:
+                self[word] = ids
+            return ids
+        ids = "".join([chr(token.id) for token in self._tokenize(word if word.isascii() else word.translate(self._symbols))])
+        if len(self) < _CACHED_PIECES and len(word) < 50:
             self[word] = ids
         return ids
 
